@@ -4,18 +4,19 @@ Layout under the ledger folder::
 
     <ledger>/version=00000/part-*.parquet   first generation, appended to
     <ledger>/version=00001/...              written by a compaction
-
-A generation counts once Spark has committed it (its ``_SUCCESS`` marker
-exists). Readers always take the newest committed generation; appends go into
-that generation as new files. A compaction writes the next generation in full
-and becomes visible only when its job commits, so a reader sees the old ledger
-or the new one, never part of each. Older generations are left in place for
-the operator's retention policy.
+    <ledger>/commits/part-*.parquet         one row per committed generation
+
+A generation counts once its row is in ``commits``, which is appended only
+after the generation's own write job has committed. Readers always take the
+newest committed generation; appends go into that generation as new files. A
+compaction writes the next generation in full and then records it, so a
+reader sees the old ledger or the new one, never part of each. Older
+generations are left in place for the operator's retention policy.
 """
 
 from __future__ import annotations
 
-import re
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,28 @@ from pyspark.sql.utils import AnalysisException
 from outreach.operators.ledger import KEY, compact, new_sent_keys
 from outreach.schemas import SENT_LEDGER
 
-_VERSION = re.compile(r"/version=(\d+)/_SUCCESS$")
+COMMITS_SCHEMA = "version int, committed_at timestamp"
+
+
+def _commits_dir(ledger_dir: str) -> str:
+    return f"{ledger_dir.rstrip('/')}/commits"
 
 
 def _committed_versions(spark: SparkSession, ledger_dir: str) -> list[int]:
-    """Committed generation numbers, found by listing their ``_SUCCESS`` markers."""
+    """Committed generation numbers, read from the small commits table."""
     try:
-        markers = (spark.read.format("binaryFile")
-                   .load(f"{ledger_dir.rstrip('/')}/version=*/_SUCCESS")
-                   .select("path").collect())
+        rows = (spark.read.schema(COMMITS_SCHEMA).parquet(_commits_dir(ledger_dir))
+                .agg(F.max("version")).collect())
     except AnalysisException:
         return []
-    found = (_VERSION.search(r.path) for r in markers)
-    return sorted(int(m.group(1)) for m in found if m)
+    top = rows[0][0]
+    return [] if top is None else [top]
+
+
+def _record_commit(spark: SparkSession, ledger_dir: str, version: int) -> None:
+    now = dt.datetime.now(dt.timezone.utc)
+    (spark.createDataFrame([(version, now)], COMMITS_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(_commits_dir(ledger_dir)))
 
 
 def _version_dir(ledger_dir: str, version: int) -> str:
@@ -72,6 +82,8 @@ def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
     out = fresh.join(earliest, list(KEY), "inner").select(*[f.name for f in SENT_LEDGER.fields])
     version = current_version(spark, ledger_dir)
     out.write.mode("append").parquet(_version_dir(ledger_dir, 0 if version is None else version))
+    if version is None:
+        _record_commit(spark, ledger_dir, 0)
 
 
 def compact_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -87,5 +99,6 @@ def compact_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     target = _version_dir(ledger_dir, version + 1)
     (compacted.select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
      .write.mode("errorifexists").parquet(target))
+    _record_commit(spark, ledger_dir, version + 1)
     return (spark.read.parquet(target)
             .select(*KEY, F.col("sent_at").alias("first_sent_at"), "records"))
