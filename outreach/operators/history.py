@@ -100,22 +100,26 @@ def trailing_average(runs: DataFrame, run_date: dt.date,
         F.avg(F.when(inside, F.col("audience_size"))).alias("avg_size"))
 
 
-def validate(row_count: DataFrame, runs: DataFrame, run_date: dt.date,
+def validate(row_count: DataFrame | int, runs: DataFrame, run_date: dt.date,
              rules: ValidationRules = DEFAULT_VALIDATION) -> DataFrame:
     """One verdict row: ``row_count, avg_size, verdict`` (ok, empty or spike).
 
-    ``row_count`` is a one-row DataFrame with that column. An empty audience is
-    checked first; the spike test is skipped when there is no average or it is 0.
+    ``row_count`` is the audience size, or a one-row DataFrame holding it in a
+    column of that name. An empty audience is checked first; the spike test is
+    skipped when there is no average or it is 0. The history is reduced by one
+    aggregation with the count as a literal.
     """
-    avg = (runs.where((F.col("campaign_type") == rules.campaign_type)
-                      & trailing_window(runs, run_date, rules))
-           .agg(F.avg("audience_size").alias("avg_size")))
-    n, a = F.col("row_count"), F.col("avg_size")
+    if isinstance(row_count, DataFrame):
+        row_count = row_count.select("row_count").first()[0]
+    n = F.lit(row_count).cast("bigint")
+    a = F.col("avg_size")
     verdict = (F.when(n == 0, F.lit("empty"))
                .when(a.isNotNull() & (a != 0) & (n > rules.spike_factor * a), F.lit("spike"))
                .otherwise(F.lit("ok")))
-    return row_count.crossJoin(avg).select(n.cast("bigint").alias("row_count"), a,
-                                           verdict.alias("verdict"))
+    avg = (runs.where((F.col("campaign_type") == rules.campaign_type)
+                      & trailing_window(runs, run_date, rules))
+           .agg(F.avg("audience_size").alias("avg_size")))
+    return avg.select(n.alias("row_count"), a, verdict.alias("verdict"))
 
 
 def run_identifiers(runs: DataFrame, campaign_type: str = "sms_reactivation") -> DataFrame:

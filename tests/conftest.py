@@ -79,7 +79,8 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        # a DuckDB struct arrives as a dict in field order, like a Spark Row's fields
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
