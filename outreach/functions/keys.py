@@ -7,6 +7,8 @@ id may itself contain ``:``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def key_renter(key: str | Column) -> Column:
     k = F.col(key) if isinstance(key, str) else key
     pos = F.instr(k, SEPARATOR)
     return F.when(pos > 0, k.substr(pos + 1, F.length(k)))
+
+
+def campaign_id_for(run_date: dt.date, campaign_type: str) -> str:
+    """The campaign id of one day's run: ``<campaign_type>_<YYYYMMDD>``."""
+    return f"{campaign_type}_{run_date:%Y%m%d}"
+
+
+def snapshot_name_for(run_date: dt.date, campaign_type: str) -> str:
+    """The audience snapshot of one day's run: ``<campaign_type>_audience_<YYYYMMDD>``."""
+    return f"{campaign_type}_audience_{run_date:%Y%m%d}"

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from outreach.functions.dates import UTC
+from outreach.functions.keys import campaign_id_for, snapshot_name_for
 from outreach.session import use_utc
 from outreach.sources.tables import load_table
 
@@ -20,15 +21,8 @@ AS_OF = dt.datetime(2026, 2, 1, 5, 0, tzinfo=UTC)
 CAMPAIGN_TYPE = "sms_reactivation"
 
 
-def campaign_id_for(run_date: dt.date, campaign_type: str = CAMPAIGN_TYPE) -> str:
-    return f"{campaign_type}_{run_date:%Y%m%d}"
-
-
-def snapshot_name_for(run_date: dt.date, campaign_type: str = CAMPAIGN_TYPE) -> str:
-    return f"{campaign_type}_audience_{run_date:%Y%m%d}"
-
-
-CAMPAIGN_ID = campaign_id_for(RUN_DATE)
+CAMPAIGN_ID = campaign_id_for(RUN_DATE, CAMPAIGN_TYPE)
+SNAPSHOT_NAME = snapshot_name_for(RUN_DATE, CAMPAIGN_TYPE)
 
 
 def tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
