@@ -17,7 +17,7 @@ WITH d AS (SELECT DISTINCT * FROM send_attempts),
 b AS (
   SELECT campaign_id, batch_id, bool_or(coalesce(status_code < 400, false)) AS ok,
          count(DISTINCT attempt) AS attempts,
-         arg_min(len(renter_ids), attempt) AS first_size,
+         min({'a': attempt, 'n': len(renter_ids)}).n AS first_size,
          arg_max(status_code, attempt) AS last_code, arg_max(error, attempt) AS last_error,
          max(attempt) AS last_attempt,
          list_sort(list_distinct(flatten(list(renter_ids)))) AS ids
