@@ -27,7 +27,7 @@ import dataclasses
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outreach.operators.delivery import BATCH_SIZE, assign_batches, batch_payloads
@@ -84,16 +84,21 @@ def plan_send(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaig
             "payloads": spark.read.parquet(f"{run_dir}/payloads")}
 
 
-def trailing_failures(outcomes: DataFrame) -> tuple[int, bool]:
-    """Attempted batches failed in a row at the end of ``outcomes``, and whether any
-    partition opened its breaker (one aggregation)."""
+def trailing_failures(outcomes: DataFrame) -> tuple[int, bool, bool]:
+    """For one wave's outcomes: failed batches after its last sent batch, whether any
+    partition opened its breaker, and whether any batch was sent.
+
+    One aggregation over the wave alone; the driver carries the streak from
+    wave to wave, so the check never rereads earlier waves.
+    """
     last_sent = F.max(F.when(F.col("status") == provider.SENT, F.col("batch_id")))
-    row = (outcomes.agg(last_sent.alias("last_sent"),
-                        F.count_if(F.col("status") == provider.NOT_ATTEMPTED).alias("held"))
-           .first())
-    after = F.col("batch_id") > F.lit(-1 if row.last_sent is None else row.last_sent)
-    failed = outcomes.where(after & (F.col("status") == provider.FAILED)).count()
-    return failed, row.held > 0
+    failed_after = F.count_if((F.col("status") == provider.FAILED)
+                              & (F.col("batch_id") > F.coalesce(F.col("_last"), F.lit(-1))))
+    per_wave = outcomes.withColumn("_last", last_sent.over(Window.partitionBy("wave")))
+    row = per_wave.agg(failed_after.alias("failed"),
+                       F.count_if(F.col("status") == provider.NOT_ATTEMPTED).alias("held"),
+                       F.max("_last").alias("last")).first()
+    return int(row.failed or 0), (row.held or 0) > 0, row.last is not None
 
 
 def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaign_id: str,
@@ -101,13 +106,17 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
                   settings: SendSettings = SendSettings(),
                   clock: Callable[[], float] = time.monotonic) -> SendResult:
     """Send ``audience`` under ``campaign_id`` and record who was sent in the ledger."""
+    if ":" in campaign_id:
+        raise ValueError("a campaign id may not contain ':' (it separates the parts of a sent key)")
+    if settings.max_retries < 0 or settings.batch_size < 1 or settings.concurrency < 1:
+        raise ValueError("max_retries must be >= 0, batch_size and concurrency >= 1")
     start = clock()
     plan = plan_send(spark, audience, ledger_dir, campaign_id, run_dir, settings.batch_size)
     payloads = plan["payloads"]
     bounds = payloads.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("top")).first()
     batches = bounds.n
     wave_size = settings.wave_size or max(batches, 1)
-    waves, stopped = [], False
+    waves, stopped, streak = [], False, 0
     for wave in range(-(-batches // wave_size)):
         lo, hi = wave * wave_size, (wave + 1) * wave_size - 1
         target = f"{run_dir}/outcomes/wave={wave:06d}"
@@ -116,12 +125,13 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
                                concurrency=settings.concurrency, max_retries=settings.max_retries,
                                breaker_threshold=settings.breaker_threshold, sleep=settings.sleep,
                                seed=settings.seed)
-        ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(out))
+        ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(out),
+                                 campaign_id=campaign_id)
         waves.append(wave)
         if settings.breaker_threshold:
-            failed, held = trailing_failures(spark.read.schema(BATCH_OUTCOME)
-                                             .parquet(f"{run_dir}/outcomes"))
-            if held or failed >= settings.breaker_threshold:
+            failed, held, any_sent = trailing_failures(out)
+            streak = failed if any_sent else streak + failed
+            if held or streak >= settings.breaker_threshold:
                 stopped = True
                 break
     outcomes = (spark.read.schema(BATCH_OUTCOME).parquet(f"{run_dir}/outcomes") if waves

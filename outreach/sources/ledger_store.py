@@ -67,13 +67,20 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
-                sent_at_col: str = "sent_at") -> None:
+                sent_at_col: str = "sent_at", campaign_id: str | None = None) -> None:
     """Append ``(campaign_id, renter_id, sent_at)`` rows for keys the ledger lacks.
 
     Existing rows are never rewritten. NULL ids are refused, since a NULL key
-    would match nobody and hide a send.
+    would match nobody and hide a send. When every row belongs to one known
+    ``campaign_id`` (a send), only that campaign's ledger rows are read: the
+    filter reaches the scan, and since each append and each compacted file is
+    clustered by campaign, the other campaigns' files are skipped on their
+    footer statistics instead of being read on every wave.
     """
     ledger = read_ledger(spark, ledger_dir)
+    if campaign_id is not None:
+        ledger = ledger.where(F.col("campaign_id") == F.lit(campaign_id))
+        sent = sent.where(F.col("campaign_id") == F.lit(campaign_id))
     rows = sent.select(*KEY, F.col(sent_at_col).cast("timestamp").alias("sent_at"))
     if rows.where(F.col("campaign_id").isNull() | F.col("renter_id").isNull()).limit(1).count():
         raise ValueError("sent rows must carry a campaign_id and a renter_id")
@@ -98,6 +105,7 @@ def compact_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     compacted = compact(read_ledger(spark, ledger_dir))
     target = _version_dir(ledger_dir, version + 1)
     (compacted.select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
+     .repartitionByRange(*KEY).sortWithinPartitions(*KEY)
      .write.mode("errorifexists").parquet(target))
     _record_commit(spark, ledger_dir, version + 1)
     return (spark.read.parquet(target)
