@@ -126,6 +126,45 @@ SELECT r.score_day, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(nulls) AS BIGINT) A
 FROM r JOIN v USING (score_day) GROUP BY r.score_day
 """
 
+# Per configured segment, the profile rows left after each rule, applied in order.
+SEGMENT_FUNNEL_SQL = f"""
+WITH counts AS (
+  SELECT renter_id FROM renter_activity
+  WHERE event_type = 'search' AND event_timestamp >= TIMESTAMPTZ '2025-11-03 05:00:00+00'
+  GROUP BY renter_id HAVING count(*) >= 3),
+scores AS (
+  SELECT 'renter_send_scores' AS model_table, 'predicted_conversion_probability' AS score_col,
+         renter_id, predicted_conversion_probability AS score, scored_at FROM renter_send_scores
+  UNION ALL
+  SELECT 'applicant_send_scores', 'apply_probability', renter_id, apply_probability, scored_at
+  FROM applicant_send_scores),
+j AS (
+  SELECT m.segment,
+         p.renter_id IN (SELECT renter_id FROM counts) AS c1,
+         coalesce(p.last_login < TIMESTAMPTZ '2026-01-02 05:00:00+00', false) AS c2,
+         coalesce(p.phone IS NOT NULL AND p.phone <> '', false) AS c3,
+         coalesce(p.sms_consent, false) AS c4,
+         NOT EXISTS (SELECT 1 FROM suppression_list s WHERE s.renter_id = p.renter_id) AS c5,
+         coalesce(p.dnd_until IS NULL OR p.dnd_until < TIMESTAMPTZ '2026-02-01 05:00:00+00', false) AS c6,
+         EXISTS (SELECT 1 FROM scores s
+                 WHERE s.model_table = m.model_table AND s.score_col = m.score_col
+                   AND s.renter_id = p.renter_id AND {_DAY} = DATE '2026-02-01'
+                   AND s.score >= m.score_threshold) AS c7
+  FROM renter_profiles p JOIN model_config m ON p.subscription_status = m.segment)
+SELECT segment, CAST(step AS INTEGER) AS step, rule, CAST(rows_left AS BIGINT) AS rows_left FROM (
+  SELECT segment, 0 AS step, 'segment' AS rule, count(*) AS rows_left FROM j GROUP BY segment
+  UNION ALL SELECT segment, 1, 'intent', count(*) FILTER (WHERE c1) FROM j GROUP BY segment
+  UNION ALL SELECT segment, 2, 'inactive', count(*) FILTER (WHERE c1 AND c2) FROM j GROUP BY segment
+  UNION ALL SELECT segment, 3, 'phone', count(*) FILTER (WHERE c1 AND c2 AND c3) FROM j GROUP BY segment
+  UNION ALL SELECT segment, 4, 'consent', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4) FROM j GROUP BY segment
+  UNION ALL SELECT segment, 5, 'not_suppressed', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4 AND c5)
+            FROM j GROUP BY segment
+  UNION ALL SELECT segment, 6, 'dnd', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4 AND c5 AND c6)
+            FROM j GROUP BY segment
+  UNION ALL SELECT segment, 7, 'score', count(*) FILTER (WHERE c1 AND c2 AND c3 AND c4 AND c5 AND c6 AND c7)
+            FROM j GROUP BY segment)
+"""
+
 
 def model_config_rows(spark: SparkSession, root: str) -> list:
     """The configured segments, collected after checking that the table is small."""
@@ -203,3 +242,11 @@ def score_ingest_check(spark: SparkSession, root: str, *, target: str | None = N
     sc.write_checked_scores(scores, target or scratch_dir(spark, "scores-checked"))
     return sc.score_quality(scores)
 
+
+def segment_funnel(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Rows left after each audience rule, and after the score, for every configured segment."""
+    rows = model_config_rows(spark, root)
+    profiles, activity, suppression, config = tables(
+        spark, root, "renter_profiles", "renter_activity", "suppression_list", "model_config")
+    passing = sc.segment_scores(rows, configured_score_tables(spark, root, rows), as_of.date())
+    return sc.segment_funnel(profiles, activity, suppression, config, passing, as_of=as_of)

@@ -224,3 +224,49 @@ def segment_audiences(profiles: DataFrame, activity: DataFrame, suppression: Dat
         "segment", "renter_id", "email", "phone", "last_login",
         F.col("search_count").cast("bigint").alias("search_count"),
         days_since(as_of.date(), "last_login").alias("days_since_login"))
+
+
+SEGMENT_FUNNEL_STEPS = ("segment", "intent", "inactive", "phone", "consent", "not_suppressed",
+                        "dnd", "score")
+
+
+def segment_funnel(profiles: DataFrame, activity: DataFrame, suppression: DataFrame,
+                   config: DataFrame, passing: DataFrame, *, as_of: dt.datetime,
+                   rules: AudienceRules = REACTIVATION) -> DataFrame:
+    """Per configured segment, the profile rows left after each rule in order.
+
+    Every profile row of a configured status is flagged once (left joins to
+    the search counts, the distinct suppressed ids and the distinct passing
+    ``(segment, renter_id)`` pairs, so no right side can multiply rows), then
+    one aggregation per segment counts the rows passing every rule up to each
+    step.
+    """
+    as_of = as_utc(as_of)
+    searchers = frequent_searchers(activity, as_of=as_of, rules=rules) \
+        .select("renter_id", F.lit(True).alias("_intent"))
+    suppressed = (suppression.where(F.col("renter_id").isNotNull()).select("renter_id").distinct()
+                  .withColumn("_suppressed", F.lit(True)))
+    scored = passing.distinct().withColumn("_scored", F.lit(True))
+    segments = F.broadcast(config.select("segment").distinct())
+    flagged = (profiles.join(segments, F.col("subscription_status") == F.col("segment"))
+               .join(searchers, "renter_id", "left")
+               .join(suppressed, "renter_id", "left")
+               .join(scored, ["segment", "renter_id"], "left"))
+    checks = [
+        F.coalesce(F.col("_intent"), F.lit(False)),
+        F.coalesce(inactive_rule(as_of, rules), F.lit(False)),
+        F.coalesce(contactable_rule(), F.lit(False)),
+        consent_rule(),
+        F.col("_suppressed").isNull(),
+        F.coalesce(dnd_rule(as_of), F.lit(False)),
+        F.coalesce(F.col("_scored"), F.lit(False)),
+    ]
+    passed = [F.lit(True)]
+    for check in checks:
+        passed.append(passed[-1] & check)
+    counts = flagged.groupBy("segment").agg(
+        *[F.count_if(p).cast("bigint").alias(f"s{i}") for i, p in enumerate(passed)])
+    stack = ", ".join(f"{i}, '{name}', s{i}" for i, name in enumerate(SEGMENT_FUNNEL_STEPS))
+    return counts.selectExpr("segment", f"stack({len(SEGMENT_FUNNEL_STEPS)}, {stack}) "
+                             "as (step, rule, rows_left)") \
+        .select("segment", F.col("step").cast("int"), "rule", F.col("rows_left").cast("bigint"))
