@@ -7,16 +7,12 @@ the session zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
-import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
-_shipped_apps: set[str] = set()
-
 
 def build_session(app_name: str = "outreach", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -75,25 +71,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, once per session.
+    """Make this package's functions usable by Python workers.
 
-    Delivery runs Python on executors; on a cluster the package must travel
-    with the job, so it is zipped into the shared scratch root and added with
-    ``addPyFile``.
+    Delivery runs Python on executors. On a cluster the package must be on the
+    executors already: install it there or pass it with ``--py-files``. A
+    local-mode session, whose workers do not see the caller's import path,
+    sends the package's functions by value instead.
     """
-    app_id = spark.sparkContext.applicationId
-    if app_id in _shipped_apps:
-        return
-    target_dir = tempfile.mkdtemp(prefix="outreach-pyfiles-")
-    archive = os.path.join(target_dir, "outreach.zip")
-    parent = os.path.dirname(_PACKAGE_DIR)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(_PACKAGE_DIR):
-            if "__pycache__" in folder:
-                continue
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    spark.sparkContext.addPyFile(archive)
-    _shipped_apps.add(app_id)
+    if spark.sparkContext.master.startswith("local"):
+        import outreach
+        cloudpickle.register_pickle_by_value(outreach)
