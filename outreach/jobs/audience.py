@@ -152,6 +152,12 @@ FROM renter_profiles WHERE renter_id IS NOT NULL GROUP BY renter_id HAVING count
 
 AUDIENCE_SIZE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS row_count FROM ({REACTIVATION_AUDIENCE_SQL})"
 
+SUPPRESSION_GROWTH_SQL = """
+SELECT CAST(suppressed_at AT TIME ZONE 'UTC' AS DATE) AS day, suppression_reason,
+       count(*) AS entries, count(DISTINCT renter_id) AS renters
+FROM suppression_list WHERE suppressed_at IS NOT NULL GROUP BY ALL
+"""
+
 
 def audience(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The reactivation audience at ``as_of``."""
@@ -257,3 +263,9 @@ def approx_searcher_count(spark: SparkSession, root: str, *, as_of: dt.datetime
 
 def audience_size(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     return audience(spark, root, as_of=as_of).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def suppression_growth(spark: SparkSession, root: str) -> DataFrame:
+    """New suppression entries per day and reason, to explain drops in the audience."""
+    (suppression,) = tables(spark, root, "suppression_list")
+    return prof.suppression_growth(suppression)

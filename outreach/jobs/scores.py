@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outreach.jobs.audience import REACTIVATION_AUDIENCE_SQL, audience
 from outreach.jobs.common import AS_OF, RUN_DATE, tables
@@ -165,6 +166,23 @@ SELECT segment, CAST(step AS INTEGER) AS step, rule, CAST(rows_left AS BIGINT) A
             FROM j GROUP BY segment)
 """
 
+# Per configured table, scoring day and model version: counts, spread and the
+# share of rows passing the configured threshold.
+SCORE_DRIFT_SQL = f"""
+WITH scores AS (
+  SELECT 'renter_send_scores' AS model_table, 'predicted_conversion_probability' AS score_col,
+         model_version, predicted_conversion_probability AS score, scored_at FROM renter_send_scores
+  UNION ALL
+  SELECT 'applicant_send_scores', 'apply_probability', model_version, apply_probability, scored_at
+  FROM applicant_send_scores)
+SELECT m.model_table, {_DAY} AS score_day, s.model_version, count(*) AS rows,
+       count(*) FILTER (WHERE s.score IS NULL) AS null_scores, avg(s.score) AS mean_score,
+       min(s.score) AS min_score, max(s.score) AS max_score,
+       count(*) FILTER (WHERE s.score >= m.score_threshold) / count(*) AS share_passing
+FROM model_config m JOIN scores s ON s.model_table = m.model_table AND s.score_col = m.score_col
+GROUP BY m.model_table, score_day, s.model_version
+"""
+
 
 def model_config_rows(spark: SparkSession, root: str) -> list:
     """The configured segments, collected after checking that the table is small."""
@@ -250,3 +268,15 @@ def segment_funnel(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF
         spark, root, "renter_profiles", "renter_activity", "suppression_list", "model_config")
     passing = sc.segment_scores(rows, configured_score_tables(spark, root, rows), as_of.date())
     return sc.segment_funnel(profiles, activity, suppression, config, passing, as_of=as_of)
+
+
+def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each configured model's scores move from day to day and version to version."""
+    rows = model_config_rows(spark, root)
+    frames = configured_score_tables(spark, root, rows)
+    parts = [sc.score_drift(frames[r.model_table], r.score_threshold, r.score_col)
+             .select(F.lit(r.model_table).alias("model_table"), "*") for r in rows]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -34,3 +34,15 @@ def approx_searchers_by_channel(events: DataFrame, relative_sd: float = 0.01) ->
             .groupBy("channel")
             .agg(F.approx_count_distinct("renter_id", rsd=relative_sd).cast("double")
                  .alias("approx_renters")))
+
+
+def suppression_growth(suppression: DataFrame) -> DataFrame:
+    """New suppression entries per UTC day and reason, with the renters they cover.
+
+    Exact repeats count as separate entries; entries without a time are left
+    out, since they cannot be dated.
+    """
+    dated = suppression.where(F.col("suppressed_at").isNotNull()) \
+        .withColumn("day", F.to_date("suppressed_at"))
+    return dated.groupBy("day", "suppression_reason").agg(
+        F.count(F.lit(1)).alias("entries"), F.countDistinct("renter_id").alias("renters"))

@@ -270,3 +270,23 @@ def segment_funnel(profiles: DataFrame, activity: DataFrame, suppression: DataFr
     return counts.selectExpr("segment", f"stack({len(SEGMENT_FUNNEL_STEPS)}, {stack}) "
                              "as (step, rule, rows_left)") \
         .select("segment", F.col("step").cast("int"), "rule", F.col("rows_left").cast("bigint"))
+
+
+
+def score_drift(scores: DataFrame, threshold: float,
+                score_col: str = CONVERSION_SCORE) -> DataFrame:
+    """Per UTC scoring day and model version: rows, NULL scores, the mean, minimum
+    and maximum of the non-NULL scores, and the share of rows at or above
+    ``threshold`` (a NULL score does not pass).
+
+    One aggregation with a map-side partial step, so a version scoring a large
+    share of the rows is pre-aggregated on every task.
+    """
+    s = F.col(score_col)
+    return (scores.withColumn("score_day", utc_date("scored_at"))
+            .groupBy("score_day", "model_version")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count_if(s.isNull()).cast("bigint").alias("null_scores"),
+                 F.avg(s).alias("mean_score"), F.min(s).alias("min_score"),
+                 F.max(s).alias("max_score"),
+                 (F.count_if(s >= F.lit(threshold)) / F.count(F.lit(1))).alias("share_passing")))

@@ -34,6 +34,7 @@ CASES = [
     (jobs.audience_day_over_day, jobs.AUDIENCE_DAY_OVER_DAY_SQL),
     (jobs.profile_duplicate_audit, jobs.PROFILE_DUPLICATES_SQL),
     (jobs.audience_size, jobs.AUDIENCE_SIZE_SQL),
+    (jobs.suppression_growth, jobs.SUPPRESSION_GROWTH_SQL),
 ]
 
 

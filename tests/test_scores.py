@@ -13,7 +13,7 @@ from outreach.schemas import MODEL_CONFIG, RENTER_SEND_SCORES
 from tests.conftest import assert_matches_sql, spark_rows
 
 NAMES = ["scores_for_day", "score_freshness", "scored_audience", "segment_audience",
-         "stale_score_fallback", "score_coverage", "score_ingest_check", "segment_funnel"]
+         "stale_score_fallback", "score_coverage", "score_ingest_check", "segment_funnel", "score_drift"]
 
 
 @pytest.mark.parametrize("name", NAMES)
