@@ -172,3 +172,20 @@ def wave_report(outcomes: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("status") == provider.NOT_ATTEMPTED, recipients).otherwise(0))
         .alias("held"))
 
+
+
+def reconcile_send(outcomes: DataFrame, ledger: DataFrame, campaign_id: str) -> DataFrame:
+    """Per outcome status: recipients, how many the ledger records, and how many twice.
+
+    After a clean send every ``sent`` recipient is recorded once and no other
+    recipient is recorded. The ledger is read for the one campaign (pushed to
+    the scan) and reduced to one row per renter before the join.
+    """
+    people = outcomes.select("status", F.explode("renter_ids").alias("renter_id"))
+    recorded = (ledger.where(F.col("campaign_id") == F.lit(campaign_id))
+                .groupBy("renter_id").agg(F.count(F.lit(1)).alias("_rows")))
+    joined = people.join(recorded, "renter_id", "left")
+    return joined.groupBy("status").agg(
+        F.count(F.lit(1)).alias("recipients"),
+        F.count_if(F.col("_rows") >= 1).cast("bigint").alias("recorded"),
+        F.count_if(F.col("_rows") >= 2).cast("bigint").alias("recorded_twice"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from outreach.jobs import delivery as jobs
 from outreach.operators import delivery as dl
-from outreach.plans.send import SendSettings, send_campaign
+from outreach.plans.send import SendSettings, reconcile_send, send_campaign
 from outreach.schemas import AUDIENCE
 from outreach.sources import ledger_store, provider
 from tests.conftest import assert_matches_sql, spark_rows
@@ -94,6 +94,10 @@ def test_send_records_only_successes_and_resumes(spark):
     assert spark_rows(first.summary) == [(15, 10, 2, 2.5)]
     sent = {r.renter_id for r in ledger_store.read_ledger(spark, ledger_dir).collect()}
     assert sent == {f"r{i:04d}" for i in range(25)} - {f"r{i:04d}" for i in (*range(10, 15), *range(20, 25))}
+    audit = {r.status: (r.recipients, r.recorded, r.recorded_twice) for r in
+             reconcile_send(first.outcomes, ledger_store.read_ledger(spark, ledger_dir), "c_1")
+             .collect()}
+    assert audit == {"sent": (15, 15, 0), "failed": (10, 0, 0)}
     log = provider.attempt_log(first.outcomes)
     assert log.where("batch_id = 2").count() == 6 and log.where("batch_id = 4").count() == 1
     # a restart skips the fifteen recorded renters and sends the ten left
