@@ -25,10 +25,13 @@ BATCH_SIZE = 100
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def number_in_order(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
+def number_in_order(df: DataFrame, order_col: str | list[str],
+                    partitions: int | None = None) -> DataFrame:
     """Add ``row_index``: the 0-based position of each row in ``order_col`` order.
 
-    ``order_col`` must be unique. The numbering is exact, and no task ever sorts
+    ``order_col`` (a column or a list of columns) should order the rows
+    totally; rows that tie must be identical for the numbering to repeat
+    exactly. The numbering is exact, and no task ever sorts
     more than one range partition; ``partitions`` defaults to the session's
     shuffle partition count.
     """
@@ -36,8 +39,9 @@ def number_in_order(df: DataFrame, order_col: str, partitions: int | None = None
     checkpoint_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    local = (df.repartitionByRange(partitions, order_col)
-             .sortWithinPartitions(order_col)
+    cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    local = (df.repartitionByRange(partitions, *cols)
+             .sortWithinPartitions(*cols)
              .withColumn("_part", F.spark_partition_id())
              .withColumn("_local", F.monotonically_increasing_id()
                          - F.shiftleft(F.col("_part").cast("long"), _LOCAL_BITS))
@@ -51,12 +55,15 @@ def number_in_order(df: DataFrame, order_col: str, partitions: int | None = None
 
 
 def assign_batches(pending: DataFrame, batch_size: int = BATCH_SIZE,
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None,
+                   order_cols: tuple[str, ...] = ("renter_id",)) -> DataFrame:
     """Every pending row with ``batch_id`` and ``position`` inside its batch.
 
-    All batches hold ``batch_size`` recipients except the last.
+    All batches hold ``batch_size`` recipients except the last. Rows are taken
+    in ``order_cols`` order; when a renter may have several rows, pass all the
+    audience columns so the order stays total.
     """
-    numbered = number_in_order(pending, "renter_id", partitions)
+    numbered = number_in_order(pending, list(order_cols), partitions)
     return (numbered
             .withColumn("batch_id", F.floor(F.col("row_index") / F.lit(batch_size)).cast("bigint"))
             .withColumn("position", (F.col("row_index") % F.lit(batch_size)).cast("int"))

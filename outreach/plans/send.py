@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from outreach.operators.delivery import BATCH_SIZE, assign_batches, batch_payloads
 from outreach.operators.ledger import pending_recipients, split_already_sent
-from outreach.schemas import BATCH_OUTCOME
+from outreach.schemas import AUDIENCE_COLUMNS, BATCH_OUTCOME
 from outreach.sources import ledger_store
 from outreach.sources import provider
 
@@ -48,6 +48,9 @@ class SendSettings:
     - ``breaker_threshold``: failed batches in a row that stop sending; ``None`` never stops.
     - ``sleep``: how to wait between tries (tests pass a no-op).
     - ``seed``: fixes the jitter of the waits, for repeatable runs.
+    - ``dedupe_input``: send each renter once and count its repeated audience
+      rows as skipped; ``False`` sends every pending row, so a renter listed
+      twice is texted twice.
     """
 
     batch_size: int = BATCH_SIZE
@@ -57,6 +60,7 @@ class SendSettings:
     breaker_threshold: int | None = provider.BREAKER_THRESHOLD
     sleep: Callable[[float], None] = time.sleep
     seed: int | None = None
+    dedupe_input: bool = True
 
 
 @dataclasses.dataclass
@@ -71,12 +75,18 @@ class SendResult:
 
 
 def plan_send(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaign_id: str,
-              run_dir: str, batch_size: int = BATCH_SIZE) -> dict[str, DataFrame]:
+              run_dir: str, batch_size: int = BATCH_SIZE,
+              dedupe_input: bool = True) -> dict[str, DataFrame]:
     """Write the split, the batch assignment and the payloads; return them read back."""
     split = split_already_sent(audience, ledger_store.read_ledger(spark, ledger_dir), campaign_id)
     split.write.mode("errorifexists").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
-    assigned = assign_batches(pending_recipients(split), batch_size)
+    if dedupe_input:
+        assigned = assign_batches(pending_recipients(split), batch_size)
+    else:
+        rows = (split.where(~F.col("already_sent")).drop("already_sent")
+                .withColumn("skipped_rows", F.lit(0).cast("bigint")))
+        assigned = assign_batches(rows, batch_size, order_cols=tuple(AUDIENCE_COLUMNS))
     assigned.write.mode("errorifexists").parquet(f"{run_dir}/assignment")
     assigned = spark.read.parquet(f"{run_dir}/assignment")
     batch_payloads(assigned, campaign_id).write.mode("errorifexists").parquet(f"{run_dir}/payloads")
@@ -111,7 +121,8 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
     if settings.max_retries < 0 or settings.batch_size < 1 or settings.concurrency < 1:
         raise ValueError("max_retries must be >= 0, batch_size and concurrency >= 1")
     start = clock()
-    plan = plan_send(spark, audience, ledger_dir, campaign_id, run_dir, settings.batch_size)
+    plan = plan_send(spark, audience, ledger_dir, campaign_id, run_dir, settings.batch_size,
+                     settings.dedupe_input)
     payloads = plan["payloads"]
     bounds = payloads.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("top")).first()
     batches = bounds.n

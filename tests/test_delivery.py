@@ -126,3 +126,13 @@ def test_partition_breaker_holds_remaining_batches(spark):
                            f"{root}/run", settings)
     statuses = [r.status for r in result.outcomes.orderBy("batch_id").collect()]
     assert statuses == ["failed"] * 3 + ["not_attempted"] * 7
+
+
+def test_without_dedupe_repeated_rows_are_sent_again(spark):
+    root = tempfile.mkdtemp(prefix="outreach-nodedupe-")
+    audience = _people(spark, 25).unionByName(_people(spark, 2))
+    settings = SendSettings(batch_size=5, sleep=_no_wait, dedupe_input=False)
+    result = send_campaign(spark, audience, f"{root}/ledger", "c_4", _factory({}), f"{root}/run",
+                           settings, clock=iter([0.0, 1.0]).__next__)
+    assert spark_rows(result.summary) == [(27, 0, 0, 1.0)]
+    assert ledger_store.read_ledger(spark, f"{root}/ledger").count() == 25
