@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import byte_bpe, fingerprints, packing, sharding
+from outreach.llm import byte_bpe, fingerprints, jaccard_join, packing, sharding
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -40,3 +40,9 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text",
                                   tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share 85 % or more of their four-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, sf_dir, "documents"), "doc_id", "text",
+                                       width=4, percent=85)

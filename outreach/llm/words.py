@@ -62,8 +62,11 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a string column, and the offsets of its texts in them (nulls are empty)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """Bytes of a string or binary column, and the offsets of its values in them (nulls are empty)."""
+    if pa.types.is_binary(texts.type) or pa.types.is_large_binary(texts.type):
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+    else:
+        texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     cuts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] \
         if len(texts) else np.zeros(1, np.int64)
