@@ -62,7 +62,8 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
 def document_sets(df: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """One row per document: its set's name and size, and whether it may have a link.
 
-    It may if enough of its shingles occur in another document too.
+    It may if enough of its shingles occur in another document too. Hashes that meet by
+    chance can only let more documents through.
     """
     kind = df.schema[key].dataType.simpleString()
 
@@ -109,7 +110,7 @@ def document_sets(df: DataFrame, key: str, text: str, width: int, percent: int)
     rows = df.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"),
                      F.xxhash64(text).alias("_version"))
     return exchange(rows, "_text", ask, answer, finish,
-                    f"`{key}` {kind}, version long, size long, node long, candidate boolean")
+                    f"`{key}` {kind}, version long, size long, node long, candidate boolean", exact=False)
 
 
 def ranked_sets(df: DataFrame, key: str, text: str, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -161,7 +162,7 @@ def ranked_sets(df: DataFrame, key: str, text: str, sets: DataFrame, width: int,
              pa.array([ranked[cuts[i]:cuts[i + 1]].tobytes() for i in np.flatnonzero(keep)], pa.binary())],
             names=["node", "size", "keys"])
 
-    return exchange(nodes, "keys", ask, answer, finish, "node long, size long, keys binary")
+    return exchange(nodes, "keys", ask, answer, finish, "node long, size long, keys binary", exact=False)
 
 
 def front_shingles(nodes: DataFrame, percent: int) -> DataFrame:

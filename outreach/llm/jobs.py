@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import byte_bpe, fingerprints, jaccard_join, packing, sharding
+from outreach.llm import byte_bpe, fingerprints, jaccard_join, language_model, packing, sharding
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -46,3 +46,9 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share 85 % or more of their four-word shingles."""
     return jaccard_join.similar_groups(read_table(spark, sf_dir, "documents"), "doc_id", "text",
                                        width=4, percent=85)
+
+
+def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a language model learned from six of seven of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text", held_out)

@@ -39,19 +39,22 @@ def unpack_batch(data: bytes) -> pa.RecordBatch:
 def exchange(df: DataFrame, column: str, ask: Callable[[pa.RecordBatch], Question],
              answer: Callable[[np.ndarray, list[np.ndarray]], list[np.ndarray]],
              finish: Callable[[pa.RecordBatch, list[tuple[int, np.ndarray]], int], pa.RecordBatch],
-             schema: str, most_bytes: int = 4 << 20) -> DataFrame:
+             schema: str, most_bytes: int = 4 << 20, exact: bool = True) -> DataFrame:
     """Send every block's terms to their buckets and the buckets' answers back.
 
     ``ask`` turns a run of rows into a batch to keep (packed), term hashes and a
     structured payload per term. ``answer`` gets the distinct hashes' positions
     and the payloads of all blocks in one bucket and returns an array per block.
     ``finish`` gets the kept batch, the answers with their buckets, and the bucket count.
+    Unless ``exact``, hashes travel as 32 bits beside their bucket, in half the space;
+    the few that meet by chance are then counted as one term.
     Block numbers come from the partition and the place in it, so the input must
     be read in the same order when a task is repeated, as files are.
     """
     spark = df.sparkSession
     ship_package(spark)
     buckets = shuffle_width(spark)
+    width = np.dtype(np.uint64 if exact else np.uint32)
 
     def make():
         blocks = iter(range(1 << 31))
@@ -62,7 +65,7 @@ def exchange(df: DataFrame, column: str, ask: Callable[[pa.RecordBatch], Questio
             kept, keys, payload = ask(batch)
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            keys, payload = keys[order], payload[order]
+            keys, payload = (keys if exact else keys // np.uint64(buckets)).astype(width)[order], payload[order]
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             home = block % buckets
             sent = [b for b in range(buckets) if cuts[b] < cuts[b + 1] or b == home]
@@ -79,7 +82,7 @@ def exchange(df: DataFrame, column: str, ask: Callable[[pa.RecordBatch], Questio
     def reply(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         kind = table.column("kind")[0].as_py()
-        keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+        keys = [np.frombuffer(k, width) for k in table.column("keys").to_pylist()]
         payloads = [np.frombuffer(p, kind) for p in table.column("payload").to_pylist()]
         which = np.unique(np.concatenate(keys), return_inverse=True)[1]
         answers = answer(which, payloads)
