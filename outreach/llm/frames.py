@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from outreach.llm.words import text_slices
 from outreach.session import ship_package
@@ -21,7 +22,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_texts(df: DataFrame, text: str, schema: str,
+def map_texts(df: DataFrame, text: str, schema: str | StructType,
               make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
               most_bytes: int = 4 << 20) -> DataFrame:
     """Apply a function to runs of rows holding about ``most_bytes`` of text each.

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import byte_bpe, fingerprints, jaccard_join, language_model, packing, sharding
+from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing, sharding,
+                          toxicity)
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -52,3 +53,19 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a language model learned from six of seven of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text", held_out)
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of them is held out from training."""
+    documents = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    model = toxicity.learn(documents, labels, "doc_id", "text", "toxic")
+    return toxicity.score_texts(documents.select("doc_id", "text"), "text", model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "offending")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in all documents."""
+    return identifiers.find_identifiers(read_table(spark, sf_dir, "documents"), "doc_id", "text")

@@ -20,9 +20,10 @@ CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _DELIMITER = np.zeros(256, bool)
 _DELIMITER[[9, 10, 11, 12, 13, 32]] = True
-_EXACT = np.arange(1, 257, dtype=np.uint64)
-_LOWER = _EXACT.copy()
-_LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
+#: What each byte counts as in a hash, and the same with A-Z as a-z.
+EXACT = np.arange(1, 257, dtype=np.uint64)
+LOWER = EXACT.copy()
+LOWER[ord("A"):ord("Z") + 1] += np.uint64(32)
 _tables: dict[str, np.ndarray] = {}
 
 
@@ -75,7 +76,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_ranges(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                values: np.ndarray = _EXACT) -> np.ndarray:
+                values: np.ndarray = EXACT) -> np.ndarray:
     """Hash ascending, disjoint ranges of bytes; ``values`` says what each byte counts as."""
     hashes = np.empty(len(starts), np.uint64)
     at = 0
@@ -92,10 +93,10 @@ def hash_ranges(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return mix(hashes)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Find and hash every word of every text."""
+def hash_words(texts: pa.Array, separators: np.ndarray = _DELIMITER) -> Words:
+    """Find and hash every word of every text; ``separators`` says which bytes part words."""
     raw, cuts = text_bytes(texts)
-    inside = ~_DELIMITER[raw]
+    inside = ~separators[raw]
     first = np.zeros(len(raw) + 1, bool)
     first[cuts] = True
     starts = inside.copy()
@@ -103,7 +104,7 @@ def hash_words(texts: pa.Array) -> Words:
     ends = inside
     ends[:-1] &= ~inside[1:] | first[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    return Words(hash_ranges(raw, starts, ends, _LOWER), starts, ends, np.searchsorted(starts, cuts))
+    return Words(hash_ranges(raw, starts, ends, LOWER), starts, ends, np.searchsorted(starts, cuts))
 
 
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
