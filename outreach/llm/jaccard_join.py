@@ -255,8 +255,8 @@ def search_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 def similar_groups(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard index of ``percent`` or more.
 
-    Returns one row per document: ``key``, ``n_shingles`` and ``component_id``, the
-    smallest key that links lead to, its own included. A text with fewer words is
+    Returns one row per document: ``key``, ``n_shingles``, ``component_id`` (the smallest
+    key that links lead to, its own included) and ``version``, a hash of the text. A text with fewer words is
     one shingle; a null text or one without words has none and links with nothing.
     Null keys count as larger than any other. Other columns are ignored.
     """
@@ -292,4 +292,19 @@ def similar_groups(df: DataFrame, key: str, text: str, width: int = 5, percent:
                .select("node", F.coalesce("component_id", "_own").alias("component_id")))
     return (sets.join(classes, "node")
             .select(key, F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id")))
+                    F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col(key)).alias("component_id"),
+                    "version"))
+
+
+def one_of_each_group(df: DataFrame, key: str, text: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the row with the smallest key of every group of similar documents, with all its columns.
+
+    Documents that are similar to no other stay, as do those without words. Of rows
+    with equal keys and texts one stays.
+    """
+    groups = similar_groups(df, key, text, width, percent)
+    chosen = (groups.where(F.col(key).eqNullSafe(F.col("component_id")))
+              .select(F.col(key).alias("_chosen"), F.col("version").alias("_text")).distinct())
+    rows = df.withColumn("_version", F.xxhash64(text))
+    return (rows.join(chosen, F.col(key).eqNullSafe(F.col("_chosen")) & (F.col("_version") == F.col("_text")), "left_semi")
+            .dropDuplicates([key, "_version"]).drop("_version"))

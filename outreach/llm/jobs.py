@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing, sharding,
-                          toxicity)
+from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing,
+                          page_text, sharding, toxicity, vector_search)
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -69,3 +69,38 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find e-mail and IP addresses, card and phone numbers in all documents."""
     return identifiers.find_identifiers(read_table(spark, sf_dir, "documents"), "doc_id", "text")
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return page_text.extract_main_text(read_table(spark, sf_dir, "pages"), "page_id", "url", "html")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return vector_search.top_matches(vectors, "vec_id", F.when(usable, whole), F.col("vec_id") % 50 == 0)
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are probably toxic, judged by what the labelled ones teach."""
+    model = toxicity.learn(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"),
+                           "doc_id", "text", "toxic")
+    return toxicity.score_texts(docs, "text", model).where("score < 0.5").select(*docs.columns)
+
+
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % or more of its five-word shingles."""
+    return jaccard_join.one_of_each_group(docs, "doc_id", "text").select(*docs.columns)
+
+
+def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace e-mail and IP addresses, card and phone numbers by their kind."""
+    return identifiers.mask_identifiers(docs, "text").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the documents into training sequences of 1,024 tokens."""
+    return packing.pack_documents(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.tiktoken"))
