@@ -11,8 +11,8 @@ losing a link:
    the front of both, at places that leave room for the required overlap.
 3. Every node is first searched against one leader for each of its front
    shingles. That joins large families of copies with a few links per member.
-4. Only pairs of different components that still share a front shingle are left,
-   and all of those are searched too.
+4. Only nodes of different components that still share a front shingle are left,
+   and all of those are searched too: a few as pairs, large families as a whole.
 
 Sets are told apart by 64-bit hashes.
 """
@@ -32,8 +32,10 @@ from outreach.llm.term_exchange import exchange, pack_batch
 from outreach.llm.words import hash_words, mix, shingles
 from outreach.session import checkpoint_root, ship_package
 
-#: Query documents that are searched against one copy of a leader.
-QUERIES_PER_LEADER = 500
+#: Query documents that are searched against one copy of an indexed one.
+QUERIES_PER_COPY = 500
+#: Documents with a common front shingle up to which they are paired; larger families are searched as a whole.
+PAIRED_MOST = 48
 #: Cost of a binary probe against merging one entry, in the choice of long lists.
 PROBE_COST = 0.02
 
@@ -223,6 +225,21 @@ def search_lists(index: list[np.ndarray], queries: list[np.ndarray], percent: in
     return found
 
 
+def joined_by_links(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """One link from every linked node to the first of those it is joined with."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for a, b in links:
+        low, high = sorted((top(a), top(b)))
+        above[high] = low
+    return [(node, first) for node in above if (first := top(node)) != node]
+
+
 def search_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Links among the candidate pairs (a, b): each ``a`` is searched in an index of its ``b``s.
 
@@ -230,13 +247,43 @@ def search_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     several, each taking a share of them.
     """
     slots = 4 * shuffle_width(nodes.sparkSession)
-    leaders = pairs.groupBy("b").agg(F.ceil(F.count("*") / QUERIES_PER_LEADER).alias("copies"))
+    leaders = pairs.groupBy("b").agg(F.ceil(F.count("*") / QUERIES_PER_COPY).alias("copies"))
     slot = F.pmod(F.xxhash64("b", "copy"), F.lit(slots)).alias("slot")
     indexed = leaders.select("b", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
     asked = pairs.join(leaders, "b").withColumn("copy", F.pmod(F.xxhash64("a"), F.col("copies")))
     roles = (indexed.select(F.col("b").alias("node"), slot, F.lit(True).alias("indexed"))
              .unionByName(asked.select(F.col("a").alias("node"), slot, F.lit(False).alias("indexed")).distinct()))
 
+    return search_slots(nodes, roles, percent)
+
+
+def search_families(nodes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links inside large families of nodes that share a front shingle.
+
+    ``members`` has ``shingle``, ``node`` and ``small``, whether the node can be the smaller
+    set of a link there. Such nodes are indexed and all members are searched in them,
+    both in parts, so that every two of them meet in one slot without being paired.
+    """
+    part = lambda count: F.ceil(count / QUERIES_PER_COPY)
+    sizes = (members.groupBy("shingle").agg(part(F.count_if("small")).alias("rows"), part(F.count("*")).alias("columns"))
+             .where("rows > 0"))
+    sized = members.join(sizes, "shingle")
+    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    own = lambda name: F.pmod(F.xxhash64("node"), F.col(name))
+    roles = (sized.where("small").select("shingle", "node", own("rows").alias("row"), every("columns").alias("column"),
+                                         F.lit(True).alias("indexed"))
+             .unionByName(sized.select("shingle", "node", every("rows").alias("row"), own("columns").alias("column"),
+                                       F.lit(False).alias("indexed"))))
+    return search_slots(nodes, roles.select("node", F.xxhash64("shingle", "row", "column").alias("slot"), "indexed"),
+                        percent)
+
+
+def search_slots(nodes: DataFrame, roles: DataFrame, percent: int) -> DataFrame:
+    """Search the queries of every slot in an index of its other nodes.
+
+    Every slot returns just enough links to join what its links join, one per node.
+    """
+
     def search(table: pa.Table) -> pa.Table:
         names = table.column("node").to_numpy()
         role = table.column("indexed").to_numpy()
@@ -244,9 +291,9 @@ def search_pairs(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         index, queries = np.flatnonzero(role), np.flatnonzero(~role)
         found = search_lists([sets[i] for i in index], [sets[i] for i in queries], percent) \
             if len(index) and len(queries) else []
-        a = names[queries[[q for q, *_ in found]]] if found else np.zeros(0, np.int64)
-        b = names[index[[i for _, i, _ in found]]] if found else np.zeros(0, np.int64)
-        return pa.table({"a": a[a != b], "b": b[a != b]})
+        joined = joined_by_links([(int(names[queries[q]]), int(names[index[i]])) for q, i, _ in found])
+        return pa.table({"a": pa.array([a for a, _ in joined], pa.int64()),
+                         "b": pa.array([b for _, b in joined], pa.int64())})
 
     return roles.join(nodes, "node").select("slot", "node", "indexed", "keys") \
         .groupBy("slot").applyInArrow(search, "a long, b long")
@@ -272,16 +319,20 @@ def similar_groups(df: DataFrame, key: str, text: str, width: int = 5, percent:
     links = search_pairs(nodes, pairs, percent).checkpoint()
     labels = connected_components(links)
     marked = front.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (marked.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("shingle"))
-    marked = marked.join(mixed, "shingle").checkpoint()
     # The smaller set of a pair has less room before the first common shingle.
-    smaller = marked.where(F.expr("size - place") * (100 + percent) >= F.col("size") * 2 * percent)
-    rest = (smaller.alias("a").join(marked.alias("b"), "shingle")
+    small = F.expr("size - place") * (100 + percent) >= F.col("size") * 2 * percent
+    mixed = (marked.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.count("*").alias("members"))
+             .where("low != high").select("shingle", "members"))
+    marked = marked.join(mixed, "shingle").withColumn("small", small).checkpoint()
+    paired = marked.where(F.col("members") <= PAIRED_MOST)
+    rest = (paired.where("small").alias("a").join(paired.alias("b"), "shingle")
             .where(F.expr("a.component != b.component and (a.size < b.size or a.size = b.size and a.node < b.node)")
                    & may_link("a", "b", percent))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    links = links.unionByName(search_pairs(nodes, rest, percent))
+    families = marked.where(F.col("members") > PAIRED_MOST)
+    links = (links.unionByName(search_pairs(nodes, rest, percent))
+             .unionByName(search_families(nodes, families, percent)))
     labels = connected_components(links)
     named = (sets.select("node", key).join(labels, "node", "left")
              .withColumn("component", F.coalesce("component", "node"))
