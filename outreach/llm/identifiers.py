@@ -41,7 +41,10 @@ _SINGLE = LOOK_ALIKES | _WIDE | dict.fromkeys(INVISIBLE, "")
 _DIGIT = "|".join(DIGIT_WORDS)
 _SPELLED = rf"\b(?:{_DIGIT})(?:[ ,-]{{1,2}}(?:{_DIGIT})){{6,}}\b"
 _SIGN = r"\s?[\[({<]\s?(?:%s)\s?[\])}}>]\s?"
-_WRITTEN = r"(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+)|(?<=[a-z0-9]) dot (?=[a-z0-9-]+)"
+#: Last parts of domains that plain words "at" and "dot" must lead to.
+DOMAIN_ENDS = ("com", "net", "org", "edu", "gov", "info", "biz", "io", "example", "de", "fr", "uk", "eu")
+_TO_END = rf"(?:[a-z0-9-]+ dot )*(?:{'|'.join(DOMAIN_ENDS)})\b"
+_WRITTEN = rf"(?<=[a-z0-9]) at (?=[a-z0-9-]+ dot {_TO_END})|(?<=[a-z0-9]) dot (?={_TO_END})"
 _DISGUISE = re.compile(
     rf"(?P<one>[{re.escape(''.join(_SINGLE))}])|(?P<at>{_SIGN % 'at|@'})|(?P<dot>{_SIGN % r'dot|\.'})"
     rf"|(?P<word>{_WRITTEN})|(?P<digits>{_SPELLED})", re.IGNORECASE)

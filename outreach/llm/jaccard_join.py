@@ -202,9 +202,8 @@ def search_lists(index: list[np.ndarray], queries: list[np.ndarray], percent: in
     ends = np.append(starts[1:], len(keys))
     found = []
     for q, query in enumerate(queries):
-        at = np.searchsorted(terms, query)
-        at = at[at < len(terms)]
-        at = at[np.isin(terms[at], query)]
+        at = np.minimum(np.searchsorted(terms, query), len(terms) - 1)
+        at = at[terms[at] == query]
         least = needed(len(query), percent)
         if len(at) < least:
             continue

@@ -104,9 +104,9 @@ class RecurrentModel:
         out[order] = total
         return out
 
-    def fit(self, stream: np.ndarray, passes: int = 4, streams: int = 64, window: int = 24,
+    def fit(self, stream: np.ndarray, windows: int = 2_000, streams: int = 64, window: int = 24,
             rate: float = 0.006) -> None:
-        """Learn from texts laid end to end, by backpropagation through windows of symbols."""
+        """Learn from texts laid end to end, by backpropagation through about ``windows`` windows of symbols."""
         length = (len(stream) - 1) // streams
         if length < 1:
             return
@@ -114,6 +114,7 @@ class RecurrentModel:
         wanted = stream[1:streams * length + 1].reshape(streams, length).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        passes = max(1, round(windows / -(-length // window)))
         step, steps = 0, passes * -(-length // window)
         for _ in range(passes):
             state = np.zeros((streams, self.width), np.float32)
