@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from outreach.jobs.audience import REACTIVATION_AUDIENCE_SQL, audience
 from outreach.jobs.common import AS_OF, CAMPAIGN_TYPE, RUN_DATE, tables
 from outreach.operators import history as hist
+from outreach.session import scratch_dir
 
 ROLLING_BASELINE_SQL = """
 SELECT r.campaign_type, r.run_date, r.audience_size,
@@ -170,9 +171,12 @@ def run_identifiers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_history_append(spark: SparkSession, root: str) -> DataFrame:
-    """The history as it reads after one run's row is appended (nothing is written here)."""
+    """Append one run's row to a copy of the history and read it back."""
     (runs,) = tables(spark, root, "campaign_runs")
-    return runs.unionByName(hist.history_row(spark, **APPENDED_RUN))
+    folder = f"{scratch_dir(spark, 'history')}/runs"
+    hist.append_history(runs, folder)
+    hist.append_history(hist.history_row(spark, **APPENDED_RUN), folder)
+    return spark.read.schema(runs.schema).parquet(folder)
 
 
 def run_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outreach.jobs.audience import REACTIVATION_AUDIENCE_SQL, audience
 from outreach.jobs.common import AS_OF, CAMPAIGN_ID, CAMPAIGN_TYPE, RUN_DATE, tables
 from outreach.operators import ledger as led
+from outreach.session import scratch_dir
+from outreach.sources import ledger_store
 from outreach.sources import sent_logs as logs
 
 LEDGER_KEYS_SQL = """
@@ -83,14 +86,26 @@ def pending_recipients(spark: SparkSession, root: str, *, as_of: dt.datetime = A
                                                      campaign_id=campaign_id))
 
 
+def ledger_copy(spark: SparkSession, root: str) -> str:
+    """A new ledger that holds the given one row by row, so that jobs never change their input."""
+    (ledger,) = tables(spark, root, "sent_ledger")
+    folder = scratch_dir(spark, "ledger")
+    ledger_store.start_ledger(spark, folder, ledger)
+    return folder
+
+
 def ledger_after_send(spark: SparkSession, root: str) -> DataFrame:
-    ledger, attempts = tables(spark, root, "sent_ledger", "send_attempts")
-    return led.ledger_after_send(ledger, attempts)
+    """Append the recipients of answered requests to a copy of the ledger; its distinct keys."""
+    (attempts,) = tables(spark, root, "send_attempts")
+    copy = ledger_copy(spark, root)
+    sent = led.successful_recipients(attempts).withColumn("sent_at", F.lit(None).cast("timestamp"))
+    ledger_store.append_sent(spark, copy, sent)
+    return ledger_store.read_ledger(spark, copy).select(*led.KEY).distinct()
 
 
 def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
-    (ledger,) = tables(spark, root, "sent_ledger")
-    return led.compact(ledger)
+    """Replace a copy of the ledger by one row per key, in one commit."""
+    return ledger_store.compact_ledger(spark, ledger_copy(spark, root))
 
 
 def double_send_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -110,14 +125,17 @@ def compliance_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_import(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct sent keys of the valid legacy logs (damaged logs contribute none).
-
-    ``import_sent_logs`` is the job that also reports rejects and appends to a ledger.
-    """
+    """Import the legacy logs into a new ledger; damaged logs are printed and add nothing."""
     (sent_logs,) = tables(spark, root, "sent_logs")
-    return logs.imported_keys(logs.parse_sent_logs(sent_logs))
+    folder = scratch_dir(spark, "import")
+    for path, reason in logs.import_sent_logs(spark, sent_logs, folder, accept_rejected=True):
+        print(f"rejected {path}: {reason}")
+    return ledger_store.read_ledger(spark, folder).select(*led.KEY)
 
 
 def ledger_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write one legacy log per campaign into a new folder; return what was written."""
     (ledger,) = tables(spark, root, "sent_ledger")
-    return logs.export_bodies(ledger)
+    bodies = logs.export_bodies(ledger).checkpoint()
+    logs.write_sent_logs(bodies, f"{scratch_dir(spark, 'export')}/logs")
+    return bodies

@@ -30,6 +30,9 @@ def intent_events(activity: DataFrame, *, as_of: dt.datetime,
     """
     cond = ((F.col("event_type") == rules.event_type)
             & (F.col("event_timestamp") >= ts_lit(days_before(as_of, rules.lookback_days))))
+    if "event_date" in activity.columns:
+        # the same bound on the day, which skips the older partitions of a dated store
+        cond = cond & (F.col("event_date") >= F.lit(days_before(as_of, rules.lookback_days).date()))
     if rules.until_as_of:
         cond = cond & (F.col("event_timestamp") <= ts_lit(as_of))
     return activity.where(cond)

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outreach.schemas import AUDIENCE_COLUMNS
 from outreach.session import checkpoint_root
 
 BATCH_SIZE = 100
@@ -71,11 +70,12 @@ def assign_batches(pending: DataFrame, batch_size: int = BATCH_SIZE,
 
 
 def batch_payloads(assigned: DataFrame, campaign_id: str) -> DataFrame:
-    """One request per batch: its recipients' audience fields, in position order.
+    """One request per batch: all fields of its recipients, in position order.
 
     Each group holds at most one batch of rows, so collecting it is bounded.
     """
-    fields = F.struct(*[F.col(c) for c in AUDIENCE_COLUMNS])
+    own = ("batch_id", "position", "skipped_rows")
+    fields = F.struct(*[F.col(c) for c in assigned.columns if c not in own])
     grouped = (assigned.groupBy("batch_id")
                .agg(F.array_sort(F.collect_list(F.struct(F.col("position").alias("p"),
                                                           fields.alias("r")))).alias("_rows")))

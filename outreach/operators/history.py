@@ -152,9 +152,13 @@ def summary_to_history(summary: DataFrame, run_date: dt.date, campaign_type: str
         F.col("elapsed_seconds").cast("double").alias("elapsed_seconds"))
 
 
-def append_history(rows: DataFrame, history_path: str) -> None:
-    """Append typed rows to the run history; earlier rows are never rewritten."""
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in CAMPAIGN_RUNS.fields]) \
+def append_history(rows: DataFrame, history_path: str, used_stale_scores: bool | None = None) -> None:
+    """Append typed rows to the run history; earlier rows are never rewritten.
+
+    Runs with scores store ``used_stale_scores`` in a further column.
+    """
+    flag = [] if used_stale_scores is None else [F.lit(used_stale_scores).alias("used_stale_scores")]
+    rows.select(*[F.col(f.name).cast(f.dataType) for f in CAMPAIGN_RUNS.fields], *flag) \
         .coalesce(1).write.mode("append").parquet(history_path)
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from outreach.functions.keys import dedup_key
 from outreach.functions.status import is_success
-from outreach.schemas import AUDIENCE_COLUMNS
 
 KEY = ("campaign_id", "renter_id")
 
@@ -44,22 +43,21 @@ def split_already_sent(audience: DataFrame, ledger: DataFrame, campaign_id: str)
     """
     hits = sent_renters(ledger, campaign_id).withColumn("_sent", F.lit(True))
     return (audience.join(hits, "renter_id", "left")
-            .select(*AUDIENCE_COLUMNS,
+            .select(*audience.columns,
                     F.coalesce(F.col("_sent"), F.lit(False)).alias("already_sent")))
 
 
 def pending_recipients(split: DataFrame) -> DataFrame:
     """One row per renter still to be sent, and how many of its audience rows were skipped.
 
-    The kept row is the smallest of the renter's rows by (email, phone,
-    last_login, search_count, days_since_login), so every run keeps the same
-    one. This is a hash aggregation with a map-side partial step, so a renter
+    The kept row is the smallest of the renter's rows by its other columns in
+    order, so every run keeps the same one. This is a hash aggregation with a map-side partial step, so a renter
     with many rows never moves them all through one shuffle.
     """
-    rest = [c for c in AUDIENCE_COLUMNS if c != "renter_id"]
+    rest = [c for c in split.columns if c not in ("renter_id", "already_sent")]
     picked = (split.where(~F.col("already_sent"))
               .groupBy("renter_id")
-              .agg(F.min(F.struct(*rest)).alias("_row"), F.count(F.lit(1)).alias("_rows")))
+              .agg(F.min(F.struct(*rest, F.lit(0).alias("_"))).alias("_row"), F.count(F.lit(1)).alias("_rows")))
     return picked.select("renter_id", *[F.col(f"_row.{c}").alias(c) for c in rest],
                          (F.col("_rows") - 1).alias("skipped_rows"))
 
@@ -83,9 +81,13 @@ def ledger_after_send(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def compact(ledger: DataFrame) -> DataFrame:
-    """One row per key with its first send time and the number of ledger rows."""
+    """One row per key with its first send time and the number of ledger rows.
+
+    Rows of an earlier compaction count as the ``records`` that they stand for.
+    """
+    rows = F.coalesce(F.col("records"), F.lit(1)) if "records" in ledger.columns else F.lit(1)
     return (ledger.groupBy(*KEY)
-            .agg(F.min("sent_at").alias("first_sent_at"), F.count(F.lit(1)).alias("records")))
+            .agg(F.min("sent_at").alias("first_sent_at"), F.sum(rows).cast("bigint").alias("records")))
 
 
 def double_sends(ledger: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@
    payloads are written before any request is made;
 3. batches are delivered in waves of ``wave_size`` consecutive batches. Each
    wave is one write of outcomes through the provider sink, followed by one
-   committed ledger append of its successful recipients. A crash repeats at
-   most the wave in flight; a restart reads the ledger again and plans only the
-   remainder;
-4. between waves the circuit breaker looks at the committed outcomes: when the
-   last ``breaker_threshold`` attempted batches all failed, or a partition
-   opened its own breaker, no further wave starts;
+   committed ledger append of its successful recipients. A restart first adds
+   the outcomes that earlier runs wrote to the ledger, then plans only the
+   remainder, so a crash repeats at most the wave in flight;
+4. a failed batch never stops the send, unless the caller turns on the circuit
+   breaker: it looks at the committed outcomes between waves, and when the last
+   ``breaker_threshold`` attempted batches all failed, or a partition opened its
+   own breaker, no further wave starts;
 5. the summary counts recipients from the written outcomes, never from Python
    state, so what is reported is what was recorded.
 
@@ -27,16 +28,21 @@ import dataclasses
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from outreach.operators.delivery import BATCH_SIZE, assign_batches, batch_payloads
 from outreach.operators.ledger import pending_recipients, split_already_sent
-from outreach.schemas import AUDIENCE_COLUMNS, BATCH_OUTCOME
+from outreach.schemas import BATCH_OUTCOME
 from outreach.sources import ledger_store
 from outreach.sources import provider
 
 
+#: Batches between two ledger appends.
+WAVE_SIZE = 50
+
+
 @dataclasses.dataclass(frozen=True)
 class SendSettings:
     """How a campaign is sent.
@@ -44,7 +50,7 @@ class SendSettings:
     - ``batch_size``: recipients per request (the provider takes at most 100).
     - ``max_retries``: extra tries of a batch after its first.
     - ``concurrency``: requests in flight at once (one per partition).
-    - ``wave_size``: batches per committed wave; ``None`` sends all in one wave.
+    - ``wave_size``: batches per committed wave, the most that a crash can repeat.
     - ``breaker_threshold``: failed batches in a row that stop sending; ``None`` never stops.
     - ``sleep``: how to wait between tries (tests pass a no-op).
     - ``seed``: fixes the jitter of the waits, for repeatable runs.
@@ -56,8 +62,8 @@ class SendSettings:
     batch_size: int = BATCH_SIZE
     max_retries: int = provider.MAX_RETRIES
     concurrency: int = 1
-    wave_size: int | None = None
-    breaker_threshold: int | None = provider.BREAKER_THRESHOLD
+    wave_size: int = WAVE_SIZE
+    breaker_threshold: int | None = None
     sleep: Callable[[float], None] = time.sleep
     seed: int | None = None
     dedupe_input: bool = True
@@ -81,12 +87,14 @@ def plan_send(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaig
     split = split_already_sent(audience, ledger_store.read_ledger(spark, ledger_dir), campaign_id)
     split.write.mode("errorifexists").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
+    if split.where(~F.col("already_sent") & F.col("renter_id").isNull()).limit(1).count():
+        raise ValueError("every recipient needs a renter_id; nothing was sent")
     if dedupe_input:
         assigned = assign_batches(pending_recipients(split), batch_size)
     else:
         rows = (split.where(~F.col("already_sent")).drop("already_sent")
                 .withColumn("skipped_rows", F.lit(0).cast("bigint")))
-        assigned = assign_batches(rows, batch_size, order_cols=tuple(AUDIENCE_COLUMNS))
+        assigned = assign_batches(rows, batch_size, order_cols=tuple(audience.columns))
     assigned.write.mode("errorifexists").parquet(f"{run_dir}/assignment")
     assigned = spark.read.parquet(f"{run_dir}/assignment")
     batch_payloads(assigned, campaign_id).write.mode("errorifexists").parquet(f"{run_dir}/payloads")
@@ -98,17 +106,29 @@ def trailing_failures(outcomes: DataFrame) -> tuple[int, bool, bool]:
     """For one wave's outcomes: failed batches after its last sent batch, whether any
     partition opened its breaker, and whether any batch was sent.
 
-    One aggregation over the wave alone; the driver carries the streak from
+    Two plain aggregates over the wave alone; the driver carries the streak from
     wave to wave, so the check never rereads earlier waves.
     """
-    last_sent = F.max(F.when(F.col("status") == provider.SENT, F.col("batch_id")))
-    failed_after = F.count_if((F.col("status") == provider.FAILED)
-                              & (F.col("batch_id") > F.coalesce(F.col("_last"), F.lit(-1))))
-    per_wave = outcomes.withColumn("_last", last_sent.over(Window.partitionBy("wave")))
-    row = per_wave.agg(failed_after.alias("failed"),
-                       F.count_if(F.col("status") == provider.NOT_ATTEMPTED).alias("held"),
-                       F.max("_last").alias("last")).first()
-    return int(row.failed or 0), (row.held or 0) > 0, row.last is not None
+    status = F.col("status")
+    seen = outcomes.agg(F.max(F.when(status == provider.SENT, F.col("batch_id"))).alias("last"),
+                        F.count_if(status == provider.NOT_ATTEMPTED).alias("held")).first()
+    after = -1 if seen.last is None else seen.last
+    failed = outcomes.where((status == provider.FAILED) & (F.col("batch_id") > after)).count()
+    return failed, seen.held > 0, seen.last is not None
+
+
+def recover_sends(spark: SparkSession, ledger_dir: str, campaign_id: str) -> None:
+    """Add what earlier runs of the campaign sent, but may not have recorded, to the ledger.
+
+    A run that stops between writing a wave's outcomes and appending to the ledger
+    leaves those outcomes in its folder.
+    """
+    for run_dir in ledger_store.noted_runs(spark, ledger_dir, campaign_id):
+        try:
+            outcomes = spark.read.schema(BATCH_OUTCOME).parquet(f"{run_dir}/outcomes/wave=*")
+        except AnalysisException:  # the run stopped before its first wave was written
+            continue
+        ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(outcomes), campaign_id=campaign_id)
 
 
 def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaign_id: str,
@@ -118,15 +138,17 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
     """Send ``audience`` under ``campaign_id`` and record who was sent in the ledger."""
     if ":" in campaign_id:
         raise ValueError("a campaign id may not contain ':' (it separates the parts of a sent key)")
-    if settings.max_retries < 0 or settings.batch_size < 1 or settings.concurrency < 1:
-        raise ValueError("max_retries must be >= 0, batch_size and concurrency >= 1")
+    if min(settings.batch_size, settings.concurrency, settings.wave_size) < 1:
+        raise ValueError("batch_size, concurrency and wave_size must be >= 1")
     start = clock()
+    recover_sends(spark, ledger_dir, campaign_id)
     plan = plan_send(spark, audience, ledger_dir, campaign_id, run_dir, settings.batch_size,
                      settings.dedupe_input)
     payloads = plan["payloads"]
     bounds = payloads.agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("top")).first()
     batches = bounds.n
-    wave_size = settings.wave_size or max(batches, 1)
+    wave_size = settings.wave_size
+    ledger_store.note_run(spark, ledger_dir, campaign_id, run_dir)
     waves, stopped, streak = [], False, 0
     for wave in range(-(-batches // wave_size)):
         lo, hi = wave * wave_size, (wave + 1) * wave_size - 1

@@ -5,16 +5,20 @@ without one go to a quarantine table, because they can never fall inside a
 look-back window and would otherwise vanish silently. Every input row lands in
 exactly one of the two, repeats kept (they are separate events).
 
-Each load is written as a new generation of both tables and committed after
-its write job finishes, so a re-run over the same input replaces what the last
-load wrote and never duplicates it; a crashed load is never committed.
+Each load has a name and is written as a new generation of its own part of both
+tables, committed after its write job finishes. Loading under the same name again
+replaces what that load wrote; all other loads stay. A crashed load is never committed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from outreach.functions.dates import utc_date
 from outreach.schemas import RENTER_ACTIVITY
@@ -23,21 +27,39 @@ from outreach.sources.snapshots import read_generation, write_generation
 STORED = T.StructType(RENTER_ACTIVITY.fields + [T.StructField("event_date", T.DateType(), True)])
 
 
-def ingest_activity(activity: DataFrame, store_dir: str) -> None:
-    """Write the dated rows and the quarantined rows of one load."""
+def ingest_activity(activity: DataFrame, store_dir: str, load: str = "all") -> None:
+    """Write the dated rows and the quarantined rows of the load called ``load``."""
+    spark = activity.sparkSession
+    part = f"{store_dir}/load={quote(load, safe='')}"
     dated = activity.where(F.col("event_timestamp").isNotNull()) \
         .withColumn("event_date", utc_date("event_timestamp"))
-    write_generation(dated, f"{store_dir}/events", partition_by=("event_date",))
-    write_generation(activity.where(F.col("event_timestamp").isNull()), f"{store_dir}/quarantine")
+    write_generation(dated, f"{part}/events", partition_by=("event_date",))
+    write_generation(activity.where(F.col("event_timestamp").isNull()), f"{part}/quarantine")
+    if part not in _parts(spark, store_dir):
+        spark.createDataFrame([(part,)], "part string").coalesce(1).write.mode("append").parquet(f"{store_dir}/loads")
+
+
+def _parts(spark: SparkSession, store_dir: str) -> list[str]:
+    """The folder of every load, one small row each."""
+    try:
+        loads = spark.read.schema("part string").parquet(f"{store_dir}/loads")
+    except AnalysisException:
+        return []
+    return sorted(r.part for r in loads.distinct().collect())
+
+
+def _read(spark: SparkSession, store_dir: str, table: str, schema: T.StructType) -> DataFrame:
+    found = [read_generation(spark, f"{part}/{table}", schema) for part in _parts(spark, store_dir)]
+    return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], schema)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The committed store, with ``event_date`` as a partition column."""
-    return read_generation(spark, f"{store_dir}/events", STORED)
+    """The committed rows of all loads, with ``event_date`` as a partition column."""
+    return _read(spark, store_dir, "events", STORED)
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_generation(spark, f"{store_dir}/quarantine", RENTER_ACTIVITY)
+    return _read(spark, store_dir, "quarantine", RENTER_ACTIVITY)
 
 
 def rows_per_date(store: DataFrame) -> DataFrame:

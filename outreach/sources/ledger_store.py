@@ -20,12 +20,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from outreach.operators.ledger import KEY, compact, new_sent_keys
 from outreach.schemas import SENT_LEDGER
 
 COMMITS_SCHEMA = "version int, committed_at timestamp"
+RUNS_SCHEMA = "campaign_id string, run_dir string"
+STORED = T.StructType([*SENT_LEDGER.fields, T.StructField("records", T.LongType())])
 
 
 def _commits_dir(ledger_dir: str) -> str:
@@ -66,6 +69,28 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(SENT_LEDGER).parquet(_version_dir(ledger_dir, version))
 
 
+def note_run(spark: SparkSession, ledger_dir: str, campaign_id: str, run_dir: str) -> None:
+    """Remember where a send of the campaign writes its outcomes."""
+    (spark.createDataFrame([(campaign_id, run_dir)], RUNS_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{ledger_dir.rstrip('/')}/runs"))
+
+
+def noted_runs(spark: SparkSession, ledger_dir: str, campaign_id: str) -> list[str]:
+    """The folders of all earlier sends of the campaign."""
+    try:
+        runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{ledger_dir.rstrip('/')}/runs")
+    except AnalysisException:
+        return []
+    return sorted(r.run_dir for r in runs.where(F.col("campaign_id") == campaign_id).select("run_dir").distinct().collect())
+
+
+def start_ledger(spark: SparkSession, ledger_dir: str, rows: DataFrame) -> None:
+    """Begin a new ledger with the given rows as they are, repeats and NULL ids included."""
+    (rows.select(*[f.name for f in SENT_LEDGER.fields])
+     .write.mode("errorifexists").parquet(_version_dir(ledger_dir, 0)))
+    _record_commit(spark, ledger_dir, 0)
+
+
 def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
                 sent_at_col: str = "sent_at", campaign_id: str | None = None) -> None:
     """Append ``(campaign_id, renter_id, sent_at)`` rows for keys the ledger lacks.
@@ -91,22 +116,29 @@ def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
     out.write.mode("append").parquet(_version_dir(ledger_dir, 0 if version is None else version))
     if version is None:
         _record_commit(spark, ledger_dir, 0)
+    elif current_version(spark, ledger_dir) != version:
+        # A compaction was committed meanwhile and may have missed these rows.
+        append_sent(spark, ledger_dir, sent, sent_at_col, campaign_id)
 
 
 def compact_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Rewrite the ledger as one row per key, keeping the first send time.
 
     Returns the compacted rows with their record counts, read back from the
-    committed generation.
+    committed generation. Keys appended to the old generation while this runs are
+    carried over after the commit.
     """
     version = current_version(spark, ledger_dir)
     if version is None:
         return compact(read_ledger(spark, ledger_dir))
-    compacted = compact(read_ledger(spark, ledger_dir))
+    old = _version_dir(ledger_dir, version)
+    compacted = compact(spark.read.schema(STORED).parquet(old))
     target = _version_dir(ledger_dir, version + 1)
     (compacted.select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
      .repartitionByRange(*KEY).sortWithinPartitions(*KEY)
      .write.mode("errorifexists").parquet(target))
     _record_commit(spark, ledger_dir, version + 1)
-    return (spark.read.parquet(target)
+    late = spark.read.schema(SENT_LEDGER).parquet(old).where("campaign_id is not null and renter_id is not null")
+    append_sent(spark, ledger_dir, late)
+    return (compact(spark.read.schema(STORED).parquet(target)).select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
             .select(*KEY, F.col("sent_at").alias("first_sent_at"), "records"))

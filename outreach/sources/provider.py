@@ -18,8 +18,10 @@ returned as ``not_attempted`` without a request.
 
 The sink is one ``write`` of the outcomes followed by a read of what was
 written, so every batch is sent by exactly one successful task. A task that
-fails half-way is retried by Spark and may repeat the requests it had made:
-delivery is at least once, and one writer per campaign id is required.
+fails half-way is started again by Spark, but nobody knows which of its requests
+were made. It then sends nothing and reports its batches as failed with the error
+``task_lost_outcome_unknown``; a later send of the campaign takes them up again.
+One writer per campaign id is required.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.status import failure_label_text, is_retryable_code, is_success_code
@@ -39,6 +42,7 @@ from outreach.schemas import BATCH_OUTCOME, SEND_ATTEMPTS
 from outreach.session import ship_package
 
 SENT, FAILED, NOT_ATTEMPTED = "sent", "failed", "not_attempted"
+TASK_LOST = "task_lost_outcome_unknown"
 MAX_RETRIES = 5
 BREAKER_THRESHOLD = 3
 
@@ -58,6 +62,8 @@ def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
     exception text, the wait before the next try (NULL on the last) and when
     it was made.
     """
+    if max_retries < 0:
+        raise ValueError("max_retries must be >= 0")
     rng = rng or random.Random()
     now = now or (lambda: dt.datetime.now(dt.timezone.utc))
     attempts = []
@@ -78,7 +84,6 @@ def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
         delay = backoff_delay(attempt, rng)
         attempts.append((attempt, code, error, delay, at))
         sleep(delay)
-    return False, "max_retries_exceeded", attempts
 
 
 def _plain(value):
@@ -98,6 +103,8 @@ def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_r
                       seed: int | None = None):
     """The ``mapInPandas`` function: send each batch of the partition in order."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        repeated = task is not None and task.attemptNumber() > 0
         client = client_factory()
         streak = 0
         for pdf in frames:
@@ -106,6 +113,9 @@ def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_r
                                                          pdf["recipients"]):
                 people = _recipients(recipients)
                 ids = [p["renter_id"] for p in people]
+                if repeated:
+                    out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids), FAILED, TASK_LOST, []))
+                    continue
                 if breaker_threshold and streak >= breaker_threshold:
                     out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids),
                                 NOT_ATTEMPTED, "circuit_open", []))
@@ -126,7 +136,7 @@ def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_r
 
 def deliver(payloads: DataFrame, client_factory: Callable, target: str, *, run_id: str,
             wave: int = 0, concurrency: int = 1, max_retries: int = MAX_RETRIES,
-            breaker_threshold: int | None = BREAKER_THRESHOLD,
+            breaker_threshold: int | None = None,
             sleep: Callable[[float], None] = time.sleep, seed: int | None = None) -> DataFrame:
     """Send every payload row once and return the outcomes read back from ``target``.
 
@@ -166,7 +176,3 @@ def sent_rows(outcomes: DataFrame) -> DataFrame:
     ok = outcomes.where(F.col("status") == SENT)
     return ok.select("campaign_id", F.explode("renter_ids").alias("renter_id"),
                      F.element_at("attempts", -1)["attempted_at"].alias("sent_at"))
-
-
-def read_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(BATCH_OUTCOME).parquet(folder)

@@ -19,9 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from outreach.functions.keys import SEPARATOR, dedup_key, key_campaign, key_renter
+from outreach.sources.ledger_store import append_sent
 
 KEYS_TYPE = T.ArrayType(T.StringType())
 EXPORT_SHARDS = 64
+#: One JSON string; the possessive repeats keep long logs from being tried twice.
+JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: Characters of one exported body; a row can hold about two billion.
+BODY_MOST = 2_000_000_000
 
 
 class RejectedSentLogs(ValueError):
@@ -49,9 +54,12 @@ def parse_sent_logs(logs: DataFrame) -> DataFrame:
     Output: ``log_path, keys array<string>, reason string`` (``reason`` NULL when valid).
     """
     body = F.col("body")
-    trimmed = F.trim(body)
+    trimmed = F.regexp_replace(body, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
     parsed = F.from_json(body, KEYS_TYPE, {"mode": "PERMISSIVE"})
-    is_array_text = trimmed.startswith("[") & trimmed.endswith("]")
+    # With each string cut down to one quote, an array of strings is [",",...,"] and nothing else.
+    outline = F.regexp_replace(F.regexp_replace(body, JSON_STRING, '"'), r"[ \t\r\n]+", "")
+    commas = F.greatest(F.floor((F.length(outline) - 3) / 2).cast("int"), F.lit(0))
+    is_array_text = (outline == "[]") | (outline == F.concat(F.lit("["), F.repeat(F.lit('",'), commas), F.lit('"]')))
     bad_key = F.exists(F.col("keys"), lambda k: k.isNull() | (F.instr(k, SEPARATOR) == 0))
     return (logs.select("log_path", body, parsed.alias("keys"), is_array_text.alias("_shape"))
             .select("log_path", "keys", F.when(body.isNull() | (trimmed == ""), F.lit("empty text"))
@@ -77,11 +85,27 @@ def rejected_logs(parsed: DataFrame) -> list[tuple[str, str]]:
     return [(r.log_path, r.reason) for r in rows]
 
 
+def import_sent_logs(spark: SparkSession, logs: DataFrame, ledger_dir: str,
+                     accept_rejected: bool = False) -> list[tuple[str, str]]:
+    """Append the pairs of the logs to the ledger and return the rejected logs with their reasons.
+
+    If any log is rejected, nothing is appended and RejectedSentLogs lists them all,
+    unless the caller accepts that those logs add nothing.
+    """
+    parsed = parse_sent_logs(logs)
+    rejected = rejected_logs(parsed)
+    if rejected and not accept_rejected:
+        raise RejectedSentLogs(rejected)
+    append_sent(spark, ledger_dir, imported_keys(parsed).withColumn("sent_at", F.lit(None).cast("timestamp")))
+    return rejected
+
+
 def export_bodies(ledger: DataFrame, shards: int = EXPORT_SHARDS) -> DataFrame:
     """One legacy JSON body per campaign: ``campaign_id, key_count, body``.
 
     Keys are deduplicated and encoded per (campaign, hash shard); the shard
-    texts are then joined into one array text per campaign.
+    texts are then joined into one array text per campaign. A campaign whose text
+    would not fit into one row stops the export with an error.
     """
     pairs = ledger.select("campaign_id", "renter_id").distinct()
     shard = F.pmod(F.xxhash64("renter_id"), F.lit(shards))
@@ -89,6 +113,9 @@ def export_bodies(ledger: DataFrame, shards: int = EXPORT_SHARDS) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.to_json(F.collect_list(dedup_key("campaign_id", "renter_id"))).alias("_json")))
     inner = F.expr("substring(_json, 2, length(_json) - 2)")
+    sizes = encoded.groupBy("campaign_id").agg(F.sum(F.octet_length("_json")).alias("_size"))
+    if sizes.where(F.col("_size") > BODY_MOST).limit(1).count():
+        raise ValueError("a campaign has too many sent keys for one log file")
     return (encoded.groupBy("campaign_id")
             .agg(F.sum("_n").cast("bigint").alias("key_count"),
                  F.concat(F.lit("["), F.concat_ws(",", F.collect_list(inner)), F.lit("]"))

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 
 from outreach.jobs import daily as jobs
 from outreach.jobs.common import tables
+from outreach.operators.audience import build_audience
+from outreach.operators.scores import ScoresNotReady
 from outreach.plans import daily
 from outreach.plans.send import SendSettings
 from outreach.schemas import AUDIENCE, CAMPAIGN_RUNS
@@ -83,3 +85,33 @@ def test_rejected_audience_sends_nothing(spark, small_dir):
     assert spark.read.parquet(paths.history).count() == 1
     assert spark_rows(read_snapshot(spark, paths.snapshots,
                                     "sms_reactivation_audience_20260201").limit(1)) != []
+
+
+def test_scores_narrow_the_run_or_stop_it(spark, small_dir):
+    profiles, activity, suppression = tables(spark, small_dir, "renter_profiles", "renter_activity", "suppression_list")
+    day = dt.date(2026, 2, 1)
+    everyone = build_audience(profiles, activity, suppression, as_of=dt.datetime(2026, 2, 1, 5, tzinfo=dt.timezone.utc))
+    chosen = sorted(r.renter_id for r in everyone.select("renter_id").distinct().collect())[:3]
+
+    def run(scored_on, fallback, campaign_type="sms_reactivation", history=()):
+        folder = tempfile.mkdtemp(prefix="outreach-scored-")
+        if history:
+            spark.createDataFrame(list(history), CAMPAIGN_RUNS).write.parquet(f"{folder}/history")
+        paths = daily.DailyPaths(f"{folder}/snapshots", f"{folder}/ledger", f"{folder}/history", f"{folder}/runs")
+        scores = spark.createDataFrame([(r, scored_on, 0.9 if i < 2 else 0.1) for i, r in enumerate(chosen)],
+                                       "renter_id string, scored_at timestamp, predicted_conversion_probability double")
+        out = daily.run_campaign(spark, profiles, activity, suppression, paths, day, AlwaysOk, campaign_type=campaign_type,
+                                 scoring=daily.ScoreRules(scores, fallback=fallback))
+        stored = spark.read.option("mergeSchema", True).parquet(paths.history)
+        return out, [r.used_stale_scores for r in stored.collect()], folder
+
+    out, stored, _ = run(dt.datetime(2026, 2, 1, 3), False)
+    assert (out["summary"].total_sent, out["used_stale_scores"], stored) == (2, False, [False])
+    out, stored, _ = run(dt.datetime(2026, 1, 30), True)
+    assert (out["summary"].total_sent, out["used_stale_scores"], stored) == (2, True, [True])
+    with pytest.raises(ScoresNotReady):
+        run(dt.datetime(2026, 1, 30), False)
+    earlier = (dt.date(2026, 1, 31), "sms_search_nudge", 1, 1, 0, 0, 1.0)
+    assert run(dt.datetime(2026, 2, 1), False, "sms_search_nudge", [earlier])[0]["summary"].total_sent == 2
+    with pytest.raises(daily.AudienceRejected):
+        run(dt.datetime(2026, 2, 1), False, "sms_search_nudge", [(*earlier[:2], 0, 0, 0, 0, 1.0), earlier, (*earlier[:2], 1, 0, 1, 0, 1.0)])

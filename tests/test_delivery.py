@@ -4,8 +4,11 @@ and sends that resume."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import sys
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark import cloudpickle
@@ -110,7 +113,7 @@ def test_send_records_only_successes_and_resumes(spark):
 def test_breaker_stops_after_three_failed_batches(spark):
     root = tempfile.mkdtemp(prefix="outreach-breaker-")
     down = {f"r{i:04d}": [503] for i in range(0, 40, 4)}
-    settings = SendSettings(batch_size=4, wave_size=1, sleep=_no_wait, max_retries=1)
+    settings = SendSettings(batch_size=4, wave_size=1, sleep=_no_wait, max_retries=1, breaker_threshold=3)
     result = send_campaign(spark, _people(spark, 40), f"{root}/ledger", "c_2", _factory(down),
                            f"{root}/run", settings)
     assert result.stopped
@@ -121,7 +124,7 @@ def test_breaker_stops_after_three_failed_batches(spark):
 def test_partition_breaker_holds_remaining_batches(spark):
     root = tempfile.mkdtemp(prefix="outreach-hold-")
     down = {f"r{i:04d}": [400] for i in range(0, 40, 4)}
-    settings = SendSettings(batch_size=4, sleep=_no_wait)
+    settings = SendSettings(batch_size=4, sleep=_no_wait, breaker_threshold=3)
     result = send_campaign(spark, _people(spark, 40), f"{root}/ledger", "c_3", _factory(down),
                            f"{root}/run", settings)
     statuses = [r.status for r in result.outcomes.orderBy("batch_id").collect()]
@@ -136,3 +139,70 @@ def test_without_dedupe_repeated_rows_are_sent_again(spark):
                            settings, clock=iter([0.0, 1.0]).__next__)
     assert spark_rows(result.summary) == [(27, 0, 0, 1.0)]
     assert ledger_store.read_ledger(spark, f"{root}/ledger").count() == 25
+
+
+class Counting:
+    """A made-up provider that notes every request in a file and fails for good after ``most`` of them."""
+
+    def __init__(self, path, most=None):
+        self.path, self.most = path, most
+
+    def send_batch(self, campaign_id, recipients):
+        with open(self.path, "a+") as log:
+            log.seek(0)
+            if self.most is not None and len(log.readlines()) >= self.most:
+                raise SystemExit("the sending process is gone")
+            log.write(json.dumps(recipients, default=str) + "\n")
+        return type("Answer", (), {"status_code": 200})()
+
+
+def _texted(path):
+    with open(path) as log:
+        return [r["renter_id"] for line in log for r in json.loads(line)]
+
+
+def test_crash_repeats_at_most_one_wave(spark):
+    root = tempfile.mkdtemp(prefix="outreach-crash-")
+    settings = SendSettings(batch_size=2, wave_size=3, sleep=_no_wait)
+    log = f"{root}/requests"
+    with pytest.raises(Exception):
+        send_campaign(spark, _people(spark, 30), f"{root}/ledger", "c_5", lambda: Counting(log, 8), f"{root}/run1", settings)
+    before = _texted(log)
+    assert len(before) == 16 and ledger_store.read_ledger(spark, f"{root}/ledger").count() == 12
+    send_campaign(spark, _people(spark, 30), f"{root}/ledger", "c_5", lambda: Counting(log), f"{root}/run2", settings)
+    times = Counter(_texted(log))
+    assert len(times) == 30 and sum(n > 1 for n in times.values()) == 4 and max(times.values()) == 2
+
+
+def test_crash_before_the_ledger_append_repeats_nobody(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="outreach-append-")
+    settings = SendSettings(batch_size=5, wave_size=2, sleep=_no_wait)
+    log = f"{root}/requests"
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger_store, "append_sent", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            send_campaign(spark, _people(spark, 20), f"{root}/ledger", "c_6", lambda: Counting(log), f"{root}/run1", settings)
+    assert len(_texted(log)) == 10
+    send_campaign(spark, _people(spark, 20), f"{root}/ledger", "c_6", lambda: Counting(log), f"{root}/run2", settings)
+    assert sorted(_texted(log)) == [f"r{i:04d}" for i in range(20)]
+
+
+def test_null_id_stops_before_any_request(spark):
+    root = tempfile.mkdtemp(prefix="outreach-null-")
+    people = spark.createDataFrame([("r1",), (None,)], "renter_id string")
+    with pytest.raises(ValueError, match="renter_id"):
+        send_campaign(spark, people, f"{root}/ledger", "c_7", lambda: Counting(f"{root}/requests"), f"{root}/run")
+    assert not os.path.exists(f"{root}/requests")
+
+
+def test_all_recipient_fields_reach_the_provider(spark):
+    root = tempfile.mkdtemp(prefix="outreach-fields-")
+    log = f"{root}/requests"
+    only_id = spark.createDataFrame([("r1",), ("r2",), ("r2",)], "renter_id string")
+    result = send_campaign(spark, only_id, f"{root}/ledger", "c_8", lambda: Counting(log), f"{root}/run1")
+    assert spark_rows(result.summary.select("total_sent", "total_skipped")) == [(2, 1)]
+    named = spark.createDataFrame([("r3", "Ada", 7)], "renter_id string, first_name string, visits int")
+    send_campaign(spark, named, f"{root}/ledger", "c_8", lambda: Counting(log), f"{root}/run2")
+    with open(log) as lines:
+        assert [json.loads(line) for line in lines] == [
+            [{"renter_id": "r1"}, {"renter_id": "r2"}], [{"renter_id": "r3", "first_name": "Ada", "visits": 7}]]

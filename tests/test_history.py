@@ -7,6 +7,9 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from outreach.functions.messages import one_decimal
 from outreach.jobs import history as jobs
 from outreach.operators import history as hist
 from outreach.schemas import CAMPAIGN_RUNS
@@ -64,3 +67,9 @@ def test_append_history_adds_typed_rows(spark):
     back = spark.read.parquet(path)
     assert back.schema == CAMPAIGN_RUNS
     assert spark_rows(back) == [(dt.datetime(2026, 2, 1), "sms_reactivation", 15, 10, 2, 3, 7.5)] * 2
+
+
+def test_message_seconds_round_like_python(spark):
+    values = [0.0, 0.05, 0.25, 0.35, 0.95, 9.95, 10.05, 99.99, 1234.25, 1234.35, 5400.25, 86399.949999]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", one_decimal(F.col("v")).alias("t"))
+    assert {r.v: r.t for r in rows.collect()} == {v: f"{v:.1f}" for v in values}

@@ -112,3 +112,36 @@ def test_ledger_store_appends_new_keys_and_compacts(spark):
     assert compacted.count() == 3
     assert ledger_store.current_version(spark, folder) == 1
     assert sorted(spark_rows(ledger_store.read_ledger(spark, folder))) == rows
+
+
+def test_compaction_keeps_counts_and_late_appends(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="outreach-compact-") + "/ledger"
+    ledger_store.start_ledger(spark, folder, spark.createDataFrame(
+        [("c_1", "r1", T0), ("c_1", "r1", T0), ("c_1", "r1", T0), ("c_1", "r2", T0)], SENT_LEDGER))
+    counts = lambda df: {r.renter_id: r.records for r in df.collect()}
+    assert counts(ledger_store.compact_ledger(spark, folder)) == {"r1": 3, "r2": 1}
+    commit = ledger_store._record_commit
+
+    def append_then_commit(session, ledger_dir, version):
+        monkeypatch.setattr(ledger_store, "_record_commit", commit)
+        ledger_store.append_sent(session, ledger_dir, spark.createDataFrame([("c_1", "late", T0)], SENT_LEDGER))
+        commit(session, ledger_dir, version)
+
+    monkeypatch.setattr(ledger_store, "_record_commit", append_then_commit)
+    assert counts(ledger_store.compact_ledger(spark, folder)) == {"r1": 3, "r2": 1, "late": 1}
+    assert {r.renter_id for r in ledger_store.read_ledger(spark, folder).collect()} == {"r1", "r2", "late"}
+
+
+def test_import_is_strict_and_all_or_nothing(spark):
+    # sent logs made up for this test
+    good = [("newline.json", '["c:r1", "c:r\\"2"]\n'), ("empty.json", " [ ] "), ("none.json", '["None:None"]')]
+    bad = [("two.json", '["c:r1"] ["c:r2"]'), ("object.json", '[{"a": "b:c"}]'), ("nested.json", '[["c:r1"]]'),
+           ("number.json", '["c:r1", 5]'), ("comma.json", '["c:r1",]'), ("null.json", "[null]"), ("missing.json", None)]
+    folder = tempfile.mkdtemp(prefix="outreach-import-") + "/ledger"
+    with pytest.raises(sent_logs.RejectedSentLogs) as caught:
+        sent_logs.import_sent_logs(spark, spark.createDataFrame(good + bad, SENT_LOGS), folder)
+    assert {path for path, _ in caught.value.rejected} == {path for path, _ in bad}
+    assert ledger_store.read_ledger(spark, folder).count() == 0
+    assert sent_logs.import_sent_logs(spark, spark.createDataFrame(good, SENT_LOGS), folder) == []
+    assert sorted((r.campaign_id, r.renter_id) for r in ledger_store.read_ledger(spark, folder).collect()) == [
+        ("None", "None"), ("c", 'r"2'), ("c", "r1")]

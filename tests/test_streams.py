@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from outreach.jobs import streams as jobs
+from outreach.operators.audience import intent_events
 from outreach.schemas import RENTER_ACTIVITY, SEND_ATTEMPTS
 from outreach.sources import activity_store
 from outreach.streaming import feeds
@@ -71,3 +72,18 @@ def test_attempt_repeats_count_once_across_restart(spark):
     _drop(spark, [ok, ("c1", 1, 1, ["r3"], None, "timeout", t, None)], SEND_ATTEMPTS, feed, "f2")
     totals = feeds.run_attempt_totals(spark, f"{feed}/*", out)
     assert spark_rows(totals) == [("c1", 3, 2, 2)]
+
+
+def test_loads_add_up_and_repeat_safely(spark):
+    store = tempfile.mkdtemp(prefix="outreach-loads-")
+    day = lambda n: spark.createDataFrame(
+        [("a", "search", dt.datetime(2026, 1, n), None, "web", None, None), ("a", "search", None, None, "web", None, None)],
+        RENTER_ACTIVITY)
+    for n in (1, 2, 1):
+        activity_store.ingest_activity(day(n), store, load=f"2026-01-{n:02d}")
+    stored = activity_store.read_store(spark, store)
+    assert sorted(str(r.event_date) for r in stored.collect()) == ["2026-01-01", "2026-01-02"]
+    assert activity_store.read_quarantine(spark, store).count() == 2
+    recent = intent_events(stored, as_of=dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc))
+    assert recent.count() == 1
+    assert "PartitionFilters: [isnotnull(event_date" in recent._jdf.queryExecution().toString()
