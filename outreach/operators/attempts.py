@@ -41,10 +41,9 @@ def batch_summary(attempts: DataFrame) -> DataFrame:
     """One row per batch: status, attempts, first-attempt size, failure label and all its ids.
 
     Columns: campaign_id, batch_id, status, attempts, recipients, error,
-    renter_ids (distinct ids over its rows, sorted).
+    renter_ids (distinct ids over its rows, sorted). Repeated rows change none of them.
     """
-    d = distinct_attempts(attempts)
-    g = d.groupBy(*BATCH).agg(
+    g = attempts.groupBy(*BATCH).agg(
         F.max(is_success("status_code")).alias("_sent"),
         F.countDistinct("attempt").alias("attempts"),
         F.min(F.struct("attempt", F.size("renter_ids").alias("n"))).alias("_first"),
@@ -89,15 +88,11 @@ def campaign_send_totals(attempts: DataFrame) -> DataFrame:
 
 def retry_candidates(attempts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Renters of failed batches not sent in any batch of the campaign nor in the ledger."""
-    per_recipient = recipient_outcomes(attempts).join(
-        batch_outcomes(attempts).select(*BATCH, "error"), list(BATCH))
-    sent = per_recipient.where(F.col("status") == SENT).select("campaign_id", "renter_id")
-    recorded = ledger.select("campaign_id", "renter_id")
-    failed = (per_recipient.where(F.col("status") == FAILED)
-              .join(sent, ["campaign_id", "renter_id"], "left_anti")
-              .join(recorded, ["campaign_id", "renter_id"], "left_anti"))
-    return (failed.groupBy("campaign_id", "renter_id")
-            .agg(F.min(F.struct("batch_id", "error")).alias("_first"))
+    people = batch_summary(attempts).select(*BATCH, "status", "error", F.explode("renter_ids").alias("renter_id"))
+    failed = (people.where(F.col("renter_id").isNotNull()).groupBy("campaign_id", "renter_id")
+              .agg(F.min(F.struct("batch_id", "error")).alias("_first"), F.max(F.col("status") == SENT).alias("_sent"))
+              .where(~F.col("_sent")))
+    return (failed.join(ledger.select("campaign_id", "renter_id"), ["campaign_id", "renter_id"], "left_anti")
             .select("campaign_id", "renter_id", F.col("_first.error").alias("error")))
 
 

@@ -33,7 +33,7 @@ _MICRO = dt.timedelta(microseconds=1)
 
 def _windows(run_dates: Sequence[dt.date], rules: AudienceRules, hour: int):
     out = []
-    for d in run_dates:
+    for d in sorted(set(run_dates)):
         as_of = run_instant(d, hour)
         out.append((d, as_of, days_before(as_of, rules.lookback_days), as_of + _MICRO))
     return out
@@ -79,10 +79,12 @@ def audience_backfill(spark: SparkSession, profiles: DataFrame, activity: DataFr
     """
     counts = counts_by_run_date(spark, activity, run_dates, rules=rules, hour=hour)
     instants = spark.createDataFrame(
-        [(d, run_instant(d, hour)) for d in run_dates],
+        [(d, run_instant(d, hour)) for d in sorted(set(run_dates))],
         T.StructType([T.StructField("run_date", T.DateType()),
                       T.StructField("_as_of", T.TimestampType())]))
-    eligible = profiles.where(status_rule(rules) & contactable_rule() & consent_rule())
+    latest = days_before(run_instant(max(run_dates), hour), rules.inactive_days)
+    eligible = profiles.where(status_rule(rules) & contactable_rule() & consent_rule()
+                              & (F.col("last_login") < ts_lit(latest)))
     joined = (eligible.join(counts, "renter_id")
               .join(F.broadcast(instants), "run_date"))
     dated = joined.where(
