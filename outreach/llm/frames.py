@@ -6,11 +6,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outreach.llm.words import text_slices
 from outreach.session import ship_package
 
+#: Numbers that may be sent to every task, about 20 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a folder of parquet tables."""
@@ -22,6 +26,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_with(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose ``name`` is among the whole numbers in ``keys``.
+
+    Up to ``BROADCAST_ROWS`` keys are sent to every task, so that wide rows stay where
+    they are; more of them are joined through a shuffle.
+    """
+    few = keys.count() <= BROADCAST_ROWS
+    return df.join(F.broadcast(keys) if few else keys, name, "left_semi")
+
+
 def map_texts(df: DataFrame, text: str, schema: str | StructType,
               make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
               most_bytes: int = 4 << 20) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.llm.components import connected_components
-from outreach.llm.frames import map_texts, shuffle_width
+from outreach.llm.frames import map_texts, rows_with, shuffle_width
 from outreach.llm.term_exchange import exchange, pack_batch
 from outreach.llm.words import hash_words, mix, shingles
 from outreach.session import checkpoint_root, ship_package
@@ -110,7 +110,7 @@ def document_sets(df: DataFrame, key: str, text: str, width: int, percent: int)
             names=[key, "version", "size", "node", "candidate"])
 
     rows = df.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"),
-                     F.xxhash64(text).alias("_version"))
+                     F.xxhash64(key, text).alias("_version"))
     return exchange(rows, "_text", ask, answer, finish,
                     f"`{key}` {kind}, version long, size long, node long, candidate boolean", exact=False)
 
@@ -118,10 +118,8 @@ def document_sets(df: DataFrame, key: str, text: str, width: int, percent: int)
 def ranked_sets(df: DataFrame, key: str, text: str, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The shingles of each node that may have a link, from rare to common among such nodes."""
     ship_package(df.sparkSession)
-    chosen = (sets.where("candidate").groupBy("node")
-              .agg(F.min(F.struct(F.col(key).alias("_id"), "version")).alias("pick")).select("pick.*"))
-    rows = df.select(F.col(key).alias("_id"), F.col(text).alias("_text"), F.xxhash64(text).alias("version"))
-    same = rows["_id"].eqNullSafe(chosen["_id"]) & (rows["version"] == chosen["version"])
+    chosen = sets.where("candidate").groupBy("node").agg(F.min("version").alias("version")).select("version")
+    rows = df.select(F.col(text).alias("_text"), F.xxhash64(key, text).alias("version"))
 
     def make():
         def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,7 +130,7 @@ def ranked_sets(df: DataFrame, key: str, text: str, sets: DataFrame, width: int,
                 names=["node", "keys"])
         return collect
 
-    nodes = map_texts(rows.join(chosen, same, "left_semi").select("_text"), "_text", "node long, keys binary", make)
+    nodes = map_texts(rows_with(rows, chosen, "version").select("_text"), "_text", "node long, keys binary", make)
     nodes = nodes.dropDuplicates(["node"]).checkpoint()
 
     def ask(batch: pa.RecordBatch):
@@ -302,7 +300,7 @@ def similar_groups(df: DataFrame, key: str, text: str, width: int = 5, percent:
     """Group documents whose sets of ``width``-word shingles have a Jaccard index of ``percent`` or more.
 
     Returns one row per document: ``key``, ``n_shingles``, ``component_id`` (the smallest
-    key that links lead to, its own included) and ``version``, a hash of the text. A text with fewer words is
+    key that links lead to, its own included) and ``version``, a hash of key and text. A text with fewer words is
     one shingle; a null text or one without words has none and links with nothing.
     Null keys count as larger than any other. Other columns are ignored.
     """
@@ -352,9 +350,11 @@ def one_of_each_group(df: DataFrame, key: str, text: str, width: int = 5, percen
     Documents that are similar to no other stay, as do those without words. Of rows
     with equal keys and texts one stays.
     """
-    groups = similar_groups(df, key, text, width, percent)
-    chosen = (groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-              .select(F.col(key).alias("_chosen"), F.col("version").alias("_text")).distinct())
-    rows = df.withColumn("_version", F.xxhash64(text))
-    return (rows.join(chosen, F.col(key).eqNullSafe(F.col("_chosen")) & (F.col("_version") == F.col("_text")), "left_semi")
-            .dropDuplicates([key, "_version"]).drop("_version"))
+    mark = "_".join([*df.columns, "version"])  # longer than the name of any column
+    chosen = (similar_groups(df, key, text, width, percent).where(F.col(key).eqNullSafe(F.col("component_id")))
+              .groupBy(F.col("version").alias(mark)).count().checkpoint())
+    rows = df.withColumn(mark, F.xxhash64(key, text))
+    # Only rows that occur more than once have to meet to be told apart.
+    once = rows_with(rows, chosen.where("count = 1").select(mark), mark)
+    more = rows_with(rows, chosen.where("count > 1").select(mark), mark)
+    return once.unionByName(more.dropDuplicates([mark])).drop(mark)
