@@ -26,7 +26,7 @@ from outreach.llm.words import hash_ranges, text_bytes
 #: Words above this many bytes are merged through a heap instead of the matrix.
 LONGEST_ROW = 64
 #: Encoded words that a task remembers.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 _NONE = np.int32(1 << 30)
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 #: Endings that are cut off after an apostrophe.

@@ -165,7 +165,7 @@ def compare_with_next(df: DataFrame, key: str, text: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
-            for start, end in text_slices(batch.column("_text"), 2 << 20):
+            for start, end in text_slices(batch.column("_text")):
                 part = pa.Table.from_batches([batch.slice(start, end - start)])
                 rows = part if held is None else pa.concat_tables([held, part])
                 if len(rows) > 1:

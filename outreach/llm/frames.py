@@ -38,7 +38,7 @@ def rows_with(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
 
 def map_texts(df: DataFrame, text: str, schema: str | StructType,
               make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch | None]],
-              most_bytes: int = 4 << 20) -> DataFrame:
+              most_bytes: int = 1 << 20) -> DataFrame:
     """Apply a function to runs of rows holding about ``most_bytes`` of text each.
 
     ``make`` is called once per task and returns the function, so that tables
@@ -54,5 +54,8 @@ def map_texts(df: DataFrame, text: str, schema: str | StructType,
                 out = work(batch.slice(start, end - start))
                 if out is not None:
                     yield out
+        # Workers are used again; what this task needed should not stay with them.
+        del work
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

@@ -127,7 +127,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[keep], words.text_of()[keep]
 
 
-def text_slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def text_slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Cut a column into runs of texts of about ``most_bytes`` together (one text at least)."""
     _, cuts = text_bytes(texts)
     at = 0
