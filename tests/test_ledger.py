@@ -118,7 +118,10 @@ def test_compaction_keeps_counts_and_late_appends(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="outreach-compact-") + "/ledger"
     ledger_store.start_ledger(spark, folder, spark.createDataFrame(
         [("c_1", "r1", T0), ("c_1", "r1", T0), ("c_1", "r1", T0), ("c_1", "r2", T0)], SENT_LEDGER))
-    counts = lambda df: {r.renter_id: r.records for r in df.collect()}
+
+    def counts(df):
+        return {r.renter_id: r.records for r in df.collect()}
+
     assert counts(ledger_store.compact_ledger(spark, folder)) == {"r1": 3, "r2": 1}
     commit = ledger_store._record_commit
 

@@ -76,9 +76,11 @@ def test_attempt_repeats_count_once_across_restart(spark):
 
 def test_loads_add_up_and_repeat_safely(spark):
     store = tempfile.mkdtemp(prefix="outreach-loads-")
-    day = lambda n: spark.createDataFrame(
-        [("a", "search", dt.datetime(2026, 1, n), None, "web", None, None), ("a", "search", None, None, "web", None, None)],
-        RENTER_ACTIVITY)
+
+    def day(n):
+        return spark.createDataFrame([("a", "search", dt.datetime(2026, 1, n), None, "web", None, None),
+                                      ("a", "search", None, None, "web", None, None)], RENTER_ACTIVITY)
+
     for n in (1, 2, 1):
         activity_store.ingest_activity(day(n), store, load=f"2026-01-{n:02d}")
     stored = activity_store.read_store(spark, store)
