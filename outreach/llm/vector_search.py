@@ -21,6 +21,8 @@ PIVOTS = 32
 PIVOT_SAMPLE = 2_048
 #: Vectors of one pivot that one task holds, on average.
 GROUP_ROWS = 4_096
+#: Queries that one task holds, on average.
+QUERY_ROWS = 16_384
 #: Vectors of a group that a query compares at once.
 STEP_ROWS = 512
 
@@ -112,13 +114,16 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
     # With no sampled pivot there is no row either.
     placed = placed.withColumn("radius", F.col("gaps")[F.col("pivot")]).checkpoint()
     groups = placed.groupBy("pivot").agg(F.min("radius").alias("inner"), F.max("radius").alias("outer"),
-                                         F.ceil(F.count("*") / GROUP_ROWS).alias("parts")).collect()
+                                         F.ceil(F.count("*") / GROUP_ROWS).alias("parts"),
+                                         F.count_if("asks").alias("queries")).collect()
+    # Every block of queries meets a copy of the index, so that no task holds all queries.
+    blocks = max(1, -(-sum(g["queries"] for g in groups) // QUERY_ROWS))
     parts = F.create_map(*[F.lit(x) for g in groups for x in (g["pivot"], g["parts"])]) if groups else F.create_map()
     index = placed.select("pivot", F.pmod(F.xxhash64("id", "v"), parts[F.col("pivot")] if groups else F.lit(1)).alias("part"),
-                          "id", "v", "radius")
+                          F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "id", "v", "radius")
     queries = (placed.where("asks").dropDuplicates(["id", "v"])
                .select(F.col("id").alias("asked"), F.col("v").alias("wanted"), F.col("gaps").alias("apart"),
-                       F.col("pivot").alias("home")))
+                       F.col("pivot").alias("home"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")))
 
     def search(index_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
@@ -139,12 +144,12 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
         return pa.table({n: pa.array(v, pa.int64()) for n, v in found.items()})
 
     def visit(asked: DataFrame) -> DataFrame:
-        return (index.groupBy("pivot", "part").cogroup(asked.groupBy("pivot", "part"))
+        return (index.groupBy("pivot", "part", "block").cogroup(asked.groupBy("pivot", "part", "block"))
                 .applyInArrow(search, "query_id long, vec_id long, score long"))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     least = -float(longest) - 1
-    own = queries.select("asked", "wanted", F.col("home").alias("pivot"), F.lit(0).cast("long").alias("part"),
+    own = queries.select("asked", "wanted", "block", F.col("home").alias("pivot"), F.lit(0).cast("long").alias("part"),
                          F.col("apart")[F.col("home")].alias("distance"), F.lit(least).alias("bound"))
     first = (visit(own).withColumn("rank", F.row_number().over(order)).where(F.col("rank") == k)
              .groupBy("query_id").agg(F.min("score").cast("double").alias("bound")))
@@ -157,7 +162,7 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
     visits = (bounded.withColumn("limit", limit).withColumn("group", F.explode(table))
               .withColumn("distance", F.col("apart")[F.col("group.pivot")])
               .where("distance >= group.inner - limit and distance <= group.outer + limit")
-              .select("asked", "wanted", F.col("group.pivot").alias("pivot"), "distance", "bound",
+              .select("asked", "wanted", "block", F.col("group.pivot").alias("pivot"), "distance", "bound",
                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("group.parts") - 1)).alias("part")))
     return (visit(visits).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("vec_id").alias(key), "score"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import html
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from outreach.llm import page_text, vector_search
 from outreach.llm.components import connected_components
 
 
-def test_search_matches_brute_force(spark):
+@pytest.mark.parametrize("query_rows", [vector_search.QUERY_ROWS, 4])
+def test_search_matches_brute_force(spark, monkeypatch, query_rows):
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(3)
     centres = rng.integers(-200, 200, (6, 8))
     vectors = [(centres[i % 6] + rng.integers(-30, 30, 8)).tolist() for i in range(700)]
@@ -36,7 +39,9 @@ def test_components_of_chains_and_stars(spark):
 
 def test_articles_are_found_with_and_without_template(spark):
     # Pages made up for this test: one host marks its article, the other has only plain divisions.
-    body = lambda i: [f"Title {i} & more", f"First  paragraph of text {i} " + "lorem " * 40, "Same line on all pages.", f"Last {i}."]
+    def body(i):
+        return [f"Title {i} & more", f"First  paragraph of text {i} " + "lorem " * 40, "Same line on all pages.", f"Last {i}."]
+
     def page(i: int, tag: str) -> str:
         blocks = "".join(f"<p>{html.escape(b)}" for b in body(i))
         return (f"<!DOCTYPE html><html><head><title>t{i}</title><script>var a='<p>no</p>';</script></head><body>"
