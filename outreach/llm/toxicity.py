@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from outreach.llm.frames import map_texts
 from outreach.llm.words import LOWER, hash_ranges, hash_words, mix, text_bytes
@@ -69,7 +70,15 @@ class SentenceModel:
 
     def sentence_odds(self, keys: np.ndarray, sentence: np.ndarray, sentences: int) -> np.ndarray:
         """Log-odds of each sentence."""
-        return self.bias + np.bincount(sentence, weights=self.weights[self.places(keys)], minlength=sentences)
+        places, sentence = self.distinct_places(keys, sentence)
+        return self.bias + np.bincount(sentence, weights=self.weights[places], minlength=sentences)
+
+    def distinct_places(self, keys: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weights that each sentence has, and their sentences; a repeated word counts once."""
+        places, size = self.places(keys), len(self.words) + 1
+        weighty = self.weights[places] != 0
+        sentence, places = np.divmod(np.unique(sentence[weighty] * size + places[weighty]), size)
+        return places, sentence
 
 
 def noisy_or(odds: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
@@ -87,10 +96,9 @@ def train(keys: np.ndarray, sentence: np.ndarray, owner: np.ndarray, labels: np.
     first[1:] = (sorted_keys[1:] != sorted_keys[:-1]) | (sorted_texts[1:] != sorted_texts[:-1])
     found, texts = np.unique(sorted_keys[first], return_counts=True)
     words = found[texts >= LEAST_DOCUMENTS]
-    model = SentenceModel(words, np.zeros(len(words) + 1), -6.0)
-    places = model.places(keys)
-    known = places < len(words)
-    places, sentence = places[known], sentence[known]
+    model = SentenceModel(words, np.append(np.ones(len(words)), 0), -6.0)
+    places, sentence = model.distinct_places(keys, sentence)
+    model.weights[:] = 0
     first_moment, second_moment = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         odds = model.bias + np.bincount(sentence, weights=model.weights[places], minlength=len(owner))
@@ -163,6 +171,5 @@ def score_texts(df: DataFrame, text: str, model: SentenceModel) -> DataFrame:
                  pa.array(offending, pa.list_(pa.int64()))], names=[*kept, "score", "offending"])
         return score
 
-    from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
     schema = StructType([df.schema[c] for c in kept]).add("score", DoubleType()).add("offending", ArrayType(LongType()))
     return map_texts(df.select(*kept), text, schema, make)
