@@ -261,12 +261,19 @@ def search_families(nodes: DataFrame, members: DataFrame, percent: int) -> DataF
     set of a link there. Such nodes are indexed and all members are searched in them,
     both in parts, so that every two of them meet in one slot without being paired.
     """
-    part = lambda count: F.ceil(count / QUERIES_PER_COPY)
+    def part(count):
+        return F.ceil(count / QUERIES_PER_COPY)
+
     sizes = (members.groupBy("shingle").agg(part(F.count_if("small")).alias("rows"), part(F.count("*")).alias("columns"))
              .where("rows > 0"))
     sized = members.join(sizes, "shingle")
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    own = lambda name: F.pmod(F.xxhash64("node"), F.col(name))
+
+    def every(name):
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    def own(name):
+        return F.pmod(F.xxhash64("node"), F.col(name))
+
     roles = (sized.where("small").select("shingle", "node", own("rows").alias("row"), every("columns").alias("column"),
                                          F.lit(True).alias("indexed"))
              .unionByName(sized.select("shingle", "node", every("rows").alias("row"), own("columns").alias("column"),

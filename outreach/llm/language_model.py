@@ -45,9 +45,9 @@ def symbols_of(keys: np.ndarray, frequent: np.ndarray, names: np.ndarray) -> np.
 
 
 def sample_words(training: DataFrame, text: str, rows: int) -> np.ndarray:
-    """Words of about ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of their text."""
+    """Words of about ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of key and text."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(rows, 1))
-    chosen = training.where(F.pmod(F.xxhash64(text, F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    chosen = training.where(F.pmod(F.xxhash64("_id", text, F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
     def make():
         def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,7 +115,10 @@ def score_documents(df: DataFrame, key: str, text: str, held_out: Column) -> Dat
         keys, cuts = with_ends(hash_words(batch.column("_text")))
         symbols, sizes = symbols_of(keys, frequent, names), np.diff(cuts)
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        total = lambda values: np.bincount(owner, weights=values[symbols], minlength=len(sizes))
+
+        def total(values):
+            return np.bincount(owner, weights=values[symbols], minlength=len(sizes))
+
         kept = pa.RecordBatch.from_arrays(
             [batch.column("_id"), batch.column("_held"), pa.array(sizes), pa.array(total(seen)), pa.array(total(worth)),
              pa.array(model.score(symbols, cuts[:-1], sizes) / np.log(10)),

@@ -44,7 +44,10 @@ class RecurrentModel:
         padded = np.zeros(1 + (self.classes - 1) * CLASS_SIZE)
         padded[:self.symbols] = counts + 0.5
         mass = np.concatenate([padded[:1], padded[1:].reshape(-1, CLASS_SIZE).sum(1)])
-        small = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
+
+        def small(*shape):
+            return (rng.standard_normal(shape) * 0.1).astype(np.float32)
+
         self.weights = {
             "input": small(self.symbols, 3 * width), "state": small(width, 3 * width),
             "class": small(width, self.classes), "class_bias": np.log(mass / mass.sum()).astype(np.float32),

@@ -68,7 +68,10 @@ def test_bpe_matches_the_public_library(docs, empty):
     tokens = byte_bpe.read_ranks(path)
     known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks={t: i for i, t in enumerate(tokens)},
                               special_tokens={})
-    digest = lambda data: hashlib.sha256(data).hexdigest()
+
+    def digest(data):
+        return hashlib.sha256(data).hexdigest()
+
     want = sorted((i if i is not None else -1, len(ids), digest(",".join(map(str, ids)).encode()), digest((t or "").encode()))
                   for i, t, *_ in odd_rows() for ids in [known.encode_ordinary(t or "")])
     got = byte_bpe.encode_documents(docs, "doc_id", "text", path).collect()
@@ -127,7 +130,10 @@ def test_fingerprints_estimate_likeness_and_merge(spark, docs, empty):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_next(
         spark.createDataFrame(made, "doc_id long, text string"), "doc_id", "text").collect()}
     texts = {i: t or "" for i, t in made}
-    grams = lambda t: {tuple(words(t)[i:i + 5]) for i in range(max(1, len(words(t)) - 4))} if words(t) else set()
+
+    def grams(t):
+        return {tuple(words(t)[i:i + 5]) for i in range(max(1, len(words(t)) - 4))} if words(t) else set()
+
     for i, text in texts.items():
         following = texts[i - 1 if i else len(texts) - 1]
         changed = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
@@ -200,7 +206,9 @@ def test_identifiers_keep_their_places(spark, docs, empty):
 
 def test_toxicity_learns_sentences_from_document_labels(spark, docs, empty):
     # "grumbleword" stands for an insult in texts made up for this test.
-    text = lambda i: ". ".join(rng_text(100 * i + s, 12) for s in range(5)) + (". you grumbleword now." if i % 3 == 0 else ".")
+    def text(i):
+        return ". ".join(rng_text(100 * i + s, 12) for s in range(5)) + (". you grumbleword now." if i % 3 == 0 else ".")
+
     rows = spark.createDataFrame([(i, text(i)) for i in range(240)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(160)] + [(5, None), (None, 1)], "doc_id long, toxic int")
     model = toxicity.learn(rows, labels, "doc_id", "text", "toxic")
@@ -218,7 +226,9 @@ def test_toxicity_learns_sentences_from_document_labels(spark, docs, empty):
 
 
 def test_language_model_beats_word_counts_it_states_exactly(spark, docs, empty):
-    text = lambda i: " ".join("abcdefgh"[(i + k) % 8] if k % 5 else f"rare{i * k % 97}" for k in range(60))
+    def text(i):
+        return " ".join("abcdefgh"[(i + k) % 8] if k % 5 else f"rare{i * k % 97}" for k in range(60))
+
     rows = [(i, text(i)) for i in range(300)] + [(r[0] and r[0] + 1000, r[1]) for r in odd_rows() if len(r[1] or "") < 9_000]
     got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text",
                                          F.col("doc_id") % 7 == 2).collect()
