@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outreach.llm.frames import map_texts
-from outreach.session import ship_package
+from outreach.session import checkpoint_root, ship_package
 
 #: Share of a host's pages on which a class of tags must occur to be in the template.
 TEMPLATE_SHARE = 0.3
 #: A slot longer than this is never taken for fixed text, even if it is equal on all pages.
 FIXED_TEXT_MOST = 200
+#: Characters of template paths that may be sent to every task.
+BROADCAST_CHARACTERS = 16 << 20
+#: Parts that each host's pages are dealt to when the templates of all hosts are larger than that.
+HOST_PARTS = 64
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
                     r"|<([/!?]?)([a-z][\w:-]*)?((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>", re.IGNORECASE | re.DOTALL)
@@ -171,6 +175,21 @@ def host_templates(pages: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("template")))
 
 
+def with_templates(pages: DataFrame) -> DataFrame:
+    """Add the ``template`` of its host to every page, null if there is none.
+
+    Templates go to the pages while they are small together. Otherwise both meet by
+    host and part, so that a host with very many pages is no single task's work.
+    """
+    checkpoint_root(pages.sparkSession)
+    templates = host_templates(pages).checkpoint()
+    length = F.aggregate("template", F.lit(0).cast("long"), lambda n, tag: n + F.length(tag["path"]))
+    if (templates.agg(F.sum(length)).first()[0] or 0) <= BROADCAST_CHARACTERS:
+        return pages.join(F.broadcast(templates), "host", "left")
+    copies = templates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
+    return pages.withColumn("part", F.pmod("page", F.lit(HOST_PARTS))).join(copies, ["host", "part"], "left")
+
+
 def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame:
     """The main text of every page: its blocks in page order, parted by empty lines.
 
@@ -192,5 +211,5 @@ def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame
                  pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
         return extract
 
-    joined = pages.join(host_templates(pages), "host", "left").select("_id", "_url", "_html", "template")
+    joined = with_templates(pages).select("_id", "_url", "_html", "template")
     return map_texts(joined, "_html", f"`{key}` {kinds[0]}, `{url}` {kinds[1]}, text string, n_chars long", make)

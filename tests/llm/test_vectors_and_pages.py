@@ -37,7 +37,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 300: 200, 200: 200}
 
 
-def test_articles_are_found_with_and_without_template(spark):
+@pytest.mark.parametrize("characters", [page_text.BROADCAST_CHARACTERS, 0])
+def test_articles_are_found_with_and_without_template(spark, monkeypatch, characters):
+    monkeypatch.setattr(page_text, "BROADCAST_CHARACTERS", characters)
     # Pages made up for this test: one host marks its article, the other has only plain divisions.
     def body(i):
         return [f"Title {i} & more", f"First  paragraph of text {i} " + "lorem " * 40, "Same line on all pages.", f"Last {i}."]
