@@ -75,9 +75,10 @@ class SentenceModel:
 
     def distinct_places(self, keys: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weights that each sentence has, and their sentences; a repeated word counts once."""
-        places, size = self.places(keys), len(self.words) + 1
-        weighty = self.weights[places] != 0
-        sentence, places = np.divmod(np.unique(sentence[weighty] * size + places[weighty]), size)
+        size = len(self.words) + 1
+        places = self.places(keys)
+        known = places < len(self.words)
+        sentence, places = np.divmod(np.unique(sentence[known] * np.int64(size) + places[known]), size)
         return places, sentence
 
 
@@ -87,18 +88,46 @@ def noisy_or(odds: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return -np.expm1(np.bincount(owner, weights=clean, minlength=texts))
 
 
-def train(keys: np.ndarray, sentence: np.ndarray, owner: np.ndarray, labels: np.ndarray,
-          steps: int = 300, rate: float = 0.1, decay: float = 2e-4) -> SentenceModel:
-    """Fit word weights by gradient descent (Adam) on the likelihood of the document labels."""
-    order = np.lexsort((owner[sentence], keys))
-    sorted_keys, sorted_texts = keys[order], owner[sentence][order]
-    first = np.ones(len(keys), bool)
-    first[1:] = (sorted_keys[1:] != sorted_keys[:-1]) | (sorted_texts[1:] != sorted_texts[:-1])
-    found, texts = np.unique(sorted_keys[first], return_counts=True)
-    words = found[texts >= LEAST_DOCUMENTS]
-    model = SentenceModel(words, np.append(np.ones(len(words)), 0), -6.0)
-    places, sentence = model.distinct_places(keys, sentence)
-    model.weights[:] = 0
+def frequent_words(runs: list[tuple[np.ndarray, ...]], parts: int = 16) -> np.ndarray:
+    """Ascending hashes of the words in at least ``LEAST_DOCUMENTS`` texts, found one range of hashes after another."""
+    words = [np.zeros(0, np.uint64)]
+    for part in range(parts):
+        keys, texts, first = [words[0]], [np.zeros(0, np.int64)], 0
+        for run, sentence, owner, labels in runs:
+            here = np.flatnonzero(run // np.uint64((1 << 64) // parts) == part)
+            keys.append(run[here])
+            texts.append(owner[sentence[here]] + first)
+            first += len(labels)
+        keys, texts = np.concatenate(keys), np.concatenate(texts)
+        order = np.lexsort((texts, keys))
+        keys, texts = keys[order], texts[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1])
+        found, counts = np.unique(keys[new], return_counts=True)
+        words.append(found[counts >= LEAST_DOCUMENTS])
+    return np.concatenate(words)
+
+
+def train(runs: list[tuple[np.ndarray, ...]], steps: int = 300, rate: float = 0.1, decay: float = 2e-4) -> SentenceModel:
+    """Fit word weights by gradient descent (Adam) on the likelihood of the document labels.
+
+    Each run of texts has its features, the sentence of each, the text of each sentence, and
+    the labels. Runs are reduced to known words one by one, which keeps memory small.
+    """
+    words = frequent_words(runs)
+    model = SentenceModel(words, np.zeros(len(words) + 1), -6.0)
+    none = np.zeros(0, np.int64)
+    places, sentences, owners, marks = [none], [none], [none], [none]
+    sentence_count = text_count = 0
+    for keys, sentence, owner, labels in runs:
+        known, inside = model.distinct_places(keys, sentence)
+        places.append(known)
+        sentences.append(inside + sentence_count)
+        owners.append(owner + np.int64(text_count))
+        marks.append(labels)
+        sentence_count, text_count = sentence_count + len(owner), text_count + len(labels)
+    places, sentence, owner, labels = map(np.concatenate, (places, sentences, owners, marks))
+    del sentences
     first_moment, second_moment = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         odds = model.bias + np.bincount(sentence, weights=model.weights[places], minlength=len(owner))
@@ -134,15 +163,9 @@ def learn(documents: DataFrame, labels: DataFrame, key: str, text: str, label: s
         return collect
 
     found = map_texts(rows, "_text", "keys binary, sentence binary, owner binary, label binary", make).toArrow()
-    keys, sentences, owners, marks = [np.zeros(0, np.uint64)], [], [], []
-    for row in found.to_pylist():
-        sentences.append(np.frombuffer(row["sentence"], np.int32) + sum(map(len, owners)))
-        owners.append(np.frombuffer(row["owner"], np.int32) + sum(map(len, marks)))
-        keys.append(np.frombuffer(row["keys"], np.uint64))
-        marks.append(np.frombuffer(row["label"], np.int32))
-    none = np.zeros(0, np.int64)
-    return train(np.concatenate(keys), np.concatenate([none, *sentences]).astype(np.int64),
-                 np.concatenate([none, *owners]).astype(np.int64), np.concatenate([none, *marks]))
+    kinds = {"keys": np.uint64, "sentence": np.int32, "owner": np.int32, "label": np.int32}
+    return train([tuple(np.frombuffer(found.column(name)[i].as_buffer(), kind) for name, kind in kinds.items())
+                  for i in range(len(found))])
 
 
 def score_texts(df: DataFrame, text: str, model: SentenceModel) -> DataFrame:
