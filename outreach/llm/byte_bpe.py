@@ -11,7 +11,6 @@ Words are told apart by 64-bit hashes within one task.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 from collections.abc import Callable
 
@@ -279,34 +278,30 @@ class ByteBpe:
         return [i for i in ids if i >= 0]
 
 
+def id_lists(flat: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """Ids laid end to end as one list per text."""
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat.astype(np.int32, copy=False)))
+
+
 def encode_documents(df: DataFrame, key: str, text: str, rank_file: str) -> DataFrame:
-    """Encode every text, decode its ids again, and return digests of both.
+    """Encode every text and decode its ids again.
 
-    Returns ``key``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by
-    commas) and ``decoded_sha256`` (of the decoded bytes). A null text counts as
-    empty and has no tokens; other columns are ignored. ``rank_file`` is read
-    where the job starts and sent to the tasks.
+    Returns ``key``, ``ids`` and ``decoded``, the bytes that the ids stand for. A null
+    text counts as empty and has no ids; other columns are ignored. ``rank_file`` is
+    read where the job starts and sent to the tasks.
     """
     shared = df.sparkSession.sparkContext.broadcast((read_ranks(rank_file), character_classes()))
     kind = df.schema[key].dataType.simpleString()
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         bpe = ByteBpe(*shared.value)
-        names = [str(i) for i in range(len(bpe.tokens))]
 
-        def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
             flat, cuts = bpe.encode(batch.column(text))
-            written, decoded = [], []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                ids = flat[a:b].tolist()
-                written.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
-                decoded.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
-            return pa.RecordBatch.from_arrays([
-                batch.column(key), pa.array(np.diff(cuts), pa.int64()),
-                pa.array(written, pa.string()), pa.array(decoded, pa.string()),
-            ], names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
-
-        return digest
-
-    return map_texts(df.select(key, text), text,
-                     f"`{key}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string", make)
+            decoded = [bpe.decode(flat[a:b].tolist()) for a, b in zip(cuts[:-1], cuts[1:])]
+            return pa.RecordBatch.from_arrays(
+                [batch.column(key), id_lists(flat, cuts), pa.array(decoded, pa.binary())], names=[key, "ids", "decoded"])
+
+        return encode
+
+    return map_texts(df.select(key, text), text, f"`{key}` {kind}, ids array<int>, decoded binary", make)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +29,12 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode every document with the multilingual byte-level vocabulary and decode it again."""
-    return byte_bpe.encode_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text",
-                                     tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    """Digests of every document's ids in the multilingual byte-level vocabulary, and of what they decode to."""
+    encoded = byte_bpe.encode_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text",
+                                        tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,10 +44,21 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def id_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each list of ``ids`` by the CRC-32 of its ids as little-endian 32-bit numbers."""
+    for batch in batches:
+        ids = batch.column("ids")
+        raw = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+        cuts = np.cumsum([0, *ids.value_lengths().to_pylist()]) * 4
+        sums = pa.array([zlib.crc32(raw[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of 1,024 tokens."""
-    return packing.pack_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text",
-                                  tokenizer_file("byte_bpe_50k.tiktoken"))
+    """Where each piece of every document lies in training sequences of 1,024 tokens, with its checksum."""
+    pieces = as_sequences(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    kinds = [("ids_crc32", "bigint") if name == "ids" else (name, kind) for name, kind in pieces.dtypes]
+    return pieces.mapInArrow(id_checksums, ", ".join(f"{name} {kind}" for name, kind in kinds))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

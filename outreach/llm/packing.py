@@ -9,7 +9,6 @@ full sequences and a last few whose lengths are powers of two. Nothing is padded
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from outreach.llm.byte_bpe import ByteBpe, character_classes, read_ranks
+from outreach.llm.byte_bpe import ByteBpe, character_classes, id_lists, read_ranks
 from outreach.llm.words import text_slices
 from outreach.session import ship_package
 
@@ -99,21 +98,21 @@ def pack_documents(df: DataFrame, key: str, text: str, rank_file: str,
     """Pack all texts into sequences of ``length`` tokens; every token lies in one piece.
 
     A document is the tokens of its text (none if null or empty) and one end token.
-    Returns one row per piece: ``key``, ``start``, ``length``, ``ids_crc32`` (of its
-    ids as little-endian 32-bit numbers), ``doc_tokens``, ``sequence_id`` and
-    ``offset``. Sequence numbers are unique and depend on how the input is
-    partitioned. Null and repeated keys are rows like any other; other columns are ignored.
+    Returns one row per piece: ``key``, ``start``, ``length``, ``ids``, ``doc_tokens``,
+    ``sequence_id`` and ``offset``; the pieces of a sequence by offset are its tokens.
+    Sequence numbers are unique and depend on how the input is partitioned. Null and repeated keys are rows like any other; other columns are ignored.
     """
     ship_package(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast((read_ranks(rank_file), character_classes()))
     kind = df.schema[key].dataType.simpleString()
 
     def to_batch(pieces: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-        columns = zip(*((name, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), tokens, sequence, offset)
+        columns = zip(*((name, start, len(ids), tokens, sequence, offset)
                         for (name, tokens), start, ids, sequence, offset in pieces))
-        names = (key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+        arrays = [pa.array(c, pa.int64() if i else kind) for i, c in enumerate(columns)]
+        arrays.insert(3, id_lists(np.concatenate([p[2] for p in pieces]), np.cumsum([0, *(len(p[2]) for p in pieces)])))
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64() if i else kind) for i, c in enumerate(columns)], names=names)
+            arrays, names=[key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = ByteBpe(*shared.value)
@@ -135,5 +134,5 @@ def pack_documents(df: DataFrame, key: str, text: str, rank_file: str,
             yield to_batch(done, key_type)
 
     return df.select(key, text).mapInArrow(
-        pack, f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
+        pack, f"`{key}` {kind}, start long, length long, ids array<int>, doc_tokens long, "
               "sequence_id long, offset long")

@@ -14,8 +14,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing, sharding,
-                          toxicity)
+from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, jobs, language_model, packing,
+                          sharding, toxicity)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -53,6 +53,13 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.fixture(scope="module")
+def folder(docs, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("tables"))
+    docs.write.parquet(f"{path}/documents.parquet")
+    return path
+
+
 def words(text: str | None) -> list[str]:
     return WORDS.findall((text or "").translate(LOWER))
 
@@ -61,7 +68,7 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_bpe_matches_the_public_library(docs, empty):
+def test_bpe_matches_the_public_library(spark, docs, empty, folder):
     import tiktoken
     path = tokenizer("byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -74,8 +81,11 @@ def test_bpe_matches_the_public_library(docs, empty):
 
     want = sorted((i if i is not None else -1, len(ids), digest(",".join(map(str, ids)).encode()), digest((t or "").encode()))
                   for i, t, *_ in odd_rows() for ids in [known.encode_ordinary(t or "")])
-    got = byte_bpe.encode_documents(docs, "doc_id", "text", path).collect()
+    got = jobs.encoded_documents(spark, folder).collect()
     assert sorted((r[0] if r[0] is not None else -1, *r[1:]) for r in got) == want
+    whole = byte_bpe.encode_documents(docs, "doc_id", "text", path).collect()
+    assert Counter((r["doc_id"], tuple(r["ids"]), bytes(r["decoded"])) for r in whole) == Counter(
+        (i, tuple(known.encode_ordinary(t or "")), (t or "").encode()) for i, t, *_ in odd_rows())
     assert byte_bpe.encode_documents(empty, "doc_id", "text", path).count() == 0
     bpe = byte_bpe.ByteBpe(tokens, byte_bpe.character_classes())
     rng = np.random.default_rng(4)
@@ -84,7 +94,7 @@ def test_bpe_matches_the_public_library(docs, empty):
     assert [flat[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])] == known.encode_ordinary_batch(made)
 
 
-def test_packing_keeps_every_token_once_and_pads_nothing(docs, empty):
+def test_packing_keeps_every_token_once_and_pads_nothing(spark, docs, empty, folder):
     from tokenizers import Tokenizer
     path = tokenizer("byte_bpe_50k.tiktoken")
     known = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
@@ -98,7 +108,7 @@ def test_packing_keeps_every_token_once_and_pads_nothing(docs, empty):
         for p in sorted((p for p in pieces if p["doc_id"] == doc), key=lambda p: p["start"]):
             assert p["start"] == at and p["doc_tokens"] == len(ids)
             at += p["length"]
-            assert p["ids_crc32"] == zlib.crc32(np.array(ids[p["start"]:at], "<u4").tobytes())
+            assert p["ids"] == ids[p["start"]:at]
         assert at == len(ids)
     for sequence in {p["sequence_id"] for p in pieces}:
         at = 0
@@ -107,6 +117,13 @@ def test_packing_keeps_every_token_once_and_pads_nothing(docs, empty):
             at += p["length"]
         assert at <= 1024 and at & (at - 1) == 0
     assert packing.pack_documents(empty, "doc_id", "text", path).count() == 0
+    encoded = {(i, len(ids)): ids for i, t, *_ in odd_rows() for ids in [known.encode(t or "", add_special_tokens=False).ids + [0]]}
+    placed = jobs.packed_documents(spark, folder).collect()
+    assert sum(p["length"] for p in placed) == sum(
+        len(known.encode(t or "", add_special_tokens=False).ids) + 1 for _, t, *_ in odd_rows())
+    for p in placed:
+        ids = encoded[p["doc_id"], p["doc_tokens"]][p["start"]:p["start"] + p["length"]]
+        assert p["ids_crc32"] == zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
 def test_shards_are_even_reproducible_and_follow_the_permutation(spark, docs, empty):
