@@ -2,13 +2,15 @@
 
 Frequent words are symbols of a gated recurrent network that reads a document
 from start to end. All other words share one symbol; which of them it is has a
-probability by their counts in the whole training part of the corpus. Counts of
-all words are gathered exactly, so they grow with the corpus, while the network
-is trained on a bounded sample of documents.
+probability by their counts in the whole training part of the corpus. The network
+learns from all training texts: tasks train side by side, each on its share, and
+their weights are averaged several times on the way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,8 +22,12 @@ from outreach.llm.term_exchange import exchange, pack_batch
 from outreach.llm.words import Words, hash_words
 from outreach.session import checkpoint_root
 
-#: Training documents that the network learns from, about.
-SAMPLE_DOCUMENTS = 2_000
+#: Symbols that are worth a training task of their own.
+TASK_SYMBOLS = 3_000_000
+#: Tasks that train at the same time; more text makes them longer.
+MOST_TASKS = 256
+#: Parts of the training text after each of which the weights are averaged.
+ROUNDS = 4
 #: Words with a symbol of their own.
 FREQUENT_WORDS = 990
 #: The hash that stands for the end of a document.
@@ -44,39 +50,77 @@ def symbols_of(keys: np.ndarray, frequent: np.ndarray, names: np.ndarray) -> np.
     return np.where(frequent[at] == keys, names[at], 0)
 
 
-def sample_words(training: DataFrame, text: str, rows: int) -> np.ndarray:
-    """Words of about ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of key and text."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(rows, 1))
-    chosen = training.where(F.pmod(F.xxhash64("_id", text, F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+def frequent_words(training: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The end and the ``FREQUENT_WORDS`` most frequent words of all training texts, with their exact counts."""
 
     def make():
-        def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, cuts = with_ends(hash_words(batch.column(text)))
-            return pa.RecordBatch.from_arrays(
-                [pa.array([keys[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["keys"])
-        return collect
+        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+            found, counts = np.unique(with_ends(hash_words(batch.column(text)))[0], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        return count
 
-    found = map_texts(chosen.select(text), text, "keys binary", make).limit(2 * SAMPLE_DOCUMENTS).toArrow()
-    return np.frombuffer(b"".join(found.column("keys").to_pylist()), np.uint64)
+    ends = F.col("word") == int(END_KEY)
+    top = (map_texts(training.select(text), text, "word long, n long", make, most_bytes=16 << 20)
+           .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc(ends), F.desc("n"), "word")
+           .limit(FREQUENT_WORDS + 1).collect()) or [(int(END_KEY), 0)]
+    words, counts = np.array([tuple(r) for r in top], np.int64).T
+    return words.astype(np.uint64), counts
 
 
-def frequent_counts(training: DataFrame, text: str, frequent: np.ndarray) -> tuple[np.ndarray, int]:
-    """Exact counts of the ``frequent`` hashes over all training texts, and the number of all words."""
+def symbol_runs(training: DataFrame, text: str, frequent: np.ndarray, names: np.ndarray) -> DataFrame:
+    """All training texts as ``symbols``, 16-bit numbers laid end to end in runs; each run has a ``round``."""
 
     def make():
-        def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys, _ = with_ends(hash_words(batch.column(text)))
-            places = symbols_of(keys, frequent, np.arange(1, len(frequent) + 1))
-            counts = np.bincount(places, minlength=len(frequent) + 1)
-            return pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)],
-                                              names=["place", "n"])
-        return count
+        def name(batch: pa.RecordBatch) -> pa.RecordBatch:
+            symbols = symbols_of(with_ends(hash_words(batch.column(text)))[0], frequent, names)
+            return pa.RecordBatch.from_arrays([pa.array([symbols.astype(np.int16).tobytes()], pa.binary())],
+                                              names=["symbols"])
+        return name
 
-    found = map_texts(training.select(text), text, "place long, n long", make).groupBy("place").agg(F.sum("n"))
-    counts = np.zeros(len(frequent) + 1, np.int64)
-    for place, n in found.collect():
-        counts[place] = n
-    return counts[1:], int(counts.sum())
+    runs = map_texts(training.select(text), text, "symbols binary", make)
+    return runs.withColumn("round", F.pmod(F.xxhash64("symbols"), F.lit(ROUNDS))).checkpoint()
+
+
+def learn(model: RecurrentModel, runs: DataFrame, total: int) -> None:
+    """Train on all runs: each task learns from its share, and the weights are averaged after every round.
+
+    A corpus that is small enough for one task is learned there, in several passes.
+    """
+    tasks = int(min(MOST_TASKS, max(1, total // TASK_SYMBOLS)))
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size, seen = [], 0, 0
+
+        def fit() -> None:
+            stream = np.concatenate([[END], *waiting]).astype(np.int16)
+            if tasks == 1:
+                model.fit(stream)
+            else:
+                model.fit(stream, windows=1, streams=256, rate=speed)
+
+        for batch in batches:
+            for run in batch.column("symbols"):
+                waiting.append(np.frombuffer(run.as_buffer(), np.int16))
+                size += len(waiting[-1])
+                if size >= 2 * TASK_SYMBOLS:
+                    fit()
+                    waiting, size, seen = [], 0, seen + size
+        if size:
+            fit()
+        if seen + size:
+            weights = np.concatenate([w.ravel() for w in model.weights.values()])
+            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([seen + size])],
+                                             names=["weights", "size"])
+
+    for i in range(ROUNDS if tasks > 1 else 1):
+        speed = 0.012 * (1 - i / ROUNDS)
+        part = runs.where(F.col("round") == i) if tasks > 1 else runs
+        learned = part.select("symbols").repartition(tasks).mapInArrow(train, "weights binary, size long").collect()
+        if learned:
+            mean = np.average([np.frombuffer(r["weights"], np.float32) for r in learned], 0, [r["size"] for r in learned])
+            cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+            model.weights = {k: flat.reshape(w.shape).astype(np.float32)
+                             for (k, w), flat in zip(model.weights.items(), np.split(mean, cuts))}
 
 
 def score_documents(df: DataFrame, key: str, text: str, held_out: Column) -> DataFrame:
@@ -94,16 +138,13 @@ def score_documents(df: DataFrame, key: str, text: str, held_out: Column) -> Dat
     rows = df.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"),
                      F.coalesce(held_out, F.lit(False)).alias("_held"))
     training = rows.where("not _held")
-    sample = sample_words(training, "_text", training.count())
-    found, counts = np.unique(sample[sample != END_KEY], return_counts=True)
-    top = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
-    words = np.concatenate([[END_KEY], found[top]]).astype(np.uint64)
+    words, counts = frequent_words(training, "_text")
     order = np.argsort(words)
-    frequent, names = words[order], order + END
-    stream = np.concatenate([[END], symbols_of(sample, frequent, names)])
-    model = RecurrentModel(np.bincount(stream, minlength=len(words) + 1))
-    model.fit(stream)
-    exact, total = frequent_counts(training, "_text", frequent)
+    frequent, names, exact = words[order], order + END, counts[order]
+    runs = symbol_runs(training, "_text", frequent, names)
+    total = int(runs.agg(F.sum(F.length("symbols"))).first()[0] or 0) // 2
+    model = RecurrentModel(np.concatenate([[total - counts.sum()], counts]))
+    learn(model, runs, total)
     worth = np.zeros(len(words) + 1)
     worth[names] = np.log10(exact + 1.0)
     seen = np.zeros(len(words) + 1)

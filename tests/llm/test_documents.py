@@ -258,3 +258,22 @@ def test_language_model_beats_word_counts_it_states_exactly(spark, docs, empty):
     held = [r for r in got if r["held_out"] and r["doc_id"] < 300]
     assert sum(r["score"] for r in held) > 0.8 * sum(r["base_score"] for r in held)
     assert language_model.score_documents(empty, "doc_id", "text", F.lit(False)).count() == 0
+
+
+def test_language_model_learns_from_every_text_on_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_SYMBOLS", 4_000)
+    texts = [" ".join(f"s{i % 3}w{(i + k) % 9}" for k in range(4)) for i in range(5_000)] + ["seldom " * 90]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").repartition(4)
+    found, counts = language_model.frequent_words(df, "t")
+    want = Counter(w for t in texts for w in t.split())
+    assert counts.tolist() == [len(texts), *sorted(want.values(), reverse=True)] and 90 in counts
+    order = np.argsort(found)
+    runs = language_model.symbol_runs(df, "t", found[order], order + 1)
+    streams = [np.frombuffer(r["symbols"], np.int16) for r in runs.collect()]
+    total = sum(map(len, streams))
+    assert np.bincount(np.concatenate(streams))[1:].tolist() == counts.tolist()
+    model = language_model.RecurrentModel(np.concatenate([[0], counts]))
+    stream = np.concatenate(streams)[:2_000].astype(np.int64)
+    before = model.score(stream, np.array([0]), np.array([len(stream)]))[0]
+    language_model.learn(model, runs, total)
+    assert model.score(stream, np.array([0]), np.array([len(stream)]))[0] > before
