@@ -109,7 +109,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[tuple[int, int
 
 
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised text shows and that touch no plain one."""
+    """Identifiers that only the normalised text shows, in whole or with more of their characters."""
     if not _TRIGGER.search(text):
         return []
     new, places, sources, changed = normalise(text)
@@ -131,7 +131,9 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
         if i < 0 or changed[i][1] <= start and changed[i][0] < start:
             continue
         a, b = source(start, False), source(end, True)
-        if all(b <= p or a >= q for p, _, q in plain) and all(b <= p or a >= q for p, _, q in out):
+        while text[b - 1] in INVISIBLE:
+            b -= 1
+        if not any(p <= a and b <= q for p, _, q in plain) and all(b <= p or a >= q for p, _, q in out):
             out.append((a, kind, b))
     return out
 
@@ -142,13 +144,14 @@ def written(spans: list[Span]) -> str:
 
 
 def masked(text: str, spans: list[Span]) -> str:
-    """The text with each identifier replaced by its kind in brackets."""
-    parts, done = [], 0
+    """The text with each identifier replaced by its kind in brackets; overlapping ones of a kind are one."""
+    parts, done, last = [], 0, None
     for start, kind, end in sorted(spans):
         if end <= done:
             continue
-        parts += [text[done:max(start, done)], f"[{KINDS[kind]}]"]
-        done = end
+        if start >= done or kind != last:
+            parts += [text[done:max(start, done)], f"[{KINDS[kind]}]"]
+        done, last = end, kind
     return "".join([*parts, text[done:]])
 
 

@@ -212,6 +212,12 @@ def test_identifiers_keep_their_places(spark, docs, empty):
              "five five five zero one zero nine nine nine nine")):
         hidden = identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text))
         assert [text[a:b] for a, _, b in hidden] == [found]
+    # The first letters are Cyrillic; the plain pattern finds only what follows them.
+    for text in ("to jоhn@site.example now", "to аnna.b@site.example now"):
+        plain_part = identifiers.plain_identifiers(text)
+        (a, _, b), = identifiers.disguised_identifiers(text, plain_part)
+        assert text[a:b] == text[3:-4] and len(plain_part) == 1
+        assert identifiers.masked(text, [*plain_part, (a, 0, b)]) == "to [email] now"
     for clean in ("we met at noon and looked at the dot on the map", "one two three", "Привет, как дела? über"):
         assert identifiers.disguised_identifiers(clean, []) == []
     assert identifiers.masked(plain, spans).startswith("Mail [email] or [phone], host [ip] not")
