@@ -41,15 +41,25 @@ _SINGLE = LOOK_ALIKES | _WIDE | dict.fromkeys(INVISIBLE, "")
 _DIGIT = "|".join(DIGIT_WORDS)
 _SPELLED = rf"\b(?:{_DIGIT})(?:[ ,-]{{1,2}}(?:{_DIGIT})){{6,}}\b"
 _SIGN = r"\s?[\[({<]\s?(?:%s)\s?[\])}}>]\s?"
-#: Last parts of domains that plain words "at" and "dot" must lead to.
-DOMAIN_ENDS = ("com", "net", "org", "edu", "gov", "info", "biz", "io", "example", "de", "fr", "uk", "eu")
-_TO_END = rf"(?:[a-z0-9-]+ dot )*(?:{'|'.join(DOMAIN_ENDS)})\b"
-_WRITTEN = rf"(?<=[a-z0-9]) at (?=[a-z0-9-]+ dot {_TO_END})|(?<=[a-z0-9]) dot (?={_TO_END})"
+#: Words after which "at" leads to a place, not to the domain of an address.
+PLACED = frozenset("look looks looked looking stare stared glance glanced aim aimed point pointed laugh laughed me us him her "
+                   "them it you is are was were be been and or not meet meets met work works worked working find found see "
+                   "seen read available online stay stayed live lives lived buy bought sold based hosted published posted "
+                   "visit visited arrive arrived start started more out up here page site website".split())
+_PART = rf"[\w%+{INVISIBLE}-]{{1,64}}+"
+_LABEL = rf"[\w{INVISIBLE}-]{{1,63}}"
+_AT = rf"(?: at |[@＠]|{_SIGN % 'at|@'})"
+_DOT = rf"(?:[.．]| dot |{_SIGN % r'dot|[.]'})"
+#: Addresses in which "at" or "dot" may be plain words; what follows a real dot is not the start of a sentence.
+_WRITTEN = re.compile(
+    rf"(?<![\w%+.-])(?P<name>{_PART}(?:{_DOT}{_PART}){{0,8}})(?P<at>{_AT})(?!(?:the|a|an|this|that|each|every|www)\b)"
+    rf"{_LABEL}(?:{_DOT}{_LABEL}){{0,8}}(?: dot |{_SIGN % r'dot|[.]'}|[.．](?-i:(?![A-Z][a-z])))[^\W\d_]{{2,63}}\b(?!{_AT}|/)",
+    re.IGNORECASE)
 _DISGUISE = re.compile(
     rf"(?P<one>[{re.escape(''.join(_SINGLE))}])|(?P<at>{_SIGN % 'at|@'})|(?P<dot>{_SIGN % r'dot|\.'})"
-    rf"|(?P<word>{_WRITTEN})|(?P<digits>{_SPELLED})", re.IGNORECASE)
+    rf"|(?P<word> at | dot )|(?P<digits>{_SPELLED})", re.IGNORECASE)
 #: What a text must hold before it is worth normalising.
-_TRIGGER = re.compile(rf"[{re.escape(''.join(_SINGLE))}]|[\[({{<]\s?(?:at|@|dot)\s?[\])}}>]| dot |{_SPELLED}",
+_TRIGGER = re.compile(rf"[{re.escape(''.join(_SINGLE))}]|[\[({{<]\s?(?:at|@|dot)\s?[\])}}>]| dot | at [\w-]+\.\w|{_SPELLED}",
                       re.IGNORECASE)
 
 
@@ -84,6 +94,18 @@ def plain_identifiers(text: str) -> list[Span]:
     return sorted(found)
 
 
+def written_addresses(text: str) -> list[tuple[int, int]]:
+    """The places of addresses in which the words "at" and "dot" stand for their signs."""
+    found, at = [], 0
+    while m := _WRITTEN.search(text, at):
+        if m["at"].lower() == " at " and m["name"].lower() in PLACED:
+            at = m.end("at")
+        else:
+            found.append(m.span())
+            at = m.end()
+    return found
+
+
 def normalise(text: str) -> tuple[str, list[int], list[int], list[tuple[int, int]]]:
     """The text without disguises, and how its places map back.
 
@@ -91,7 +113,12 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[tuple[int, int
     for, and the new places of what was replaced.
     """
     parts, places, sources, changed, done, size = [], [0], [0], [], 0, 0
+    addresses = written_addresses(text)
     for m in _DISGUISE.finditer(text):
+        if m["word"]:
+            i = bisect_right(addresses, (m.start(), len(text))) - 1
+            if i < 0 or m.start() >= addresses[i][1]:
+                continue
         plain = text[done:m.start()]
         if m["one"]:
             new = _SINGLE.get(m[0], m[0])

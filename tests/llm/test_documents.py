@@ -218,7 +218,11 @@ def test_identifiers_keep_their_places(spark, docs, empty):
         (a, _, b), = identifiers.disguised_identifiers(text, plain_part)
         assert text[a:b] == text[3:-4] and len(plain_part) == 1
         assert identifiers.masked(text, [*plain_part, (a, 0, b)]) == "to [email] now"
-    for clean in ("we met at noon and looked at the dot on the map", "one two three", "Привет, как дела? über"):
+    for text in ("anna at firma dot it", "john at example.com", "john dot smith at example dot com", "jo at mail.firma dot museum"):
+        (a, _, b), = identifiers.disguised_identifiers(f"reach me at {text}, please", [])
+        assert f"reach me at {text}, please"[a:b] == text
+    for clean in ("look at example.com", "see us at www.example.com", "He was at home.The dog slept at 3.5 or at 10.30am",
+                  "a red dot at the door", "stare at polka dot dresses", "we met at noon and looked at the dot on the map", "one two three", "Привет, как дела? über"):
         assert identifiers.disguised_identifiers(clean, []) == []
     assert identifiers.masked(plain, spans).startswith("Mail [email] or [phone], host [ip] not")
     assert identifiers.find_identifiers(docs, "doc_id", "text").count() == len(odd_rows())
