@@ -90,13 +90,13 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
     rows = (df.select(F.col(key).cast("long").alias("id"), vector.cast("array<long>").alias("v"),
                       F.coalesce(is_query, F.lit(False)).alias("asks"))
             .where("id is not null and v is not null").withColumn("square", square))
-    size, longest, total = rows.agg(F.max(F.size("v")), F.max("square"), F.count("*")).first()
+    size, longest = rows.agg(F.max(F.size("v")), F.max("square")).first()
     size, longest = size or 0, longest or 0
     padded = F.concat("v", F.array_repeat(F.lit(0).cast("long"), F.lit(size) - F.size("v")))
     rows = rows.withColumn("v", padded).withColumn("raised", F.sqrt(F.lit(longest) - F.col("square"))).drop("square")
-    share = min(1.0, PIVOT_SAMPLE / max(total, 1))
-    sample = (rows.where(F.pmod(F.xxhash64("v"), F.lit(1 << 20)) <= int(share * (1 << 20)))
-              .select("v", "raised").dropDuplicates(["v"]).limit(2 * PIVOT_SAMPLE).toArrow())
+    digest = F.xxhash64("v")
+    last = rows.select(digest.alias("digest")).distinct().orderBy("digest").limit(PIVOT_SAMPLE).agg(F.max("digest")).first()[0]
+    sample = rows.where(digest <= F.lit(last).cast("long")).select("v", "raised").dropDuplicates(["v"]).toArrow()
     pivots = choose_pivots(unpack(sample.column("v"), sample.column("raised"))[1] if len(sample) else np.zeros((0, size)))
     reach = float(np.sqrt(longest))
 

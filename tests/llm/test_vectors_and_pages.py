@@ -31,6 +31,13 @@ def test_search_matches_brute_force(spark, monkeypatch, query_rows):
     assert vector_search.top_matches(df.limit(0), "vec_id", F.col("v"), F.lit(True)).count() == 0
 
 
+def test_search_works_on_few_distinct_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOT_SAMPLE", 1)
+    df = spark.range(3_000).select(F.col("id").alias("vec_id"), F.array(F.col("id") % 3, F.lit(1).cast("long")).alias("v"))
+    got = vector_search.top_matches(df, "vec_id", F.col("v"), F.col("vec_id") == 0, k=2).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1, 1, 1), (0, 2, 2, 1)]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (300, 200), (300, 200)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
