@@ -46,6 +46,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner
                         "notice gdpr popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
                         "masthead comment comments respond disqus related share sharing social newsletter subscribe signup "
                         "login search widget pagination pager toolbar".split())
+#: Words that say that an element holds such a part, or lacks it, rather than being one.
+AROUND = frozenset("has with no without".split())
 
 
 def pieces(page: str) -> Iterator[tuple[str, str, str]]:
@@ -72,7 +74,24 @@ def pieces(page: str) -> Iterator[tuple[str, str, str]]:
 def is_aside(element: str, inside_article: bool) -> bool:
     """Whether an element holds something other than main text."""
     name, *words = element.split(".")
-    return name in ASIDES or name == "header" and not inside_article or not ASIDE_NAMES.isdisjoint(words)
+    if name in ("html", "body", "main", "article"):
+        return False
+    # "has-sidebar" or "content-with-sidebar" names what stands around a sidebar.
+    named = not ASIDE_NAMES.isdisjoint(words) and AROUND.isdisjoint(words)
+    return name in ASIDES or name == "header" and not inside_article or named
+
+
+def way_to_article(paths: list[tuple[list[str], int]]) -> list[str]:
+    """The path of the main article, given paths with the length of their text; empty if there is none.
+
+    Articles outside of asides come first, then those with more text.
+    """
+    weight: Counter[tuple[str, ...]] = Counter()
+    for steps, size in paths:
+        for i, step in enumerate(steps, 1):
+            if step.split(".")[0] in ("article", "main"):
+                weight[tuple(steps[:i])] += size
+    return list(max(weight, key=lambda p: (not any(is_aside(s, False) for s in p), weight[p], -len(p)), default=()))
 
 
 def read_page(page: str) -> list[tuple[str, list[str]]]:
@@ -115,10 +134,11 @@ def main_blocks(page: str, template: dict[str, bool]) -> list[str]:
     """
     regions = read_page(page)
     texts: list[tuple[str, list[str]]] = []
+    way = way_to_article([(path.split("/"), sum(map(len, blocks))) for path, blocks in regions if blocks])
     for path, blocks in regions:
         steps = path.split("/") if path else []
         if blocks and not any(is_aside(s, any(t.split(".")[0] in ("article", "main") for t in steps[:i]))
-                              for i, s in enumerate(steps)):
+                              for i, s in enumerate(steps) if steps[:i + 1] != way[:i + 1]):
             if not (template.get(path) and sum(map(len, blocks)) <= FIXED_TEXT_MOST and "article" not in path):
                 texts.append((path, blocks))
     weight: Counter[str] = Counter()

@@ -70,3 +70,12 @@ def test_articles_are_found_with_and_without_template(spark, monkeypatch, charac
     assert (texts[50], texts[51], texts[52], texts[53]) == ("", "", "plain <text> only", "cut off he")
     assert all(r["n_chars"] == len(r["text"]) for r in got)
     assert page_text.extract_main_text(df.limit(0), "page_id", "url", "html").count() == 0
+
+
+def test_wrappers_named_after_asides_keep_their_article():
+    # Pages made up for this test.
+    for page in ("<body class='has-sidebar'><p>Text</p><div class=sidebar>Links</div></body>",
+                 "<body><div class='content-with-sidebar'><p>Text</p><div class=sidebar>Links</div></div></body>",
+                 "<body><form><div class='sidebar-left'><article>Text</article><div class=sidebar>Links</div></div></form></body>",
+                 "<article>Text</article><div class=comments><article>A much longer comment</article></div>"):
+        assert page_text.main_blocks(page, {}) == ["Text"]
