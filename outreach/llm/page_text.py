@@ -127,10 +127,10 @@ def read_page(page: str) -> list[tuple[str, list[str]]]:
 
 
 def main_blocks(page: str, template: dict[str, bool]) -> list[str]:
-    """The text blocks of the main region.
+    """The text blocks of all articles of a page, else of its main part, else all that are left.
 
     ``template`` maps the paths of the host's template to whether their slot holds the
-    same text on all pages. Without a template the page's own containers are used.
+    same text on all pages; such text is left out, and so are menus, notices and the like.
     """
     regions = read_page(page)
     texts: list[tuple[str, list[str]]] = []
@@ -141,23 +141,13 @@ def main_blocks(page: str, template: dict[str, bool]) -> list[str]:
                               for i, s in enumerate(steps) if steps[:i + 1] != way[:i + 1]):
             if not (template.get(path) and sum(map(len, blocks)) <= FIXED_TEXT_MOST and "article" not in path):
                 texts.append((path, blocks))
-    weight: Counter[str] = Counter()
-    for path, blocks in texts:
-        steps = path.split("/")
-        for i in range(1, len(steps) + 1):
-            weight["/".join(steps[:i])] += sum(map(len, blocks))
-    frames = [p for p in weight if p in template] or list(weight)
-    named = [p for p in frames if p.rpartition("/")[2].split(".")[0] == "article"] \
-        or [p for p in frames if p.rpartition("/")[2].split(".")[0] == "main"]
-    if named:
-        best = max(named, key=lambda p: (weight[p], -len(p)))
-    elif frames:
-        # The innermost region that still holds nearly all of the text.
-        most = max(weight[p] for p in frames)
-        best = max((p for p in frames if weight[p] >= 0.7 * most), key=lambda p: p.count("/"))
-    else:
-        return [b for _, blocks in texts for b in blocks]
-    return [b for path, blocks in texts if path == best or path.startswith(best + "/") for b in blocks]
+    def within(element: str, among: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+        return [(p, blocks) for p, blocks in among if any(s.split(".")[0] == element for s in p.split("/"))]
+
+    main = within("main", texts)
+    # Everything that is left belongs to the text, unless the page marks its articles or its main part.
+    chosen = within("article", main) or within("article", texts) or main or texts
+    return [b for _, blocks in chosen for b in blocks]
 
 
 def host_templates(pages: DataFrame) -> DataFrame:

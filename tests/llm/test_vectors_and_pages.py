@@ -79,3 +79,11 @@ def test_wrappers_named_after_asides_keep_their_article():
                  "<body><form><div class='sidebar-left'><article>Text</article><div class=sidebar>Links</div></div></form></body>",
                  "<article>Text</article><div class=comments><article>A much longer comment</article></div>"):
         assert page_text.main_blocks(page, {}) == ["Text"]
+
+
+def test_text_in_several_regions_is_kept_whole():
+    lead, body = "Lead. " * 25, "Body. " * 75
+    assert page_text.main_blocks(f"<body><div class=lead>{lead}</div><div class=story>{body}</div></body>", {}) == [
+        lead.strip(), body.strip()]
+    assert page_text.main_blocks("<main><div><article>One</article></div><section><article>Two, longer</article></section></main>",
+                                 {}) == ["One", "Two, longer"]
