@@ -1,10 +1,10 @@
-"""Main text of web pages, found through the template that the pages of a host share.
+"""Main text of web pages, without the text that the pages of a host share.
 
-Tags that occur equally often on the same pages of a host form an equivalence
-class. Classes whose tags occur once on each of many pages are the fixed frame of
-the host's pages; nested into each other they give a template with slots between
-its tags. Pages of one host differ in what fills the slots. The main text is the
-slot region with the most text once menus, notices, forms and the like are left out.
+Containers that occur once on each of many pages of a host are the fixed frame of
+its pages. Short text that stands in the frame and is the same on all pages is left
+out, and so are menus, notices, forms and the like, told by element and class names.
+The main text is what then stands in the page's articles, else in its main part,
+else all that is left.
 """
 
 from __future__ import annotations
