@@ -8,11 +8,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing,
-                          page_text, sharding, toxicity, vector_search)
+                          page_text, sharding, toxicity, vector_search, whitening)
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -94,12 +94,27 @@ def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_text.extract_main_text(read_table(spark, sf_dir, "pages"), "page_id", "url", "html")
 
 
+def finite(vector: str) -> Column:
+    """Whether all entries of an array are numbers; null where the array is."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors, in steps of 1/64 from a million upwards, along their 32 main directions.
+
+    ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    white = whitening.whiten(read_table(spark, sf_dir, "embeddings"), "vec_id", F.when(finite("embedding"), whole),
+                             missing=1_000_000)
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector, in steps of 1/256."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return vector_search.top_matches(vectors, "vec_id", F.when(usable, whole), F.col("vec_id") % 50 == 0)
+    return vector_search.top_matches(vectors, "vec_id", F.when(finite("embedding"), whole), F.col("vec_id") % 50 == 0)
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
