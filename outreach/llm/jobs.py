@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model, packing,
-                          page_text, sharding, toxicity, vector_search, whitening)
+from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model,
+                          learned_partitions, packing, page_text, sharding, toxicity, vector_search, whitening)
 from outreach.llm.frames import read_table
 
 SHARDS = 40
@@ -117,6 +117,13 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vector_search.top_matches(vectors, "vec_id", F.when(finite("embedding"), whole), F.col("vec_id") % 50 == 0)
 
 
+def probable_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the five nearest vectors by cosine for every fiftieth vector."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return learned_partitions.nearest_by_cosine(vectors, "vec_id", F.when(finite("embedding"), F.col("embedding")),
+                                                F.col("vec_id") % 50 == 0)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are probably toxic, judged by what the labelled ones teach."""
     model = toxicity.learn(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"),
