@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, language_model,
+from outreach.llm import (byte_bpe, collocations, fingerprints, identifiers, jaccard_join, language_model,
                           learned_partitions, packing, page_text, sharding, toxicity, vector_search, whitening)
 from outreach.llm.frames import read_table
 
@@ -73,6 +73,11 @@ def document_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     return language_model.score_documents(read_table(spark, sf_dir, "documents"), "doc_id", "text", held_out)
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 closest collocations of each language in all documents."""
+    return collocations.mine_collocations(read_table(spark, sf_dir, "documents"), "text", "lang")
+
+
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents for toxicity; a fifth of them is held out from training."""
     documents = read_table(spark, sf_dir, "documents")
