@@ -18,17 +18,16 @@ b AS (
   SELECT campaign_id, batch_id, bool_or(coalesce(status_code < 400, false)) AS ok,
          count(DISTINCT attempt) AS attempts,
          min({'a': attempt, 'n': len(renter_ids)}).n AS first_size,
-         arg_max(status_code, attempt) AS last_code, arg_max(error, attempt) AS last_error,
-         max(attempt) AS last_attempt,
+         max({'a': attempt, 't': attempted_at, 'c': status_code, 'e': error}) AS last_row,
          list_sort(list_distinct(flatten(list(renter_ids)))) AS ids
   FROM d GROUP BY campaign_id, batch_id)
 SELECT campaign_id, batch_id, CASE WHEN ok THEN 'sent' ELSE 'failed' END AS status,
        CAST(attempts AS BIGINT) AS attempts, CAST(first_size AS BIGINT) AS recipients,
        CASE WHEN ok THEN NULL
-            WHEN last_code IS NULL THEN 'exception:' || last_error
-            WHEN last_code IN (429, 500, 502, 503, 504)
-              THEN 'status_' || last_code || '_exhausted_after_' || last_attempt || '_retries'
-            ELSE 'client_error_status_' || last_code END AS error,
+            WHEN last_row.c IS NULL THEN 'exception:' || last_row.e
+            WHEN last_row.c IN (429, 500, 502, 503, 504)
+              THEN 'status_' || last_row.c || '_exhausted_after_' || last_row.a || '_retries'
+            ELSE 'client_error_status_' || last_row.c END AS error,
        ids
 FROM b
 """

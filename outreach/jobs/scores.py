@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outreach.jobs.audience import REACTIVATION_AUDIENCE_SQL, audience
 from outreach.jobs.common import AS_OF, RUN_DATE, tables
@@ -193,18 +194,24 @@ def model_config_rows(spark: SparkSession, root: str) -> list:
     return rows
 
 
-def load_score_table(spark: SparkSession, root: str, name: str, score_col: str) -> DataFrame:
-    """A score table named in the configuration: a declared one, or any parquet table
-    with ``renter_id``, the score column and ``scored_at``."""
+def load_score_table(spark: SparkSession, root: str, name: str, score_cols: list[str]) -> DataFrame:
+    """A score table named in the configuration: a declared one, or any parquet table laid
+    out like those, with all the score columns that the configuration names."""
     if name in TABLES:
         return load_table(spark, root, name)
-    df = spark.read.parquet(table_path(root, name))
-    return read_declared(spark, table_path(root, name),
-                         df.select("renter_id", score_col, "scored_at").schema, name)
+    layout = T.StructType([T.StructField("renter_id", T.StringType()),
+                           *(T.StructField(c, T.DoubleType()) for c in score_cols),
+                           T.StructField("model_version", T.StringType()), T.StructField("scored_at", T.TimestampType())])
+    return read_declared(spark, table_path(root, name), layout, name)
 
 
 def configured_score_tables(spark: SparkSession, root: str, rows: list) -> dict[str, DataFrame]:
-    return {r.model_table: load_score_table(spark, root, r.model_table, r.score_col) for r in rows}
+    """Every configured score table once, by name."""
+    columns: dict[str, list[str]] = {}
+    for r in rows:
+        columns.setdefault(r.model_table, [])
+        columns[r.model_table] += [] if r.score_col in columns[r.model_table] else [r.score_col]
+    return {name: load_score_table(spark, root, name, cols) for name, cols in columns.items()}
 
 
 def scores_for_day(spark: SparkSession, root: str, *, day: dt.date = RUN_DATE) -> DataFrame:

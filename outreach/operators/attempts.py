@@ -47,7 +47,7 @@ def batch_summary(attempts: DataFrame) -> DataFrame:
         F.max(is_success("status_code")).alias("_sent"),
         F.countDistinct("attempt").alias("attempts"),
         F.min(F.struct("attempt", F.size("renter_ids").alias("n"))).alias("_first"),
-        F.max(F.struct("attempt", "status_code", "error")).alias("_last"),
+        F.max(F.struct("attempt", "attempted_at", "status_code", "error")).alias("_last"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("renter_ids")))).alias("renter_ids"))
     return g.select(
         *BATCH,

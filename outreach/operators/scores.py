@@ -19,6 +19,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outreach.functions.dates import as_utc, day_start, days_since, on_utc_day, ts_lit, utc_date
 from outreach.operators.audience import (
@@ -170,9 +171,9 @@ def score_quality(scores: DataFrame, score_col: str = CONVERSION_SCORE) -> DataF
 
 
 def write_checked_scores(scores: DataFrame, target: str,
-                         score_col: str = CONVERSION_SCORE) -> tuple[str, str]:
+                         score_col: str = CONVERSION_SCORE) -> tuple[DataFrame, DataFrame]:
     """Write the scores once, split into ``clean`` and ``quarantine`` and partitioned
-    by scoring day; return the two folders.
+    by scoring day; return the two parts, read back (either may be empty).
 
     One pass over the input writes both tables. Valid rows keep their columns
     and values; the day partition lets later reads of one day skip the others.
@@ -181,7 +182,11 @@ def write_checked_scores(scores: DataFrame, target: str,
     (scores.withColumn("quality", quality)
      .withColumn("score_day", utc_date("scored_at"))
      .write.mode("overwrite").partitionBy("quality", "score_day").parquet(target))
-    return f"{target}/quality=clean", f"{target}/quality=quarantine"
+    written = scores.sparkSession.read.schema(
+        T.StructType([*scores.schema.fields, T.StructField("quality", T.StringType()),
+                      T.StructField("score_day", T.DateType())])).parquet(target)
+    clean, bad = (written.where(F.col("quality") == part).drop("quality") for part in ("clean", "quarantine"))
+    return clean, bad
 
 
 def segment_scores(config_rows: list, score_tables: Mapping[str, DataFrame],

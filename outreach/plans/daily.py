@@ -2,7 +2,8 @@
 
 Stages, each a Spark job whose result is written before the next starts:
 
-1. with model scores, find the scoring day to use (without scores for the run
+1. with configured models, check that all their tables have scores for the run date;
+   with model scores, find the scoring day to use (without scores for the run
    date the run stops here, unless older ones are allowed); build the audience,
    narrow it to renters with a passing score, and save it as the run date's
    snapshot (a re-run replaces it, also with zero rows);
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from outreach.functions.messages import run_message_text
 from outreach.operators import history as hist
 from outreach.operators.audience import build_audience
 from outreach.operators.scores import (
-    CONVERSION_SCORE, DEFAULT_THRESHOLD, ScoresNotReady, latest_scoring_day, narrow_by_scores)
+    CONVERSION_SCORE, DEFAULT_THRESHOLD, ScoresNotReady, latest_scoring_day, narrow_by_scores, require_fresh,
+    score_freshness)
 from outreach.plans.send import SendSettings, send_campaign
 from outreach.schemas import AUDIENCE_COLUMNS, CAMPAIGN_RUNS
 from outreach.rules import DEFAULT_VALIDATION, REACTIVATION, AudienceRules, ValidationRules
@@ -69,6 +71,14 @@ class ScoreRules:
         return day
 
 
+@dataclasses.dataclass(frozen=True)
+class ScoreTables:
+    """The configured models (one row per segment) and their score tables by name."""
+
+    config: DataFrame
+    tables: Mapping[str, DataFrame]
+
+
 @dataclasses.dataclass(frozen=True)
 class DailyPaths:
     """Where a run reads and writes: snapshots, the ledger, the history and run folders."""
@@ -113,15 +123,21 @@ def run_campaign(spark: SparkSession, profiles: DataFrame, activity: DataFrame,
                  as_of: dt.datetime | None = None, settings: SendSettings = SendSettings(),
                  rules: AudienceRules = REACTIVATION,
                  validation: ValidationRules = DEFAULT_VALIDATION,
-                 clock: Callable[[], float] | None = None, scoring: ScoreRules | None = None) -> dict:
+                 clock: Callable[[], float] | None = None, scoring: ScoreRules | None = None,
+                 models: ScoreTables | None = None) -> dict:
     """Run one day end to end; return the stage row, the summary and the message.
 
+    With ``models``, the run stops before anything is built when any configured score
+    table has no scores for the run date (ScoresNotReady).
+
     With ``scoring``, only renters with a passing score are sent to, and the result
     and the history row say whether the scores were older than the run date.
 
     Raises AudienceRejected (after writing the snapshot only) when the
     audience is empty or a spike.
     """
+    if models is not None:
+        require_fresh(score_freshness(models.config, models.tables, run_date))
     score_day = scoring.day(run_date) if scoring else None
     stale = None if score_day is None else score_day < run_date
     narrow = {} if scoring is None else {"narrow": lambda audience: narrow_by_scores(

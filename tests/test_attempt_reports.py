@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from outreach.jobs import attempt_reports as jobs
 from outreach.operators import attempts as att
 from outreach.operators.sequence import positions
+from outreach.schemas import SEND_ATTEMPTS
 from tests.conftest import assert_matches_sql, spark_rows
 
 CASES = [
@@ -54,3 +56,11 @@ def test_positions_match_row_number(spark):
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert got.select("g", "k", "position").exceptAll(want.select("g", "k", "position")).count() == 0
     assert got.count() == 5000
+
+
+def test_latest_of_tied_last_attempts_gives_the_error(spark):
+    at = dt.datetime(2026, 1, 5, 6)
+    rows = [("c", 1, 0, ["r1"], 500, None, at, 1.0), ("c", 1, 5, ["r1"], 503, None, at + dt.timedelta(minutes=1), None),
+            ("c", 1, 5, ["r1"], 400, None, at + dt.timedelta(minutes=2), None)]
+    out = att.batch_outcomes(spark.createDataFrame(rows, SEND_ATTEMPTS)).first()
+    assert (out.error, out.attempts) == ("client_error_status_400", 2)

@@ -15,7 +15,7 @@ from outreach.operators.audience import build_audience
 from outreach.operators.scores import ScoresNotReady
 from outreach.plans import daily
 from outreach.plans.send import SendSettings
-from outreach.schemas import AUDIENCE, CAMPAIGN_RUNS
+from outreach.schemas import AUDIENCE, CAMPAIGN_RUNS, MODEL_CONFIG
 from outreach.sources.snapshots import read_snapshot, write_snapshot
 from tests.conftest import assert_matches_sql, spark_rows
 
@@ -115,3 +115,22 @@ def test_scores_narrow_the_run_or_stop_it(spark, small_dir):
     assert run(dt.datetime(2026, 2, 1), False, "sms_search_nudge", [earlier])[0]["summary"].total_sent == 2
     with pytest.raises(daily.AudienceRejected):
         run(dt.datetime(2026, 2, 1), False, "sms_search_nudge", [(*earlier[:2], 0, 0, 0, 0, 1.0), earlier, (*earlier[:2], 1, 0, 1, 0, 1.0)])
+
+
+def test_run_stops_when_any_configured_table_is_stale(spark, small_dir, tmp_path):
+    profiles, activity, suppression = tables(spark, small_dir, "renter_profiles", "renter_activity", "suppression_list")
+    columns = "renter_id string, scored_at timestamp"
+    today = spark.createDataFrame([("r1", dt.datetime(2026, 2, 1, 3))], columns)
+    older = spark.createDataFrame([("r1", dt.datetime(2026, 1, 31, 3))], columns)
+    config = spark.createDataFrame([("churned", "a", "s", 0.3), ("active", "b", "s", 0.3)], MODEL_CONFIG)
+
+    def run(folder, other):
+        paths = daily.DailyPaths(*(f"{tmp_path}/{folder}/{x}" for x in ("snapshots", "ledger", "history", "runs")))
+        return daily.run_campaign(spark, profiles, activity, suppression, paths, dt.date(2026, 2, 1), AlwaysOk,
+                                  settings=SendSettings(sleep=lambda s: None),
+                                  models=daily.ScoreTables(config, {"a": today, "b": other}))
+
+    with pytest.raises(ScoresNotReady, match="b"):
+        run("stale", older)
+    assert not (tmp_path / "stale").exists()
+    assert run("fresh", today)["summary"].total_sent > 0

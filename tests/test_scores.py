@@ -10,6 +10,7 @@ import pytest
 from outreach.jobs import scores as jobs
 from outreach.operators import scores as sc
 from outreach.schemas import MODEL_CONFIG, RENTER_SEND_SCORES
+from outreach.sources.tables import SchemaMismatch
 from tests.conftest import assert_matches_sql, spark_rows
 
 NAMES = ["scores_for_day", "score_freshness", "scored_audience", "segment_audience",
@@ -74,11 +75,30 @@ def test_freshness_stops_run_when_a_table_is_stale(spark):
 def test_quarantine_split_keeps_valid_rows_unchanged(spark):
     rows = [("r1", 0.5, "v1", _ts(D)), ("r2", None, "v1", _ts(D)), ("r3", 1.2, "v1", _ts(E)),
             ("r4", -0.01, "v1", _ts(E)), ("r5", 0.0, "v1", _ts(E)), ("r6", 1.0, "v1", _ts(E))]
-    clean_dir, quarantine_dir = sc.write_checked_scores(
+    clean, quarantined = sc.write_checked_scores(
         _scores(spark, rows), tempfile.mkdtemp(prefix="outreach-scores-") + "/checked")
     cols = ["renter_id", "predicted_conversion_probability", "model_version", "scored_at"]
-    clean = spark.read.parquet(clean_dir).select(*cols)
-    quarantined = spark.read.parquet(quarantine_dir).select(*cols)
+    clean, quarantined = clean.select(*cols), quarantined.select(*cols)
     assert sorted(r.renter_id for r in clean.collect()) == ["r1", "r5", "r6"]
     assert sorted(r.renter_id for r in quarantined.collect()) == ["r2", "r3", "r4"]
     assert sorted(spark_rows(clean)) == sorted(spark_rows(_scores(spark, [rows[0], rows[4], rows[5]])))
+
+
+def test_quarantine_may_be_empty(spark):
+    clean, quarantined = sc.write_checked_scores(
+        _scores(spark, [("r1", 0.5, "v1", _ts(D))]), tempfile.mkdtemp(prefix="outreach-scores-") + "/checked")
+    assert (clean.count(), quarantined.count()) == (1, 0)
+
+
+def test_segments_may_share_an_undeclared_table(spark, tmp_path):
+    # A score table with two models' columns, made up for this test.
+    rows = [("r1", 0.2, 0.9, "v1", _ts(D)), ("r2", 0.8, 0.1, "v1", _ts(D))]
+    columns = "renter_id string, visit double, apply double, model_version string, scored_at timestamp"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/joint_scores.parquet")
+    spark.createDataFrame([("churned", "joint_scores", "visit", 0.5), ("active", "joint_scores", "apply", 0.5)],
+                          MODEL_CONFIG).write.parquet(f"{tmp_path}/model_config.parquet")
+    config = jobs.model_config_rows(spark, str(tmp_path))
+    passing = sc.segment_scores(config, jobs.configured_score_tables(spark, str(tmp_path), config), D)
+    assert sorted(map(tuple, passing.collect())) == [("active", "r1"), ("churned", "r2")]
+    with pytest.raises(SchemaMismatch):
+        jobs.load_score_table(spark, str(tmp_path), "joint_scores", ["model_version"])
