@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from outreach.functions.dates import run_instant
 from outreach.jobs.audience import REACTIVATION_AUDIENCE_SQL, audience
 from outreach.jobs.common import AS_OF, RUN_DATE, tables
 from outreach.operators import backfill as bf
 from outreach.operators import scores as sc
+from outreach.operators.conversion import conversion_scores
 from outreach.rules import REACTIVATION
-from outreach.schemas import TABLES
+from outreach.schemas import RENTER_SEND_SCORES, TABLES
 from outreach.session import scratch_dir
+from outreach.sources.snapshots import read_snapshot, write_snapshot
 from outreach.sources.tables import load_table, read_declared, table_path
 
 FALLBACK_DATE = dt.date(2026, 1, 29)
+SCORING_INSTANT = run_instant(dt.date(2026, 1, 18))
 
 _DAY = "CAST(scored_at AT TIME ZONE 'UTC' AS DATE)"
 
@@ -258,6 +262,19 @@ def score_coverage(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF
                              threshold=threshold)
 
 
+def conversion_scoring(spark: SparkSession, root: str, *, as_of: dt.datetime = SCORING_INSTANT,
+                       target: str | None = None) -> DataFrame:
+    """Train a conversion model on what was known at ``as_of`` and write that day's score table.
+
+    A re-run replaces the day's table. ``target`` is the folder of score tables, by default
+    a new one under the shared checkpoint root.
+    """
+    profiles, activity = tables(spark, root, "renter_profiles", "renter_activity")
+    target, name = target or scratch_dir(spark, "conversion-scores"), f"scores_{as_of:%Y%m%d}"
+    write_snapshot(conversion_scores(profiles, activity, as_of), target, name)
+    return read_snapshot(spark, target, name, RENTER_SEND_SCORES)
+
+
 def score_ingest_check(spark: SparkSession, root: str, *, target: str | None = None) -> DataFrame:
     """Write the scores split into clean and quarantine tables, then report each day.
 

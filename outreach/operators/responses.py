@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outreach.functions.dates import as_utc, ts_lit, utc_date
+from outreach.rules import CONVERSION_EVENT
 
-CONVERSION_EVENT = "application_start"
 OPT_OUT_REASONS = ("unsubscribed", "complained")
 BINS = 10
 

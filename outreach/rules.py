@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import dataclasses
 
+#: The event that counts as a conversion.
+CONVERSION_EVENT = "application_start"
+
 
 @dataclasses.dataclass(frozen=True)
 class AudienceRules:
