@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from outreach.jobs.common import AS_OF, tables
 from outreach.operators import audience as aud
 from outreach.operators import backfill as bf
+from outreach.operators import nudge
 from outreach.operators import profiles as prof
 from outreach.rules import REACTIVATION
 from outreach.sources.tables import source_health
@@ -159,6 +160,34 @@ FROM suppression_list WHERE suppressed_at IS NOT NULL GROUP BY ALL
 """
 
 
+SEARCH_NUDGE_AUDIENCE_SQL = """
+WITH searches AS (
+  SELECT renter_id, property_id, count(*) AS n, max(event_timestamp) AS latest FROM renter_activity
+  WHERE event_type = 'search' AND event_timestamp >= TIMESTAMPTZ '2025-11-03 05:00:00+00' GROUP BY ALL),
+interest AS (
+  SELECT renter_id, CAST(sum(n) AS BIGINT) AS search_count, max(latest) AS last_search_at FROM searches
+  GROUP BY renter_id HAVING sum(n) >= 3),
+favourite AS (
+  SELECT renter_id, property_id FROM searches WHERE property_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY renter_id ORDER BY n DESC, property_id) = 1),
+phones AS (
+  SELECT renter_id, phone FROM renter_profiles p
+  WHERE phone <> '' AND sms_consent AND (dnd_until IS NULL OR dnd_until < TIMESTAMPTZ '2026-02-01 05:00:00+00')
+    AND NOT EXISTS (FROM suppression_list s WHERE s.renter_id = p.renter_id)
+  QUALIFY row_number() OVER (PARTITION BY renter_id ORDER BY created_at DESC NULLS LAST, phone DESC) = 1)
+SELECT i.renter_id, p.phone, i.search_count, i.last_search_at, f.property_id
+FROM interest i JOIN phones p ON i.renter_id = p.renter_id LEFT JOIN favourite f ON f.renter_id = i.renter_id
+WHERE NOT EXISTS (FROM renter_activity a WHERE a.renter_id = i.renter_id AND event_type = 'application_start'
+                  AND event_timestamp >= TIMESTAMPTZ '2025-11-03 05:00:00+00')
+"""
+
+
+def search_nudge_audience(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Renters who searched at least three times in 90 days and have not applied."""
+    profiles, activity, suppression = tables(spark, root, "renter_profiles", "renter_activity", "suppression_list")
+    return nudge.search_nudge_audience(profiles, activity, suppression, as_of=as_of)
+
+
 def audience(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The reactivation audience at ``as_of``."""
     profiles, activity, suppression = tables(spark, root, "renter_profiles", "renter_activity",

@@ -63,6 +63,7 @@ ATTEMPT = T.StructType([
     T.StructField("exception", S, True),
     T.StructField("delay_seconds", D, True),
     T.StructField("attempted_at", TS, True),
+    T.StructField("receipt", S, True),
 ])
 
 BATCH_OUTCOME = _schema(

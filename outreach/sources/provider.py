@@ -59,8 +59,9 @@ def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
     """Try one batch; return ``(sent, failure label, attempts)``.
 
     Each attempt records its number, status (NULL when the client raised), the
-    exception text, the wait before the next try (NULL on the last) and when
-    it was made.
+    exception text, the wait before the next try (NULL on the last), when
+    it was made, and the ``receipt`` of a successful answer as text if it has one
+    (message ids, for example).
     """
     if max_retries < 0:
         raise ValueError("max_retries must be >= 0")
@@ -69,20 +70,21 @@ def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
     attempts = []
     for attempt in range(max_retries + 1):
         at = now()
-        code, error = None, None
+        code, error, receipt = None, None, None
         try:
-            code = int(client.send_batch(campaign_id, recipients).status_code)
+            answer = client.send_batch(campaign_id, recipients)
+            code, receipt = int(answer.status_code), getattr(answer, "receipt", None)
         except Exception as exc:  # the provider's failure, recorded as data
             error = str(exc)
         last = attempt == max_retries
         if is_success_code(code):
-            attempts.append((attempt, code, None, None, at))
+            attempts.append((attempt, code, None, None, at, None if receipt is None else str(receipt)))
             return True, None, attempts
         if not is_retryable_code(code) or last:
-            attempts.append((attempt, code, error, None, at))
+            attempts.append((attempt, code, error, None, at, None))
             return False, failure_label_text(code, attempt, error), attempts
         delay = backoff_delay(attempt, rng)
-        attempts.append((attempt, code, error, delay, at))
+        attempts.append((attempt, code, error, delay, at, None))
         sleep(delay)
 
 
@@ -129,7 +131,7 @@ def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_r
                 out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids),
                             SENT if ok else FAILED, error,
                             [dict(zip(("attempt", "status_code", "exception", "delay_seconds",
-                                       "attempted_at"), a)) for a in attempts]))
+                                       "attempted_at", "receipt"), a)) for a in attempts]))
             yield pd.DataFrame(out, columns=[f.name for f in BATCH_OUTCOME.fields])
     return run
 
@@ -168,6 +170,12 @@ def attempt_log(outcomes: DataFrame) -> DataFrame:
         .select(*[F.col(f.name).cast(f.dataType) for f in SEND_ATTEMPTS.fields])
 
 
+def receipts(outcomes: DataFrame) -> DataFrame:
+    """The provider's receipt for every sent batch."""
+    return outcomes.where(F.col("status") == SENT).select(
+        "campaign_id", "batch_id", F.element_at("attempts", -1)["receipt"].alias("receipt"))
+
+
 def sent_rows(outcomes: DataFrame) -> DataFrame:
     """``(campaign_id, renter_id, sent_at)`` for every recipient of a sent batch.
 

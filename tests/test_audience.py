@@ -17,6 +17,7 @@ AS_OF = dt.datetime(2026, 2, 1, 5, tzinfo=UTC)
 
 CASES = [
     (jobs.audience, jobs.REACTIVATION_AUDIENCE_SQL),
+    (jobs.search_nudge_audience, jobs.SEARCH_NUDGE_AUDIENCE_SQL),
     (jobs.scan_sources, jobs.SOURCE_HEALTH_SQL),
     (jobs.recent_events, jobs.RECENT_SEARCHES_SQL),
     (jobs.event_counts, jobs.SEARCH_COUNTS_SQL),
