@@ -25,22 +25,29 @@ Span = tuple[int, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Spelled digits.
-DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
-               "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+#: Digits spelled in English, German, French and Spanish, from zero to nine.
+DIGIT_WORDS = {word: str(digit) for words in (
+    "zero one two three four five six seven eight nine", "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf", "cero uno dos tres cuatro cinco seis siete ocho nueve")
+    for digit, word in enumerate(words.split())}
 #: Cyrillic and Greek letters that look like Latin ones.
-LOOK_ALIKES = dict(zip("аеорсухіјѕԁοАВЕКМНОРСТХ", "aeopcyxijsdoABEKMHOPCTX"))
+LOOK_ALIKES = dict(zip("аеорсухіјѕԁАВЕКМНОРСТХ" "οΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aeopcyxijsdABEKMHOPCTX" "oABEZHIKMNOPTYX"))
 #: Characters that take no room on the page.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 _WIDE = {chr(0xFEE0 + c): chr(c) for c in range(0x21, 0x7F)}
 _SINGLE = LOOK_ALIKES | _WIDE | dict.fromkeys(INVISIBLE, "")
-_DIGIT = "|".join(DIGIT_WORDS)
-_SPELLED = rf"\b(?:{_DIGIT})(?:[ ,-]{{1,2}}(?:{_DIGIT})){{6,}}\b"
+_DIGIT = "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
+#: Spelled digits in a row, at least this many, and the whole row of spelled and plain numbers that they stand in.
+_SPELLED = rf"(?<!\w)(?:{_DIGIT})(?:[ ,-]{{1,2}}(?:{_DIGIT})){{2}}(?!\w)"
+_NUMBER = rf"(?:{_DIGIT}|[0-9]++)(?!\w)"
+_NUMBERS = rf"(?<!\w){_NUMBER}(?:[ ,-]{{1,2}}{_NUMBER})*+"
 _SIGN = r"\s?[\[({<]\s?(?:%s)\s?[\])}}>]\s?"
+#: Words for the signs of an address. Only the English "at" is also an everyday word.
+_AT_WORDS, _DOT_WORDS = "arroba|arobase", "dot|punto|point|punkt"
 #: Words after which "at" leads to a place, not to the domain of an address.
 PLACED = frozenset("look looks looked looking stare stared glance glanced aim aimed point pointed laugh laughed me us him her "
                    "them it you is are was were be been and or not meet meets met work works worked working find found see "
@@ -48,19 +55,23 @@ PLACED = frozenset("look looks looked looking stare stared glance glanced aim ai
                    "visit visited arrive arrived start started more out up here page site website".split())
 _PART = rf"[\w%+{INVISIBLE}-]{{1,64}}+"
 _LABEL = rf"[\w{INVISIBLE}-]{{1,63}}"
-_AT = rf"(?: at |[@＠]|{_SIGN % 'at|@'})"
-_DOT = rf"(?:[.．]| dot |{_SIGN % r'dot|[.]'})"
-#: Addresses in which "at" or "dot" may be plain words; what follows a real dot is not the start of a sentence.
+_AT = rf"(?: (?:at|{_AT_WORDS}) |[@＠]|{_SIGN % f'at|@|{_AT_WORDS}'})"
+_SIGN_DOT = _SIGN % rf"[.]|{_DOT_WORDS}"
+_DOT = rf"(?:[.．]| (?:{_DOT_WORDS}) |{_SIGN_DOT})"
+#: Addresses in which words may stand for signs; what follows a real dot is not the start of a sentence.
 _WRITTEN = re.compile(
-    rf"(?<![\w%+.-])(?P<name>{_PART}(?:{_DOT}{_PART}){{0,8}})(?P<at>{_AT})(?!(?:the|a|an|this|that|each|every|www)\b)"
-    rf"{_LABEL}(?:{_DOT}{_LABEL}){{0,8}}(?: dot |{_SIGN % r'dot|[.]'}|[.．](?-i:(?![A-Z][a-z])))[^\W\d_]{{2,63}}\b(?!{_AT}|/)",
-    re.IGNORECASE)
+    rf"(?<![\w%+.-])(?P<name>{_PART}(?:{_DOT}{_PART}){{0,8}})(?P<at>{_AT})(?!(?:the|a|an|this|that|each|every|www|polka|one)\b)"
+    rf"(?P<domain>{_LABEL}(?:{_DOT}{_LABEL}){{0,8}}"
+    rf"(?: (?:{_DOT_WORDS}) |{_SIGN_DOT}|[.．](?-i:(?![A-Z][a-z])))[^\W\d_]{{2,63}})\b(?!{_AT}|/)", re.IGNORECASE)
+#: What must stand in a domain after the plain word "at": a dot that is written out, in English too, or in brackets.
+_WRITTEN_DOT = re.compile(rf" dot |{_SIGN_DOT}", re.IGNORECASE)
 _DISGUISE = re.compile(
-    rf"(?P<one>[{re.escape(''.join(_SINGLE))}])|(?P<at>{_SIGN % 'at|@'})|(?P<dot>{_SIGN % r'dot|\.'})"
-    rf"|(?P<word> at | dot )|(?P<digits>{_SPELLED})", re.IGNORECASE)
+    rf"(?P<one>[{re.escape(''.join(_SINGLE))}])|(?P<at>{_SIGN % f'at|@|{_AT_WORDS}'})|(?P<dot>{_SIGN_DOT})"
+    rf"|(?P<word> (?:at|{_AT_WORDS}|{_DOT_WORDS}) )|(?P<digits>{_NUMBERS})", re.IGNORECASE)
+_IN_A_ROW = re.compile(_SPELLED, re.IGNORECASE)
 #: What a text must hold before it is worth normalising.
-_TRIGGER = re.compile(rf"[{re.escape(''.join(_SINGLE))}]|[\[({{<]\s?(?:at|@|dot)\s?[\])}}>]| dot | at [\w-]+\.\w|{_SPELLED}",
-                      re.IGNORECASE)
+_TRIGGER = re.compile(rf"[{re.escape(''.join(_SINGLE))}]|[\[({{<]\s?(?:at|@|[.]|{_AT_WORDS}|{_DOT_WORDS})\s?[\])}}>]"
+                      rf"| dot | (?:{_AT_WORDS}) |[0-9] (?:{_DOT_WORDS}) [0-9]|{_SPELLED}", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -87,7 +98,7 @@ def plain_identifiers(text: str) -> list[Span]:
             found.append((m.start(), 2, m.end()))
     if "." in text:
         found += [(m.start(), 1, m.end()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) < 4 and int(p or "0") <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     if "+" in text:
         found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text)
                   if 10 <= sum(c.isdigit() for c in m[0]) <= 15]
@@ -95,10 +106,14 @@ def plain_identifiers(text: str) -> list[Span]:
 
 
 def written_addresses(text: str) -> list[tuple[int, int]]:
-    """The places of addresses in which the words "at" and "dot" stand for their signs."""
+    """The places of addresses in which words stand for their signs.
+
+    "I teach at mit.edu" is an ordinary sentence. So after the plain word "at", a dot of
+    the domain must be disguised as well.
+    """
     found, at = [], 0
     while m := _WRITTEN.search(text, at):
-        if m["at"].lower() == " at " and m["name"].lower() in PLACED:
+        if m["at"].lower() == " at " and (m["name"].lower() in PLACED or not _WRITTEN_DOT.search(m["domain"])):
             at = m.end("at")
         else:
             found.append(m.span())
@@ -117,15 +132,19 @@ def normalise(text: str) -> tuple[str, list[int], list[int], list[tuple[int, int
     for m in _DISGUISE.finditer(text):
         if m["word"]:
             i = bisect_right(addresses, (m.start(), len(text))) - 1
-            if i < 0 or m.start() >= addresses[i][1]:
+            address = i >= 0 and m.start() < addresses[i][1]
+            # Between numbers, "dot" may part an IP address.
+            if not address and not (text[m.start() - 1:m.start()].isdigit() and text[m.end():m.end() + 1].isdigit()):
                 continue
+        if m["digits"] and not _IN_A_ROW.search(m[0]):
+            continue
         plain = text[done:m.start()]
         if m["one"]:
             new = _SINGLE.get(m[0], m[0])
         elif m["digits"]:
-            new = "".join(DIGIT_WORDS[w] for w in re.findall(_DIGIT, m[0].lower()))
+            new = "".join(DIGIT_WORDS.get(w, w) for w in re.findall(r"\w+", m[0].lower()))
         else:
-            new = "@" if m["at"] or (m["word"] or "").lower() == " at " else "."
+            new = "@" if m["at"] or (m["word"] or "").strip().lower() in ("at", *_AT_WORDS.split("|")) else "."
         size += len(plain)
         places += [size, size + len(new)]
         sources += [m.start(), m.end()]
