@@ -1,10 +1,14 @@
-"""Main text of web pages, without the text that the pages of a host share.
+"""Main text of web pages, found through the template that the pages of a host share.
 
-Containers that occur once on each of many pages of a host are the fixed frame of
-its pages. Short text that stands in the frame and is the same on all pages is left
-out, and so are menus, notices, forms and the like, told by element and class names.
-The main text is what then stands in the page's articles, else in its main part,
-else all that is left.
+Every container element is a token, told by its path. Tokens that occur equally often on
+every page of a host form an equivalence class. A class is valid if its tokens stand in one
+order and in one place of the page on all its pages; valid classes nest into the template.
+Between their tokens lie slots. A slot with the same text on all pages is part of the
+template (a menu, a notice), the others hold what a page has of its own: there lies the main
+text. If a page marks its articles, they are taken whole.
+
+Side matter that differs from page to page, like comments, is told by its element, and by
+class names that consist of nothing else but words for such parts.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +27,12 @@ from pyspark.sql import functions as F
 from outreach.llm.frames import map_texts
 from outreach.session import checkpoint_root, ship_package
 
-#: Share of a host's pages on which a class of tags must occur to be in the template.
+#: Share of a host's pages on which a class of tokens must occur to be in the template.
 TEMPLATE_SHARE = 0.3
-#: A slot longer than this is never taken for fixed text, even if it is equal on all pages.
-FIXED_TEXT_MOST = 200
-#: Characters of template paths that may be sent to every task.
-BROADCAST_CHARACTERS = 16 << 20
+#: Different pages that must hold the same text in a slot before it counts as part of the template.
+FIXED_PAGES = 3
+#: Numbers in templates that may be sent to every task.
+BROADCAST_NUMBERS = 2 << 20
 #: Parts that each host's pages are dealt to when the templates of all hosts are larger than that.
 HOST_PARTS = 64
 
@@ -46,158 +52,245 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner
                         "notice gdpr popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs footer "
                         "masthead comment comments respond disqus related share sharing social newsletter subscribe signup "
                         "login search widget pagination pager toolbar".split())
-#: Words that say that an element holds such a part, or lacks it, rather than being one.
-AROUND = frozenset("has with no without".split())
+#: Words that may stand beside them in a name: where or in what form the part appears.
+PLACE_NAMES = frozenset("top bottom left right upper lower main site page primary secondary list area box container wrapper "
+                        "wrap section block item items bar link links form forms button buttons panel inner outer content "
+                        "header global mobile desktop sticky fixed".split())
 
 
-def pieces(page: str) -> Iterator[tuple[str, str, str]]:
-    """(sign, element, text before it) of every tag in page order; the last piece has no tag.
+@dataclass
+class Page:
+    """Containers in page order, and text blocks with what stands before them.
 
-    ``sign`` is "+" for an opening container, "-" for a closing one, "|" where a block
-    of text ends, "" where it goes on. An opening container is named with its classes.
-    """
-    at = 0
-    for m in _TOKEN.finditer(page):
-        before, at = page[at:m.start()], m.end()
-        name = (m[3] or "").lower()
-        if name in CONTAINERS and m[2] in ("", "/"):
-            if m[2]:
-                yield "-", name, before
-            else:
-                found = sorted({w for g in _NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(g).lower()) if w})
-                yield "+", ".".join([name, *found]), before
-        else:
-            yield "" if not name or name in INLINE else "|", name, before
-    yield "|", "", page[at:]
-
-
-def is_aside(element: str, inside_article: bool) -> bool:
-    """Whether an element holds something other than main text."""
-    name, *words = element.split(".")
-    if name in ("html", "body", "main", "article"):
-        return False
-    # "has-sidebar" or "content-with-sidebar" names what stands around a sidebar.
-    named = not ASIDE_NAMES.isdisjoint(words) and AROUND.isdisjoint(words)
-    return name in ASIDES or name == "header" and not inside_article or named
-
-
-def way_to_article(paths: list[tuple[list[str], int]]) -> list[str]:
-    """The path of the main article, given paths with the length of their text; empty if there is none.
-
-    Articles outside of asides come first, then those with more text.
+    ``parent`` numbers the container around each one (the first, nameless one is its own);
+    ``key`` tells its path. A token is a container's number, or its complement where it ends.
     """
-    weight: Counter[tuple[str, ...]] = Counter()
-    for steps, size in paths:
-        for i, step in enumerate(steps, 1):
-            if step.split(".")[0] in ("article", "main"):
-                weight[tuple(steps[:i])] += size
-    return list(max(weight, key=lambda p: (not any(is_aside(s, False) for s in p), weight[p], -len(p)), default=()))
+
+    parent: list[int] = field(default_factory=lambda: [0])
+    element: list[str] = field(default_factory=lambda: [""])
+    names: list[str] = field(default_factory=lambda: [""])
+    key: list[int] = field(default_factory=lambda: [0])
+    blocks: list[tuple[int, str]] = field(default_factory=list)
+    #: The tokens in page order, and how many of them stand before each block.
+    tokens: list[int] = field(default_factory=list)
+    before: list[int] = field(default_factory=list)
 
 
-def read_page(page: str) -> list[tuple[str, list[str]]]:
-    """Every container region with its path and the text blocks directly in it, in page order."""
-    path: list[str] = []
-    regions: list[tuple[str, list[str]]] = []
-    block: list[str] = []
+def read_page(text: str) -> Page:
+    """Take a page apart; elements that are never closed end with the one around them."""
+    page, path, opened, block, at = Page(), [0], Counter(), [], 0
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(block)).split())
+        words = " ".join(html.unescape("".join(block)).split())
         block.clear()
-        if text:
-            where = "/".join(path)
-            if not regions or regions[-1][0] != where:
-                regions.append((where, []))
-            regions[-1][1].append(text)
-
-    for sign, element, before in pieces(page):
-        block.append(before)
-        if element == "br":
-            block.append(" ")
-        if sign:
-            close_block()
-        if sign == "+":
-            path.append(element)
-            regions.append(("/".join(path), []))
-        elif sign == "-":
-            for i in reversed(range(len(path))):
-                if path[i].split(".")[0] == element:
-                    del path[i:]
+        if words:
+            page.blocks.append((path[-1], words))
+            page.before.append(len(page.tokens))
+
+    for m in _TOKEN.finditer(text):
+        block.append(text[at:m.start()])
+        at, name = m.end(), (m[3] or "").lower()
+        if name not in CONTAINERS or m[2] not in ("", "/"):
+            if name == "br":
+                block.append(" ")
+            elif name and name not in INLINE:
+                close_block()
+            continue
+        close_block()
+        if not m[2]:
+            names = " ".join(sorted({w for g in _NAMES.findall(m[4]) for w in "".join(g).lower().split()}))
+            digest = blake2b(f"{page.key[path[-1]]} {name} {names}".encode(errors="replace"), digest_size=8).digest()
+            page.parent.append(path[-1])
+            page.element.append(name)
+            page.names.append(names)
+            page.key.append(int.from_bytes(digest, "big", signed=True))
+            path.append(len(page.key) - 1)
+            opened[name] += 1
+            page.tokens.append(path[-1])
+        elif opened[name]:
+            while True:
+                ended = path.pop()
+                opened[page.element[ended]] -= 1
+                page.tokens.append(~ended)
+                if page.element[ended] == name:
                     break
-    return regions
+    block.append(text[at:])
+    close_block()
+    return page
+
+
+def named_aside(names: str) -> bool:
+    """Whether a class, id or role says that an element is side matter, and nothing else ("comment-list", not "login-design")."""
+    for name in names.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | PLACE_NAMES:
+            return True
+    return False
 
 
-def main_blocks(page: str, template: dict[str, bool]) -> list[str]:
-    """The text blocks of all articles of a page, else of its main part, else all that are left.
+def text_owners(page: Page) -> tuple[list[bool], list[int]]:
+    """For each container: whether it is side matter, and how clearly it is marked as main text.
 
-    ``template`` maps the paths of the host's template to whether their slot holds the
-    same text on all pages; such text is left out, and so are menus, notices and the like.
+    The marks are 3 for an article in the main part, 2 for another article, 1 for the main
+    part, and 0. What stands around the page's main article is never side matter; that is
+    the longest article, those outside of side matter first.
     """
-    regions = read_page(page)
-    texts: list[tuple[str, list[str]]] = []
-    way = way_to_article([(path.split("/"), sum(map(len, blocks))) for path, blocks in regions if blocks])
-    for path, blocks in regions:
-        steps = path.split("/") if path else []
-        if blocks and not any(is_aside(s, any(t.split(".")[0] in ("article", "main") for t in steps[:i]))
-                              for i, s in enumerate(steps) if steps[:i + 1] != way[:i + 1]):
-            if not (template.get(path) and sum(map(len, blocks)) <= FIXED_TEXT_MOST and "article" not in path):
-                texts.append((path, blocks))
-    def within(element: str, among: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
-        return [(p, blocks) for p, blocks in among if any(s.split(".")[0] == element for s in p.split("/"))]
-
-    main = within("main", texts)
-    # Everything that is left belongs to the text, unless the page marks its articles or its main part.
-    chosen = within("article", main) or within("article", texts) or main or texts
-    return [b for _, blocks in chosen for b in blocks]
-
-
-def host_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host: ``host`` and ``template``, an array of (path, fixed).
-
-    Occurrence vectors are compared through a sum over pages that merges in any
-    order, so no page list is ever gathered. Paths on fewer than the required share
-    of pages are dropped, which bounds a template by the tags of a few pages.
+    count = len(page.parent)
+    size, own, inside, mark = [0] * count, [False] * count, [False] * count, [0] * count
+    for owner, text in page.blocks:
+        size[owner] += len(text)
+    for i in range(count - 1, 0, -1):
+        size[page.parent[i]] += size[i]
+    for i in range(1, count):
+        element, around = page.element[i], page.parent[i]
+        mark[i] = mark[around]
+        if element == "article":
+            mark[i] = 2 + mark[around] % 2
+        elif element == "main":
+            mark[i] = mark[around] or 1
+        elif element not in ("html", "body"):
+            own[i] = element in ASIDES or element == "header" and not mark[around] or named_aside(page.names[i])
+        inside[i] = own[i] or inside[around]
+    articles = [i for i in range(1, count) if page.element[i] in ("article", "main") and size[i]]
+    i = max(articles, key=lambda i: (not inside[i], size[i], -i), default=0)
+    while i:
+        own[i] = False
+        i = page.parent[i]
+    for i in range(1, count):
+        inside[i] = own[i] or inside[page.parent[i]]
+    return inside, mark
+
+
+def slots(page: Page, template: dict[int, int]) -> list[int]:
+    """The slot of each block: the last token of the template before it (its path's key, turned over where it ends)."""
+    found, slot, at = [], 0, 0
+    for before in page.before:
+        for token in page.tokens[at:before]:
+            key = page.key[token if token >= 0 else ~token]
+            if key in template:
+                slot = key if token >= 0 else ~key
+        at = before
+        found.append(slot)
+    return found
+
+
+def main_blocks(text: str, template: dict[int, int], fixed: frozenset[int] = frozenset()) -> list[str]:
+    """The text blocks of all articles of a page, else of its main part, else all that are its own.
+
+    ``template`` holds the tokens of the host's template and ``fixed`` the slots with the
+    same text on all pages.
+    """
+    page = read_page(text)
+    aside, mark = text_owners(page)
+    left = [i for i, (owner, _) in enumerate(page.blocks) if not aside[owner]]
+    best = max((mark[page.blocks[i][0]] for i in left), default=0)
+    if best:
+        return [page.blocks[i][1] for i in left if mark[page.blocks[i][0]] == best]
+    slot = slots(page, template) if fixed else []
+    own = [i for i in left if slot[i] not in fixed] if fixed else left
+    # A page without anything of its own has nothing but its template to tell.
+    return [page.blocks[i][1] for i in own or left]
+
+
+def digest(*parts: object) -> int:
+    """A 64-bit number that tells sequences apart."""
+    return int.from_bytes(blake2b(repr(parts).encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def class_places(page: Page, template: dict[int, int]) -> dict[int, int | None]:
+    """For each class on the page, a digest of its tokens' order and of the template's container around them.
+
+    A class that occurs several times must repeat the same order each time; its digest is
+    None otherwise.
+    """
+    found: dict[int, list[tuple[int, int]]] = {}
+    # The nearest container of the template around each one, and the nearest of another class.
+    around, outer = [0] * len(page.key), [0] * len(page.key)
+    for i in range(1, len(page.key)):
+        parent, own = page.parent[i], template.get(page.key[i])
+        around[i] = parent if page.key[parent] in template else around[parent]
+        outer[i] = around[i] if template.get(page.key[around[i]]) != own else outer[around[i]]
+        if own is not None:
+            found.setdefault(own, []).append((page.key[i], page.key[outer[i]]))
+    places: dict[int, int | None] = {}
+    for name, tokens in found.items():
+        cycle = len(set(tokens))
+        places[name] = digest(tokens[:cycle]) if tokens == tokens[:cycle] * (len(tokens) // cycle) else None
+    return places
+
+
+def candidate_classes(pages: DataFrame) -> DataFrame:
+    """The equivalence classes of each host: ``host``, ``keys`` and ``classes``, the class of each key.
+
+    Occurrence vectors are compared through a sum over pages that merges in any order, so no
+    page list is ever gathered. Tokens on fewer than the required share of pages are
+    dropped, which bounds a template by the tokens of a few pages.
     """
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-            rows = []
-            for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "_html"))):
-                times, said = Counter(), {}
-                for path, blocks in read_page(text):
-                    times[path] += not said.get(path) or bool(blocks)
-                    said[path] = said.get(path, "") + "\n".join(blocks)
-                rows += [(host, page, path, n, said[path][:FIXED_TEXT_MOST + 1]) for path, n in times.items()]
+            rows = [(host, number, key, times)
+                    for host, number, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "_html")))
+                    for key, times in Counter(read_page(text).key[1:]).items()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [()] * 5, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string()))],
-                names=["host", "page", "path", "times", "said"])
+                zip(*rows) if rows else [()] * 4, (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                names=["host", "page", "key", "times"])
         return count
 
-    found = map_texts(pages.select("host", "page", "_html"), "_html",
-                      "host string, page long, path string, times long, said string", make)
-    said = F.xxhash64("said")
-    tags = found.groupBy("host", "path").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"),
-        F.max("times").alias("most"), (F.min(said) == F.max(said)).alias("fixed"))
-    classes = (tags.where("most = 1").groupBy("host", "vector", "pages")
-               .agg(F.collect_list(F.struct("path", F.expr("fixed and pages > 2").alias("fixed"))).alias("tags")))
+    found = map_texts(pages.select("host", "page", "_html"), "_html", "host string, page long, key long, times long", make)
+    vectors = found.groupBy("host", "key").agg(F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"))
     sizes = pages.groupBy("host").agg(F.count("*").alias("all"))
-    return (classes.join(sizes, "host").where((F.col("pages") > 1) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all")))
-            .groupBy("host").agg(F.flatten(F.collect_list("tags")).alias("template")))
+    return (vectors.join(sizes, "host").where((F.col("pages") >= FIXED_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all")))
+            .groupBy("host").agg(F.collect_list(F.struct("key", "vector")).alias("t"))
+            .select("host", F.col("t.key").alias("keys"), F.col("t.vector").alias("classes")))
 
 
-def with_templates(pages: DataFrame) -> DataFrame:
-    """Add the ``template`` of its host to every page, null if there is none.
+def fixed_slots(pages: DataFrame) -> DataFrame:
+    """Per host, the slots after tokens of valid classes that hold the same text on all their pages, as ``fixed``.
 
-    Templates go to the pages while they are small together. Otherwise both meet by
-    host and part, so that a host with very many pages is no single task's work.
+    ``pages`` come with their host's candidate classes.
+    """
+
+    def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+        def look(batch: pa.RecordBatch) -> pa.RecordBatch:
+            rows = []
+            for host, text, keys, classes in zip(*(batch.column(c).to_pylist() for c in ("host", "_html", "keys", "classes"))):
+                if not keys:
+                    continue
+                template, page = dict(zip(keys, classes)), read_page(text)
+                rows += [(host, name, None, place, None) for name, place in class_places(page, template).items()]
+                said: dict[int, list[str]] = {}
+                for slot, (_, block) in zip(slots(page, template), page.blocks):
+                    said.setdefault(slot, []).append(block)
+                whole = digest(page.blocks)
+                rows += [(host, template[slot if slot in template else ~slot], slot, digest(blocks), whole)
+                         for slot, blocks in said.items() if slot in template or ~slot in template]
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, kinds)],
+                                              names=["host", "class", "slot", "said", "page"])
+        return look
+
+    seen = map_texts(pages.select("host", "_html", "keys", "classes"), "_html",
+                     "host string, class long, slot long, said long, page long", make)
+    same = (F.min("said") == F.max("said")) & (F.count("said") == F.count("*"))
+    kept = (seen.groupBy("host", "class", "slot").agg(same.alias("same"), F.approx_count_distinct("page").alias("pages"))
+            .where("same"))
+    valid = kept.where("slot is null").select("host", "class")
+    return (kept.where(F.col("slot").isNotNull() & (F.col("pages") >= FIXED_PAGES)).join(valid, ["host", "class"], "left_semi")
+            .groupBy("host").agg(F.collect_list("slot").alias("fixed")))
+
+
+def with_hosts(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the columns of ``templates``, arrays of numbers for each host, to every page; null if its host has none.
+
+    Templates go to the pages while they are small together. Otherwise both meet by host
+    and part, so that a host with very many pages is no single task's work.
     """
-    checkpoint_root(pages.sparkSession)
-    templates = host_templates(pages).checkpoint()
-    length = F.aggregate("template", F.lit(0).cast("long"), lambda n, tag: n + F.length(tag["path"]))
-    if (templates.agg(F.sum(length)).first()[0] or 0) <= BROADCAST_CHARACTERS:
+    numbers = sum((F.size(c) for c in templates.columns if c != "host"), F.lit(0))
+    if (templates.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS:
         return pages.join(F.broadcast(templates), "host", "left")
     copies = templates.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
-    return pages.withColumn("part", F.pmod("page", F.lit(HOST_PARTS))).join(copies, ["host", "part"], "left")
+    return pages.withColumn("part", F.pmod("page", F.lit(HOST_PARTS))).join(copies, ["host", "part"], "left").drop("part")
 
 
 def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame:
@@ -207,19 +300,22 @@ def extract_main_text(df: DataFrame, key: str, url: str, page: str) -> DataFrame
     text; a page without a host or whose host has no template is read by itself.
     """
     ship_package(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     pages = df.select(F.col(key).alias("_id"), F.col(url).alias("_url"), host.alias("host"),
                       F.coalesce(F.col(page), F.lit("")).alias("_html"), F.xxhash64(key, url).alias("page"))
     kinds = [df.schema[c].dataType.simpleString() for c in (key, url)]
+    classes = candidate_classes(pages.where("host != ''")).checkpoint()
+    fixed = fixed_slots(with_hosts(pages.where("host != ''"), classes)).join(classes, "host").checkpoint()
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         def extract(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = ["\n\n".join(main_blocks(text, {t["path"]: t["fixed"] for t in template or ()}))
-                     for text, template in zip(batch.column("_html").to_pylist(), batch.column("template").to_pylist())]
+            texts = ["\n\n".join(main_blocks(text, dict(zip(keys or (), names or ())), frozenset(same or ())))
+                     for text, keys, names, same in zip(*(batch.column(c).to_pylist() for c in ("_html", "keys", "classes", "fixed")))]
             return pa.RecordBatch.from_arrays(
                 [batch.column("_id"), batch.column("_url"), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], names=[key, url, "text", "n_chars"])
         return extract
 
-    joined = with_templates(pages).select("_id", "_url", "_html", "template")
+    joined = with_hosts(pages, fixed).select("_id", "_url", "_html", "keys", "classes", "fixed")
     return map_texts(joined, "_html", f"`{key}` {kinds[0]}, `{url}` {kinds[1]}, text string, n_chars long", make)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import time
 
 import numpy as np
 import pytest
@@ -44,9 +45,9 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, 300: 200, 200: 200}
 
 
-@pytest.mark.parametrize("characters", [page_text.BROADCAST_CHARACTERS, 0])
-def test_articles_are_found_with_and_without_template(spark, monkeypatch, characters):
-    monkeypatch.setattr(page_text, "BROADCAST_CHARACTERS", characters)
+@pytest.mark.parametrize("numbers", [page_text.BROADCAST_NUMBERS, 0])
+def test_articles_are_found_with_and_without_template(spark, monkeypatch, numbers):
+    monkeypatch.setattr(page_text, "BROADCAST_NUMBERS", numbers)
     # Pages made up for this test: one host marks its article, the other has only plain divisions.
     def body(i):
         return [f"Title {i} & more", f"First  paragraph of text {i} " + "lorem " * 40, "Same line on all pages.", f"Last {i}."]
@@ -87,3 +88,47 @@ def test_text_in_several_regions_is_kept_whole():
         lead.strip(), body.strip()]
     assert page_text.main_blocks("<main><div><article>One</article></div><section><article>Two, longer</article></section></main>",
                                  {}) == ["One", "Two, longer"]
+
+
+def test_names_of_side_matter_must_say_nothing_else():
+    # Pages made up for this test.
+    for name in ("login-design", "search-tips", "social-history", "share-price"):
+        page = f"<article><h1>Title</h1><section class='{name}'><p>Body text</p></section><div class='comment-list'>Me too</div></article>"
+        assert page_text.main_blocks(page, {}) == ["Title", "Body text"]
+
+
+@pytest.mark.parametrize("numbers", [page_text.BROADCAST_NUMBERS, 0])
+def test_template_slots_hold_no_main_text(spark, monkeypatch, numbers):
+    monkeypatch.setattr(page_text, "BROADCAST_NUMBERS", numbers)
+
+    # Pages made up for this test: nothing but plain divisions with names that say nothing.
+    def page(i: int) -> str:
+        extra = "<div class=x7>Seen on some pages</div>" if i % 2 else ""
+        items = "".join(f"<ul class=x5><li>Point {k} of {i}</ul>" for k in range(i % 4))
+        return (f"<html><body><div class=x1><div class=x2>Home</div><div class=x2>All texts</div></div>{extra}"
+                f"<div class=x3>Buy now!</div><div class=x4><h1>Text {i}</h1><p>Long story {i}<p>The same license everywhere.{items}</div>"
+                f"<div class=x6>{'All rights reserved. ' * 20}</div></body></html>")
+
+    rows = [(i, f"http://h.example.com/{i}", page(i)) for i in range(8)] + [(20 + i, f"http://copies.example.com/{i}", page(1)) for i in range(5)]
+    got = {r["page_id"]: r["text"].split("\n\n") for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html").collect()}
+    for i in range(8):
+        assert got[i] == [f"Text {i}", f"Long story {i}", "The same license everywhere.", *[f"Point {k} of {i}" for k in range(i % 4)]]
+    # Copies of one page do not show what is template.
+    assert all({"Text 1", "Long story 1", "Point 0 of 1"} <= set(got[20 + i]) for i in range(5))
+
+
+def test_classes_need_one_order_and_one_place():
+    one, other = (page_text.read_page(t) for t in ("<div id=a></div><div id=b></div>", "<div id=b></div><div id=a></div>"))
+    template = dict.fromkeys(one.key[1:], 1)
+    assert page_text.class_places(one, template)[1] != page_text.class_places(other, template)[1]
+    uneven = page_text.read_page("<div id=a></div><div id=b></div><div id=b></div><div id=a></div>")
+    assert page_text.class_places(uneven, template) == {1: None}
+
+
+def test_deep_and_broken_pages_take_little_time():
+    start = time.perf_counter()
+    assert len(page_text.main_blocks("<div>x" * 10_000, {}, frozenset([1]))) == 10_000
+    page = page_text.read_page("<div>" * 10_000 + "</section>" * 10_000)
+    page_text.class_places(page, dict.fromkeys(page.key, 7))
+    assert time.perf_counter() - start < 5
