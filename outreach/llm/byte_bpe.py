@@ -5,7 +5,9 @@ once. Words of similar length form a padded matrix of token ids. In every round
 each row merges its leftmost pair of lowest rank, found through a hashed table
 of all pairs that form a token; finished rows leave the matrix.
 
-Words are told apart by 64-bit hashes within one task.
+Words are told apart by 64-bit hashes within one task. Whatever was encoded is decoded
+again at once; if it differs from the text, two words share a hash, and the texts are
+encoded by the words themselves.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame
 from outreach.llm.frames import map_texts
 from outreach.llm.words import hash_ranges, text_bytes
 
-#: Words above this many bytes are merged through a heap instead of the matrix.
-LONGEST_ROW = 64
+#: Words above this many bytes are merged through a heap, as a matrix would take time with their square.
+LONGEST_ROW = 512
+#: Places of a matrix.
+MATRIX_CELLS = 1 << 19
 #: Encoded words that a task remembers.
 WORDS_KEPT = 300_000
 _NONE = np.int32(1 << 30)
@@ -152,6 +156,9 @@ class ByteBpe:
         self.ids = {token: i for i, token in enumerate(tokens)}
         self.single = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         self.pairs = PairTable(tokens)
+        self.token_sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._forget()
 
     def _forget(self) -> None:
@@ -183,12 +190,22 @@ class ByteBpe:
             at = np.searchsorted(self.known, keys)
         at = self.places[at][which]
         sizes = self.sizes[at]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        return gather_ranges(self.flat, self.starts[at], sizes), total[np.searchsorted(words, cuts)]
+        ids = gather_ranges(self.flat, self.starts[at], sizes)
+        if not np.array_equal(self.decode(ids), raw):
+            self._forget()
+            ids, sizes = self._encode_by_bytes(raw.tobytes(), words.tolist(), ends.tolist())
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(words, cuts)]
+
+    def _encode_by_bytes(self, data: bytes, starts: list[int], ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and their number for each word, without any hashes."""
+        places: dict[bytes, int] = {}
+        at = np.array([places.setdefault(data[a:b], len(places)) for a, b in zip(starts, ends)], np.int64)
+        flat, sizes = self.encode_words(list(places))
+        return gather_ranges(flat, (np.cumsum(sizes) - sizes)[at], sizes[at]), sizes[at]
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return gather_ranges(self.token_bytes, self.token_starts[ids], self.token_sizes[ids])
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and their number for each word.
@@ -208,7 +225,7 @@ class ByteBpe:
         at = 0
         while at < len(rows):
             width = (int(lengths[rows[at]]) + 1) // 2 * 2
-            to = min(int(np.searchsorted(lengths[rows], width, "right")), at + 8_192)
+            to = min(int(np.searchsorted(lengths[rows], width, "right")), at + max(1, MATRIX_CELLS // width))
             part = rows[at:to]
             ids, sizes[part] = self._merge_rows([words[i] for i in part], lengths[part], width)
             found.append((part, ids))
@@ -298,9 +315,9 @@ def encode_documents(df: DataFrame, key: str, text: str, rank_file: str) -> Data
 
         def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
             flat, cuts = bpe.encode(batch.column(text))
-            decoded = [bpe.decode(flat[a:b].tolist()) for a, b in zip(cuts[:-1], cuts[1:])]
-            return pa.RecordBatch.from_arrays(
-                [batch.column(key), id_lists(flat, cuts), pa.array(decoded, pa.binary())], names=[key, "ids", "decoded"])
+            ends = np.concatenate([[0], np.cumsum(bpe.token_sizes[flat])])[cuts].astype(np.int32)
+            decoded = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(bpe.decode(flat))])
+            return pa.RecordBatch.from_arrays([batch.column(key), id_lists(flat, cuts), decoded], names=[key, "ids", "decoded"])
 
         return encode
 
