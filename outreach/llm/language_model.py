@@ -9,10 +9,12 @@ their weights are averaged several times on the way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ from outreach.session import checkpoint_root
 
 #: Symbols that are worth a training task of their own.
 TASK_SYMBOLS = 3_000_000
-#: Tasks that train at the same time; more text makes them longer.
-MOST_TASKS = 256
+#: Up to this many tasks, each has few symbols. More text then makes them longer, up to the symbols below,
+#: and beyond that there are more tasks.
+SHORT_TASKS, LONG_TASK_SYMBOLS = 256, 200_000_000
 #: Parts of the training text after each of which the weights are averaged.
 ROUNDS = 4
 #: Words with a symbol of their own.
@@ -86,7 +89,8 @@ def learn(model: RecurrentModel, runs: DataFrame, total: int) -> None:
 
     A corpus that is small enough for one task is learned there, in several passes.
     """
-    tasks = int(min(MOST_TASKS, max(1, total // TASK_SYMBOLS)))
+    tasks = int(max(1, min(SHORT_TASKS, total // TASK_SYMBOLS), total // LONG_TASK_SYMBOLS))
+    groups = math.isqrt(tasks)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size, seen = [], 0, 0
@@ -109,13 +113,20 @@ def learn(model: RecurrentModel, runs: DataFrame, total: int) -> None:
             fit()
         if seen + size:
             weights = np.concatenate([w.ravel() for w in model.weights.values()])
-            yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([seen + size])],
-                                             names=["weights", "size"])
+            yield pa.RecordBatch.from_arrays([
+                pa.array([TaskContext.get().partitionId() % groups]), pa.array([weights.tobytes()], pa.binary()),
+                pa.array([seen + size])], names=["part", "weights", "size"])
+
+    def average(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_pylist()
+        mean = np.average([np.frombuffer(w, np.float32) for w in table.column("weights").to_pylist()], 0, sizes)
+        return pa.table({"weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary()), "size": [sum(sizes)]})
 
     for i in range(ROUNDS if tasks > 1 else 1):
         speed = 0.012 * (1 - i / ROUNDS)
         part = runs.where(F.col("round") == i) if tasks > 1 else runs
-        learned = part.select("symbols").repartition(tasks).mapInArrow(train, "weights binary, size long").collect()
+        learned = (part.select("symbols").repartition(tasks).mapInArrow(train, "part long, weights binary, size long")
+                   .groupBy("part").applyInArrow(average, "weights binary, size long").collect())
         if learned:
             mean = np.average([np.frombuffer(r["weights"], np.float32) for r in learned], 0, [r["size"] for r in learned])
             cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
@@ -149,10 +160,12 @@ def score_documents(df: DataFrame, key: str, text: str, held_out: Column) -> Dat
     worth[names] = np.log10(exact + 1.0)
     seen = np.zeros(len(words) + 1)
     seen[names] = exact > 0
-    shared = spark.sparkContext.broadcast((model, frequent, names, worth, seen))
+    # Plain values, so that workers need not import this package to read them.
+    shared = spark.sparkContext.broadcast((vars(model), frequent, names, worth, seen))
 
     def ask(batch: pa.RecordBatch):
-        model, frequent, names, worth, seen = shared.value
+        state, frequent, names, worth, seen = shared.value
+        model = RecurrentModel.restored(state)
         keys, cuts = with_ends(hash_words(batch.column("_text")))
         symbols, sizes = symbols_of(keys, frequent, names), np.diff(cuts)
         owner = np.repeat(np.arange(len(sizes)), sizes)

@@ -54,6 +54,13 @@ class RecurrentModel:
             "symbol": small(len(padded), width),
             "symbol_bias": np.log(np.maximum(padded, 1e-9)).astype(np.float32)}
 
+    @classmethod
+    def restored(cls, state: dict) -> RecurrentModel:
+        """A model from the ``vars`` of another."""
+        model = cls.__new__(cls)
+        vars(model).update(state)
+        return model
+
     def _step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         h, w = self.width, self.weights
         given, past = w["input"][symbols], state @ w["state"]
@@ -110,11 +117,13 @@ class RecurrentModel:
     def fit(self, stream: np.ndarray, windows: int = 2_000, streams: int = 64, window: int = 24,
             rate: float = 0.006) -> None:
         """Learn from texts laid end to end, by backpropagation through about ``windows`` windows of symbols."""
-        length = (len(stream) - 1) // streams
+        length = -(-(len(stream) - 1) // streams)
         if length < 1:
             return
-        given = stream[:streams * length].reshape(streams, length).T
-        wanted = stream[1:streams * length + 1].reshape(streams, length).T
+        # The last streams are filled up with ends, whose followers (-1) teach nothing.
+        spare = streams * length + 1 - len(stream)
+        given = np.append(stream[:-1], np.full(spare, END, stream.dtype)).reshape(streams, length).T
+        wanted = np.append(stream[1:], np.full(spare, -1, stream.dtype)).reshape(streams, length).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         passes = max(1, round(windows / -(-length // window)))
@@ -139,17 +148,20 @@ class RecurrentModel:
             before.append(state)
             state, *rest = self._step(symbols, state)
             saved.append((state, *rest))
-        states, targets = np.concatenate([s[0] for s in saved]), wanted.ravel()
+        states, targets = np.concatenate([s[0] for s in saved]), np.maximum(wanted.ravel(), 0)
+        taught = (wanted.ravel() >= 0)[:, None]
         rows = np.arange(len(targets))
         classes = (targets + CLASS_SIZE - 1) // CLASS_SIZE
         error = np.exp(_log_softmax(states @ w["class"] + w["class_bias"]))
         error[rows, classes] -= 1
+        error *= taught
         slopes = {"class": states.T @ error, "class_bias": error.sum(0),
                   "symbol": np.zeros_like(w["symbol"]), "symbol_bias": np.zeros_like(w["symbol_bias"])}
         back = error @ w["class"].T
         for at, symbols in self._members(classes):
             error = np.exp(_log_softmax(states[at] @ w["symbol"][symbols].T + w["symbol_bias"][symbols]))
             error[np.arange(len(at)), targets[at] - symbols.start] -= 1
+            error *= taught[at]
             slopes["symbol"][symbols], slopes["symbol_bias"][symbols] = error.T @ states[at], error.sum(0)
             back[at] += error @ w["symbol"][symbols]
         back = back.reshape(len(given), -1, h)
@@ -165,4 +177,4 @@ class RecurrentModel:
             inputs.append(np.hstack([gates, fresh_slope]))
             later = (change * keep + through @ w["state"].T) * (given[t] != END)[:, None]
         slopes["input"] = _row_sums(np.concatenate(inputs[::-1]), given.ravel(), self.symbols)
-        return {k: v / len(targets) for k, v in slopes.items()}, state
+        return {k: v / max(1, int(taught.sum())) for k, v in slopes.items()}, state

@@ -176,10 +176,11 @@ def score_texts(df: DataFrame, text: str, model: SentenceModel) -> DataFrame:
     except earlier ones of those two names.
     """
     kept = [c for c in df.columns if c not in ("score", "offending")]
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, so that workers need not import this package to read them.
+    shared = df.sparkSession.sparkContext.broadcast((model.words, model.weights, model.bias))
 
     def make() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-        model = shared.value
+        model = SentenceModel(*shared.value)
 
         def score(batch: pa.RecordBatch) -> pa.RecordBatch:
             raw, cuts = text_bytes(batch.column(text))

@@ -6,6 +6,9 @@ import hashlib
 import math
 import os
 import re
+import subprocess
+import sys
+import time
 import zlib
 from collections import Counter
 
@@ -218,11 +221,14 @@ def test_identifiers_keep_their_places(spark, docs, empty):
         (a, _, b), = identifiers.disguised_identifiers(text, plain_part)
         assert text[a:b] == text[3:-4] and len(plain_part) == 1
         assert identifiers.masked(text, [*plain_part, (a, 0, b)]) == "to [email] now"
-    for text in ("anna at firma dot it", "john at example.com", "john dot smith at example dot com", "jo at mail.firma dot museum"):
+    for text in ("anna at firma dot it", "john at example[.]com", "john dot smith at example dot com", "jo at mail.firma dot museum",
+                 "ana arroba firma punto es", "jean (arobase) firma (point) fr"):
         (a, _, b), = identifiers.disguised_identifiers(f"reach me at {text}, please", [])
         assert f"reach me at {text}, please"[a:b] == text
     for clean in ("look at example.com", "see us at www.example.com", "He was at home.The dog slept at 3.5 or at 10.30am",
-                  "a red dot at the door", "stare at polka dot dresses", "we met at noon and looked at the dot on the map", "one two three", "Привет, как дела? über"):
+                  "a red dot at the door", "stare at polka dot dresses", "we met at noon and looked at the dot on the map", "one two three", "Привет, как дела? über",
+                  "He sells at shop.example on Mondays.", "I teach at mit.edu", "We ate at joes.com", "She smiled at polka dot dresses",
+                  "1 one 2 two 3 three 4 four 5 five", "3 dot 5 and 2 point 4"):
         assert identifiers.disguised_identifiers(clean, []) == []
     assert identifiers.masked(plain, spans).startswith("Mail [email] or [phone], host [ip] not")
     assert identifiers.find_identifiers(docs, "doc_id", "text").count() == len(odd_rows())
@@ -231,6 +237,77 @@ def test_identifiers_keep_their_places(spark, docs, empty):
     assert identifiers.find_identifiers(empty, "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("text, kind, found", [
+    ("host 192[.]168[.]1[.]1 is up", "ip", "192[.]168[.]1[.]1"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "ip", "192 dot 168 dot 1 dot 1"),
+    ("card 4111 1111 1111 one one one one thanks", "card", "4111 1111 1111 one one one one"),
+    ("call 555 five five five 0199 now", "phone", "555 five five five 0199"),
+    ("null eins sieben null fünf fünf fünf null eins zwei bitte", "phone", "null eins sieben null fünf fünf fünf null eins zwei"),
+    ("to ΑNNA@site.example now", "email", "ΑNNA@site.example")])
+def test_disguises(text, kind, found):
+    # The identifiers are made up for this test.
+    hidden = identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text))
+    assert [(identifiers.KINDS[k], text[a:b]) for a, k, b in hidden] == [(kind, found)]
+
+
+def test_plain_identifiers_match_their_patterns():
+    """Strings made of the characters that identifiers consist of, against the patterns as they are stated."""
+    def fits(kind, found):
+        digits = re.sub(r"[^0-9]", "", found)
+        return {"email": True, "ip": all(int(p) <= 255 for p in found.split(".") if kind == "ip"),
+                "card": 14 <= len(digits) <= 19 and identifiers.luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
+
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    rng = np.random.default_rng(6)
+    for letters, size in (("0125a.@ -+", 24), ("0123456789 -", 30), ("01(). -+", 30), ("12.", 30)):
+        for _ in range(8_000):
+            text = "".join(rng.choice(list(letters), size))
+            want = sorted((m.start(), identifiers.KINDS.index(k), m.end()) for k, p in patterns.items()
+                          for m in re.finditer(p, text) if fits(k, m[0]))
+            assert identifiers.plain_identifiers(text) == want
+
+
+def test_long_runs_of_digits_take_little_time():
+    start = time.perf_counter()
+    for text in ("0" * 5_000 + ".1.1.1", "1" * 1_000_000 + ".", "1 " * 200_000, "one " * 100_000):
+        identifiers.disguised_identifiers(text, identifiers.plain_identifiers(text))
+    assert time.perf_counter() - start < 10
+
+
+def test_words_with_the_same_hash_are_told_apart():
+    # Swapped halves of the Thue-Morse sequence have equal polynomial hashes modulo a power of two.
+    turns = [bin(i).count("1") % 2 for i in range(1_024)]
+    words = ["".join("ab"[t ^ flip] for t in turns) for flip in (0, 1)]
+    tokens = byte_bpe.read_ranks(tokenizer("byte_bpe_multi_50k.tiktoken"))
+    bpe = byte_bpe.ByteBpe(tokens, byte_bpe.character_classes())
+    import tiktoken
+    known = tiktoken.Encoding("test", pat_str=r"\p{L}+|[^\p{L}]+", mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    for texts in (words, [words[1]], [words[0], "", words[0]]):
+        flat, cuts = bpe.encode(pa.array(texts))
+        assert [flat[a:b].tolist() for a, b in zip(cuts[:-1], cuts[1:])] == known.encode_ordinary_batch(texts)
+
+
+def test_models_reach_workers_from_any_folder(tmp_path):
+    """Python starts in another folder, so workers cannot import the package by its place."""
+    code = """
+import sys
+sys.path.append(sys.argv[1])
+from outreach.session import build_session
+from outreach.llm import language_model, toxicity
+from pyspark.sql import functions as F
+spark = build_session(master="local[2]", shuffle_partitions=2)
+rows = spark.createDataFrame([(i, "some words " * i) for i in range(20)], "k long, t string")
+labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "k long, toxic int")
+print(toxicity.score_texts(rows, "t", toxicity.learn(rows, labels, "k", "t", "toxic")).count(),
+      language_model.score_documents(rows, "k", "t", F.col("k") % 7 == 2).count())
+"""
+    repo = os.path.dirname(os.path.dirname(toxicity.__file__)) + "/.."
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH" and not k.startswith("PYSPARK_GATEWAY")}
+    done = subprocess.run([sys.executable, "-c", code, repo], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert done.stdout.split()[-2:] == ["20", "20"], done.stderr[-2_000:]
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark, docs, empty):
     # "grumbleword" stands for an insult in texts made up for this test.
     def text(i):
