@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RETRYABLE_STATUS = (429, 500, 502, 503, 504)
+TOO_MANY_REQUESTS = 429
+RETRYABLE_STATUS = (TOO_MANY_REQUESTS, 500, 502, 503, 504)
 SUCCESS_BELOW = 400
 
 SUCCESS, RETRY, CLIENT_ERROR = "success", "retry", "client_error"

@@ -52,6 +52,10 @@ class SendSettings:
     - ``concurrency``: requests in flight at once (one per partition).
     - ``wave_size``: batches per committed wave, the most that a crash can repeat.
     - ``breaker_threshold``: failed batches in a row that stop sending; ``None`` never stops.
+    - ``common_pause``: when the provider turns one request down as too many (429), all
+      requests in flight wait with it. They then go in step, so a slow one holds up the others,
+      and the cluster needs ``concurrency`` free cores at once. If one task is lost, the whole
+      wave counts as lost.
     - ``sleep``: how to wait between tries (tests pass a no-op).
     - ``seed``: fixes the jitter of the waits, for repeatable runs.
     - ``dedupe_input``: send each renter once and count its repeated audience
@@ -64,6 +68,7 @@ class SendSettings:
     concurrency: int = 1
     wave_size: int = WAVE_SIZE
     breaker_threshold: int | None = None
+    common_pause: bool = False
     sleep: Callable[[float], None] = time.sleep
     seed: int | None = None
     dedupe_input: bool = True
@@ -84,7 +89,7 @@ def plan_send(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaig
               run_dir: str, batch_size: int = BATCH_SIZE,
               dedupe_input: bool = True) -> dict[str, DataFrame]:
     """Write the split, the batch assignment and the payloads; return them read back."""
-    split = split_already_sent(audience, ledger_store.read_ledger(spark, ledger_dir), campaign_id)
+    split = split_already_sent(audience, ledger_store.read_ledger(spark, ledger_dir, campaign_id), campaign_id)
     split.write.mode("errorifexists").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     if split.where(~F.col("already_sent") & F.col("renter_id").isNull()).limit(1).count():
@@ -157,9 +162,10 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
                                target, run_id=run_dir, wave=wave,
                                concurrency=settings.concurrency, max_retries=settings.max_retries,
                                breaker_threshold=settings.breaker_threshold, sleep=settings.sleep,
-                               seed=settings.seed)
-        ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(out),
-                                 campaign_id=campaign_id)
+                               seed=settings.seed, common_pause=settings.common_pause)
+        # Each renter is in one batch, and none was in the ledger when the send was planned.
+        ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(out), campaign_id=campaign_id,
+                                 checked=not settings.dedupe_input)
         waves.append(wave)
         if settings.breaker_threshold:
             failed, held, any_sent = trailing_failures(out)

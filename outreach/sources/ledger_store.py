@@ -2,9 +2,9 @@
 
 Layout under the ledger folder::
 
-    <ledger>/version=00000/part-*.parquet   first generation, appended to
-    <ledger>/version=00001/...              written by a compaction
-    <ledger>/commits/part-*.parquet         one row per committed generation
+    <ledger>/version=00000/campaign=<digest>/part-*.parquet   first generation, appended to
+    <ledger>/version=00001/...                                written by a compaction
+    <ledger>/commits/part-*.parquet                           one row per committed generation
 
 A generation counts once its row is in ``commits``, which is appended only
 after the generation's own write job has committed. Readers always take the
@@ -12,11 +12,15 @@ newest committed generation; appends go into that generation as new files. A
 compaction writes the next generation in full and then records it, so a
 reader sees the old ledger or the new one, never part of each. Older
 generations are left in place for the operator's retention policy.
+
+Each campaign has a folder of its own, named by a digest of its id (an id may hold
+any character). A send opens the files of its campaign only, however long the ledger is.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +65,29 @@ def current_version(spark: SparkSession, ledger_dir: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The newest committed ledger; an empty, typed ledger if there is none yet."""
+def _read_version(spark: SparkSession, ledger_dir: str, version: int, schema: T.StructType,
+                  campaign_id: str | None = None) -> DataFrame:
+    folder = _version_dir(ledger_dir, version)
+    if campaign_id is None:
+        return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    try:
+        found = spark.read.schema(schema).parquet(f"{folder}/campaign={hashlib.md5(campaign_id.encode()).hexdigest()}")
+    except AnalysisException:  # nothing was sent under this campaign yet
+        return spark.createDataFrame([], schema)
+    return found.where(F.col("campaign_id") == F.lit(campaign_id))
+
+
+def _write_rows(rows: DataFrame, folder: str, mode: str) -> None:
+    (rows.withColumn("campaign", F.md5(F.col("campaign_id").cast("binary")))
+     .write.mode(mode).partitionBy("campaign").parquet(folder))
+
+
+def read_ledger(spark: SparkSession, ledger_dir: str, campaign_id: str | None = None) -> DataFrame:
+    """The newest committed ledger, or one campaign's rows of it; empty but typed if there are none yet."""
     version = current_version(spark, ledger_dir)
     if version is None:
         return spark.createDataFrame([], SENT_LEDGER)
-    return spark.read.schema(SENT_LEDGER).parquet(_version_dir(ledger_dir, version))
+    return _read_version(spark, ledger_dir, version, SENT_LEDGER, campaign_id)
 
 
 def note_run(spark: SparkSession, ledger_dir: str, campaign_id: str, run_dir: str) -> None:
@@ -86,25 +107,22 @@ def noted_runs(spark: SparkSession, ledger_dir: str, campaign_id: str) -> list[s
 
 def start_ledger(spark: SparkSession, ledger_dir: str, rows: DataFrame) -> None:
     """Begin a new ledger with the given rows as they are, repeats and NULL ids included."""
-    (rows.select(*[f.name for f in SENT_LEDGER.fields])
-     .write.mode("errorifexists").parquet(_version_dir(ledger_dir, 0)))
+    _write_rows(rows.select(*SENT_LEDGER.names), _version_dir(ledger_dir, 0), "errorifexists")
     _record_commit(spark, ledger_dir, 0)
 
 
 def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
-                sent_at_col: str = "sent_at", campaign_id: str | None = None) -> None:
+                sent_at_col: str = "sent_at", campaign_id: str | None = None, checked: bool = True) -> None:
     """Append ``(campaign_id, renter_id, sent_at)`` rows for keys the ledger lacks.
 
     Existing rows are never rewritten. NULL ids are refused, since a NULL key
     would match nobody and hide a send. When every row belongs to one known
-    ``campaign_id`` (a send), only that campaign's ledger rows are read: the
-    filter reaches the scan, and since each append and each compacted file is
-    clustered by campaign, the other campaigns' files are skipped on their
-    footer statistics instead of being read on every wave.
+    ``campaign_id`` (a send), only that campaign's files are opened. With ``checked=False``
+    the caller knows that the ledger lacks the keys, and none is opened: a wave of a send
+    then costs the same after any number of waves.
     """
-    ledger = read_ledger(spark, ledger_dir)
+    ledger = read_ledger(spark, ledger_dir, campaign_id) if checked else spark.createDataFrame([], SENT_LEDGER)
     if campaign_id is not None:
-        ledger = ledger.where(F.col("campaign_id") == F.lit(campaign_id))
         sent = sent.where(F.col("campaign_id") == F.lit(campaign_id))
     rows = sent.select(*KEY, F.col(sent_at_col).cast("timestamp").alias("sent_at"))
     if rows.where(F.col("campaign_id").isNull() | F.col("renter_id").isNull()).limit(1).count():
@@ -113,7 +131,7 @@ def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
     earliest = rows.groupBy(*KEY).agg(F.min("sent_at").alias("sent_at"))
     out = fresh.join(earliest, list(KEY), "inner").select(*[f.name for f in SENT_LEDGER.fields])
     version = current_version(spark, ledger_dir)
-    out.write.mode("append").parquet(_version_dir(ledger_dir, 0 if version is None else version))
+    _write_rows(out, _version_dir(ledger_dir, 0 if version is None else version), "append")
     if version is None:
         _record_commit(spark, ledger_dir, 0)
     elif current_version(spark, ledger_dir) != version:
@@ -131,14 +149,11 @@ def compact_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     version = current_version(spark, ledger_dir)
     if version is None:
         return compact(read_ledger(spark, ledger_dir))
-    old = _version_dir(ledger_dir, version)
-    compacted = compact(spark.read.schema(STORED).parquet(old))
-    target = _version_dir(ledger_dir, version + 1)
-    (compacted.select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
-     .repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-     .write.mode("errorifexists").parquet(target))
+    compacted = compact(_read_version(spark, ledger_dir, version, STORED))
+    _write_rows(compacted.select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
+                .repartitionByRange(*KEY).sortWithinPartitions(*KEY), _version_dir(ledger_dir, version + 1), "errorifexists")
     _record_commit(spark, ledger_dir, version + 1)
-    late = spark.read.schema(SENT_LEDGER).parquet(old).where("campaign_id is not null and renter_id is not null")
+    late = _read_version(spark, ledger_dir, version, SENT_LEDGER).where("campaign_id is not null and renter_id is not null")
     append_sent(spark, ledger_dir, late)
-    return (compact(spark.read.schema(STORED).parquet(target)).select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
+    return (compact(_read_version(spark, ledger_dir, version + 1, STORED)).select(*KEY, F.col("first_sent_at").alias("sent_at"), "records")
             .select(*KEY, F.col("sent_at").alias("first_sent_at"), "records"))

@@ -16,6 +16,10 @@ recipients and sending goes on, unless ``breaker_threshold`` batches in a row
 have failed in this partition: then the partition's remaining batches are
 returned as ``not_attempted`` without a request.
 
+With ``common_pause`` the partitions run as one barrier stage. After every request they
+tell each other whether the provider asked for fewer requests, and all wait for the
+longest of these delays.
+
 The sink is one ``write`` of the outcomes followed by a read of what was
 written, so every batch is sent by exactly one successful task. A task that
 fails half-way is started again by Spark, but nobody knows which of its requests
@@ -27,24 +31,24 @@ One writer per campaign id is required.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import time
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.status import failure_label_text, is_retryable_code, is_success_code
+from outreach.functions.status import TOO_MANY_REQUESTS, failure_label_text, is_retryable_code, is_success_code
 from outreach.schemas import BATCH_OUTCOME, SEND_ATTEMPTS
 from outreach.session import ship_package
 
 SENT, FAILED, NOT_ATTEMPTED = "sent", "failed", "not_attempted"
 TASK_LOST = "task_lost_outcome_unknown"
 MAX_RETRIES = 5
-BREAKER_THRESHOLD = 3
 
 
 def backoff_delay(attempt: int, rng: random.Random) -> float:
@@ -52,12 +56,13 @@ def backoff_delay(attempt: int, rng: random.Random) -> float:
     return (2 ** attempt) + rng.uniform(0, 1)
 
 
-def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
-                      max_retries: int = MAX_RETRIES, rng: random.Random | None = None,
-                      sleep: Callable[[float], None] = time.sleep,
-                      now: Callable[[], dt.datetime] | None = None) -> tuple[bool, str | None, list]:
+def tries(client, campaign_id: str, recipients: list[dict], *, max_retries: int = MAX_RETRIES,
+          rng: random.Random | None = None, now: Callable[[], dt.datetime] | None = None,
+          ) -> Generator[tuple[int | None, float], None, tuple[bool, str | None, list]]:
     """Try one batch; return ``(sent, failure label, attempts)``.
 
+    Before each further try it yields the status of the last one and the seconds to wait.
+
     Each attempt records its number, status (NULL when the client raised), the
     exception text, the wait before the next try (NULL on the last), when
     it was made, and the ``receipt`` of a successful answer as text if it has one
@@ -85,7 +90,46 @@ def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
             return False, failure_label_text(code, attempt, error), attempts
         delay = backoff_delay(attempt, rng)
         attempts.append((attempt, code, error, delay, at, None))
-        sleep(delay)
+        yield code, delay
+
+
+def send_with_retries(client, campaign_id: str, recipients: list[dict], *,
+                      wait: Callable[[int | None, float], None] | None = None,
+                      sleep: Callable[[float], None] = time.sleep, **settings) -> tuple[bool, str | None, list]:
+    """Run all ``tries`` of one batch, calling ``wait`` with each status and delay (``sleep`` with the delay by default)."""
+    steps = tries(client, campaign_id, recipients, **settings)
+    while True:
+        try:
+            code, delay = next(steps)
+        except StopIteration as done:
+            return done.value
+        if wait:
+            wait(code, delay)
+        else:
+            sleep(delay)
+
+
+class InStep:
+    """Lets the tasks of a barrier stage wait together after a provider asked for fewer requests."""
+
+    def __init__(self, sleep: Callable[[float], None]) -> None:
+        self.context, self.sleep = BarrierTaskContext.get(), sleep
+
+    def step(self, pause: float = 0.0, more: bool = True) -> bool:
+        """Meet all tasks, wait for the longest pause, and say whether any task has more to send."""
+        told = [json.loads(m) for m in self.context.allGather(json.dumps([pause, more]))]
+        longest = max(p for p, _ in told)
+        if longest:
+            self.sleep(longest)
+        return any(m for _, m in told)
+
+    def wait(self, code: int | None, delay: float) -> None:
+        """Wait before another try: with all tasks if there were too many requests, else alone."""
+        if code == TOO_MANY_REQUESTS:
+            self.step(delay)
+        else:
+            self.sleep(delay)
+            self.step()
 
 
 def _plain(value):
@@ -102,13 +146,14 @@ def _recipients(cell) -> list[dict]:
 
 def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_retries: int,
                       breaker_threshold: int | None, sleep: Callable[[float], None],
-                      seed: int | None = None):
+                      seed: int | None = None, common_pause: bool = False):
     """The ``mapInPandas`` function: send each batch of the partition in order."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
         repeated = task is not None and task.attemptNumber() > 0
         client = client_factory()
         streak = 0
+        together = InStep(sleep) if common_pause else None
         for pdf in frames:
             out = []
             for campaign_id, batch_id, recipients in zip(pdf["campaign_id"], pdf["batch_id"],
@@ -125,21 +170,26 @@ def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_r
                 key = f"{campaign_id}:{batch_id}:{seed}".encode()
                 rng = random.Random(zlib.crc32(key)) if seed is not None else random.Random()
                 ok, error, attempts = send_with_retries(client, campaign_id, people,
-                                                        max_retries=max_retries, rng=rng,
-                                                        sleep=sleep)
+                                                        max_retries=max_retries, rng=rng, sleep=sleep,
+                                                        wait=together.wait if together else None)
+                if together:
+                    together.step()
                 streak = 0 if ok else streak + 1
                 out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids),
                             SENT if ok else FAILED, error,
                             [dict(zip(("attempt", "status_code", "exception", "delay_seconds",
                                        "attempted_at", "receipt"), a)) for a in attempts]))
             yield pd.DataFrame(out, columns=[f.name for f in BATCH_OUTCOME.fields])
+        while together and together.step(more=False):
+            pass
     return run
 
 
 def deliver(payloads: DataFrame, client_factory: Callable, target: str, *, run_id: str,
             wave: int = 0, concurrency: int = 1, max_retries: int = MAX_RETRIES,
             breaker_threshold: int | None = None,
-            sleep: Callable[[float], None] = time.sleep, seed: int | None = None) -> DataFrame:
+            sleep: Callable[[float], None] = time.sleep, seed: int | None = None,
+            common_pause: bool = False) -> DataFrame:
     """Send every payload row once and return the outcomes read back from ``target``.
 
     Payloads are range-partitioned into ``concurrency`` slices of consecutive
@@ -150,10 +200,10 @@ def deliver(payloads: DataFrame, client_factory: Callable, target: str, *, run_i
     spark = payloads.sparkSession
     ship_package(spark)
     fn = deliver_partition(client_factory, run_id=run_id, wave=wave, max_retries=max_retries,
-                           breaker_threshold=breaker_threshold, sleep=sleep, seed=seed)
+                           breaker_threshold=breaker_threshold, sleep=sleep, seed=seed, common_pause=common_pause)
     (payloads.select("campaign_id", "batch_id", "recipients")
      .repartitionByRange(concurrency, "batch_id").sortWithinPartitions("batch_id")
-     .mapInPandas(fn, BATCH_OUTCOME)
+     .mapInPandas(fn, BATCH_OUTCOME, barrier=common_pause)
      .write.mode("errorifexists").parquet(target))
     return spark.read.schema(BATCH_OUTCOME).parquet(target)
 

@@ -206,3 +206,31 @@ def test_all_recipient_fields_reach_the_provider(spark):
     with open(log) as lines:
         assert [json.loads(line) for line in lines] == [
             [{"renter_id": "r1"}, {"renter_id": "r2"}], [{"renter_id": "r3", "first_name": "Ada", "visits": 7}]]
+
+
+def test_later_waves_open_no_ledger_file(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="outreach-flat-")
+    opened, read = [], ledger_store.read_ledger
+    monkeypatch.setattr(ledger_store, "read_ledger", lambda *a, **k: opened.append(a) or read(*a, **k))
+    settings = SendSettings(batch_size=2, wave_size=1, sleep=_no_wait)
+    for n in (4, 12):
+        opened.clear()
+        send_campaign(spark, _people(spark, n), f"{root}/{n}/ledger", "c_1", _factory({}), f"{root}/{n}/run", settings)
+        assert len(opened) == 1
+        assert read(spark, f"{root}/{n}/ledger").count() == n
+
+
+def test_all_requests_pause_after_too_many(spark):
+    root = tempfile.mkdtemp(prefix="outreach-pause-")
+
+    def note(seconds):
+        from pyspark import TaskContext
+        with open(f"{root}/{TaskContext.get().partitionId()}-{seconds}", "w"):
+            pass
+
+    settings = SendSettings(batch_size=5, concurrency=4, common_pause=True, sleep=note, seed=1)
+    answers = {"r0010": [429, 200], "r0020": [503, 200]}  # one of eight batches meets the limit, one another error
+    result = send_campaign(spark, _people(spark, 40), f"{root}/ledger", "c_1", _factory(answers), f"{root}/run", settings)
+    assert result.summary.first().total_sent == 40
+    pauses = Counter(name.split("-")[1] for name in os.listdir(root) if "-" in name)
+    assert sorted(pauses.values()) == [1, 4]

@@ -148,3 +148,14 @@ def test_import_is_strict_and_all_or_nothing(spark):
     assert sent_logs.import_sent_logs(spark, spark.createDataFrame(good, SENT_LOGS), folder) == []
     assert sorted((r.campaign_id, r.renter_id) for r in ledger_store.read_ledger(spark, folder).collect()) == [
         ("None", "None"), ("c", 'r"2'), ("c", "r1")]
+
+
+def test_a_campaign_opens_only_its_own_files(spark):
+    folder = tempfile.mkdtemp(prefix="outreach-ledger-") + "/ledger"
+    ids = ["c_1", "c_2", "odd/id: %=", "", None]
+    ledger_store.start_ledger(spark, folder, spark.createDataFrame([(c, "r1", T0) for c in ids], SENT_LEDGER))
+    for campaign in ids[:-1]:
+        own = ledger_store.read_ledger(spark, folder, campaign)
+        assert [r.campaign_id for r in own.collect()] == [campaign] and len(own.inputFiles()) == 1
+    assert ledger_store.read_ledger(spark, folder, "c_3").count() == 0
+    assert sorted(map(repr, (r.campaign_id for r in ledger_store.read_ledger(spark, folder).collect()))) == sorted(map(repr, ids))
