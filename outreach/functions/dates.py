@@ -22,7 +22,11 @@ def as_utc(instant: dt.datetime) -> dt.datetime:
     return instant.astimezone(UTC)
 
 
-def run_instant(day: dt.date, hour: int = 5) -> dt.datetime:
+#: The hour (UTC) of the daily run.
+RUN_HOUR = 5
+
+
+def run_instant(day: dt.date, hour: int = RUN_HOUR) -> dt.datetime:
     """The daily run instant of ``day``, 05:00 UTC by default."""
     return dt.datetime(day.year, day.month, day.day, hour, tzinfo=UTC)
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outreach.functions.dates import as_utc, days_before, days_since, ts_lit
+from outreach.functions.dates import RUN_HOUR, as_utc, days_before, days_since, run_instant, ts_lit, utc_date
 from outreach.rules import REACTIVATION, AudienceRules
 from outreach.schemas import AUDIENCE_COLUMNS
 
@@ -43,6 +43,26 @@ def event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("renter_id").agg(F.count(F.lit(1)).alias("search_count"))
 
 
+def daily_counts(events: DataFrame) -> DataFrame:
+    """Events per renter, type and day, where a day lasts from one daily run to the next.
+
+    Look-back windows begin at the time of the daily run, so they consist of whole such days.
+    """
+    day = utc_date(F.col("event_timestamp") - F.expr(f"interval {RUN_HOUR} hours"))
+    return (events.where(F.col("event_timestamp").isNotNull()).groupBy("renter_id", "event_type", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("events")).select("renter_id", "event_type", "events", "day"))
+
+
+def counts_in_window(counts: DataFrame, *, as_of: dt.datetime, rules: AudienceRules = REACTIVATION) -> DataFrame:
+    """Qualifying events per renter id, from daily counts instead of events."""
+    as_of = as_utc(as_of)
+    if as_of != run_instant(as_of.date()) or rules.until_as_of:
+        raise ValueError("daily counts only serve windows without an end that begin at the time of a daily run")
+    first = days_before(as_of, rules.lookback_days).date()
+    return (counts.where((F.col("event_type") == rules.event_type) & (F.col("day") >= F.lit(first)))
+            .groupBy("renter_id").agg(F.sum("events").alias("search_count")))
+
+
 def frequent(counts: DataFrame, rules: AudienceRules = REACTIVATION) -> DataFrame:
     return counts.where(F.col("search_count") >= rules.min_events)
 
@@ -118,6 +138,9 @@ def project_audience(df: DataFrame, run_date: dt.date | Column) -> DataFrame:
 
 def frequent_searchers(activity: DataFrame, *, as_of: dt.datetime,
                        rules: AudienceRules = REACTIVATION) -> DataFrame:
+    """Renters with enough qualifying events; ``activity`` holds events or their ``daily_counts``."""
+    if "events" in activity.columns:
+        return frequent(counts_in_window(activity, as_of=as_of, rules=rules), rules)
     return frequent(event_counts(intent_events(activity, as_of=as_of, rules=rules)), rules)
 
 
@@ -125,6 +148,7 @@ def build_audience(profiles: DataFrame, activity: DataFrame, suppression: DataFr
                    as_of: dt.datetime, rules: AudienceRules = REACTIVATION) -> DataFrame:
     """The audience: one row per qualifying profile row, with the six audience columns.
 
+    ``activity`` holds events or their ``daily_counts``, which are far fewer rows.
     A renter with two qualifying profile rows appears twice; delivery decides
     what to do with such repeats.
     """

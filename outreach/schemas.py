@@ -71,6 +71,8 @@ BATCH_OUTCOME = _schema(
     ("renter_ids", T.ArrayType(S, True)), ("recipients", L), ("status", S), ("error", S),
     ("attempts", T.ArrayType(ATTEMPT, True)))
 
+DAILY_COUNTS = _schema(("renter_id", S), ("event_type", S), ("events", L), ("day", DT))
+
 TABLES: dict[str, T.StructType] = {
     "renter_activity": RENTER_ACTIVITY,
     "renter_profiles": RENTER_PROFILES,
