@@ -11,11 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outreach.jobs.common import AS_OF, tables
+from outreach.jobs.common import AS_OF, CAMPAIGN_ID, tables
 from outreach.operators import audience as aud
 from outreach.operators import backfill as bf
 from outreach.operators import nudge
 from outreach.operators import profiles as prof
+from outreach.operators.phones import phone_check
 from outreach.rules import REACTIVATION
 from outreach.sources.tables import source_health
 
@@ -298,3 +299,29 @@ def suppression_growth(spark: SparkSession, root: str) -> DataFrame:
     """New suppression entries per day and reason, to explain drops in the audience."""
     (suppression,) = tables(spark, root, "suppression_list")
     return prof.suppression_growth(suppression)
+
+
+AUDIENCE_PHONE_CHECK_SQL = rf"""
+WITH digits AS (
+  SELECT renter_id, regexp_replace(regexp_extract(phone, '^[^A-Za-z]*'), '[^0-9]', '', 'g') AS d FROM renter_profiles),
+owners AS (
+  SELECT renter_id, CASE WHEN length(d) = 10 THEN d WHEN length(d) = 11 AND d LIKE '1%' THEN d[2:] END AS number FROM digits),
+audience AS ({REACTIVATION_AUDIENCE_SQL}),
+numbers AS (
+  SELECT CASE WHEN length(d) = 10 THEN d WHEN length(d) = 11 AND d LIKE '1%' THEN d[2:] END AS phone_number,
+         list_sort(list(DISTINCT renter_id)) AS renter_ids
+  FROM (SELECT renter_id, regexp_replace(regexp_extract(phone, '^[^A-Za-z]*'), '[^0-9]', '', 'g') AS d FROM audience) GROUP BY 1)
+SELECT phone_number, renter_ids, CASE
+  WHEN phone_number IS NULL THEN 'unusable'
+  WHEN EXISTS (FROM owners o JOIN suppression_list s USING (renter_id) WHERE o.number = phone_number) THEN 'suppressed'
+  WHEN EXISTS (FROM owners o JOIN sent_ledger l USING (renter_id)
+               WHERE o.number = phone_number AND l.campaign_id = 'sms_reactivation_20260201') THEN 'sent'
+  ELSE 'pending' END AS verdict
+FROM numbers
+"""
+
+
+def audience_phone_check(spark: SparkSession, root: str, *, as_of: dt.datetime = AS_OF, campaign_id: str = CAMPAIGN_ID) -> DataFrame:
+    """Today's audience by phone number: who shares a number, and whether a text is due to it."""
+    profiles, suppression, ledger = tables(spark, root, "renter_profiles", "suppression_list", "sent_ledger")
+    return phone_check(audience(spark, root, as_of=as_of), profiles, suppression, ledger, campaign_id)

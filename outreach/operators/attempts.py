@@ -121,6 +121,30 @@ def failure_streaks(batches: DataFrame) -> DataFrame:
                        streak.cast("bigint").alias("consecutive_failures"))
 
 
+def outages(batches: DataFrame, threshold: int = BREAKER_THRESHOLD) -> DataFrame:
+    """Unbroken runs of ``threshold`` or more failed batches of a campaign, in order of their times.
+
+    ``batches`` holds ``campaign_id, batch_id, sent, at, renter_ids``. Each outage is named
+    by the batch that completes the threshold (``batch_id``, ``alert_at``) and has its number of
+    failed batches, their distinct recipients, and the time of the sent batch that ended it.
+    """
+    hour, order = F.date_trunc("hour", F.col("at")), ["at", "batch_id"]
+    placed = block_scan(batches, ["campaign_id"], hour, order, F.lit(1).cast("bigint"), "place", "sum")
+    placed = block_scan(placed, ["campaign_id"], hour, order, F.when(F.col("sent"), F.col("place")), "sent_place", "max") \
+        .withColumn("after", F.coalesce("sent_place", F.lit(0)))
+    failed = placed.where("not sent")
+    alert = F.max(F.when(F.col("place") - F.col("after") == threshold, F.struct("batch_id", "at")))
+    runs = (failed.groupBy("campaign_id", "after").agg(F.count(F.lit(1)).alias("failed_batches"), alert.alias("alert"))
+            .where(F.col("failed_batches") >= threshold))
+    people = (failed.select("campaign_id", "after", F.explode("renter_ids").alias("renter_id"))
+              .groupBy("campaign_id", "after").agg(F.countDistinct("renter_id").alias("recipients")))
+    ended = placed.where("sent").select("campaign_id", F.col("place").alias("end"), F.col("at").alias("recovered_at"))
+    return (runs.join(people, ["campaign_id", "after"], "left").withColumn("end", F.col("after") + F.col("failed_batches") + 1)
+            .join(ended, ["campaign_id", "end"], "left")
+            .select("campaign_id", "alert.batch_id", F.col("alert.at").alias("alert_at"), "failed_batches",
+                    F.coalesce("recipients", F.lit(0)).alias("recipients"), "recovered_at"))
+
+
 def batch_streaks(attempts: DataFrame) -> DataFrame:
     return failure_streaks(batch_outcomes(attempts).select(*BATCH, "status"))
 

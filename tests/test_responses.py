@@ -8,16 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from outreach.jobs import responses as jobs
+from outreach.operators import attribution
 from outreach.operators import responses as rs
-from outreach.schemas import RENTER_ACTIVITY, RENTER_SEND_SCORES, SENT_LEDGER, SUPPRESSION_LIST
-from tests.conftest import assert_matches_sql
+from outreach.schemas import RENTER_ACTIVITY, RENTER_SEND_SCORES, SEND_ATTEMPTS, SENT_LEDGER, SUPPRESSION_LIST
+from tests.conftest import assert_matches_sql, spark_rows
 
 SENT = dt.datetime(2026, 1, 10, 23, 30)
 TICK = dt.timedelta(microseconds=1)
 WEEK = dt.timedelta(days=7)
 
 
-@pytest.mark.parametrize("name", ["campaign_results", "score_calibration"])
+@pytest.mark.parametrize("name", ["campaign_results", "score_calibration", "lease_attribution", "text_effect"])
 def test_job_matches_sql(spark, sf_dir, odd_dir, name):
     job, sql = getattr(jobs, name), getattr(jobs, f"{name.upper()}_SQL")
     assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
@@ -69,3 +70,38 @@ def test_scores_are_binned_by_their_bounds(spark):
 def test_nothing_sent(spark):
     empty = [spark.createDataFrame([], s) for s in (SENT_LEDGER, RENTER_ACTIVITY, SUPPRESSION_LIST)]
     assert rs.campaign_results(*empty, SENT).count() == 0
+
+
+def test_lease_goes_to_the_last_touch_before_it(spark):
+    month = dt.timedelta(days=30)
+
+    def visit(renter, at, tag):
+        return (renter, "search", at, None, "web", tag, at)
+
+    leases = [_event(r, SENT, "lease_signed") for r in ("tie", "late", "old", "edge", "own", "edge")]
+    activity = spark.createDataFrame(leases + [
+        visit("tie", SENT - TICK, "b"), visit("tie", SENT - TICK, "a"), visit("late", SENT, "a"), visit("late", SENT - WEEK, "b"),
+        visit("late", SENT - WEEK, "a"), visit("old", SENT - month - TICK, "a"), visit("edge", SENT - month, "a"), visit("own", SENT - TICK, "sms")],
+        RENTER_ACTIVITY)
+    ledger = spark.createDataFrame([("c", "tie", SENT - TICK), ("d", "own", SENT - WEEK)], SENT_LEDGER)
+    got = {r.renter_id: (r.kind, r.source, r.touched_at) for r in attribution.lease_attribution(activity, ledger).collect()}
+    assert got == {"tie": ("text", "c", SENT - TICK), "late": ("visit", "a", SENT - WEEK), "old": (None, None, None),
+                   "edge": ("visit", "a", SENT - month), "own": ("text", "d", SENT - WEEK)}
+
+
+def test_effect_of_a_text_ends_with_the_next_run(spark):
+    run = dt.datetime(2026, 1, 10, 5)
+
+    def attempt(batch, ids, code, at=run):
+        return ("c", batch, 0, ids, code, None, at, None)
+
+    attempts = spark.createDataFrame([attempt(0, ["a", "b", "a", None], 200), attempt(1, ["x", "y", "z"], 503), attempt(2, ["y"], 500),
+                                      ("empty", 0, 0, [], 200, None, run, None)], SEND_ATTEMPTS)
+    ledger = spark.createDataFrame([("c", "z", run)], SENT_LEDGER)
+    day = dt.timedelta(days=1)
+    activity = spark.createDataFrame([_event("a", run + day), _event("b", run), _event("b", run + day + TICK), _event("x", run + TICK),
+                                      _event("z", run + TICK)], RENTER_ACTIVITY)
+    got = sorted(spark_rows(attribution.text_effect(attempts, ledger, activity, run + day)), key=str)
+    assert got == sorted([("c", 2, 1, 2, 1, 0.0, True), ("empty", 0, 0, 0, 0, None, True), (None, 2, 1, 2, 1, 0.0, True)], key=str)
+    early = attribution.text_effect(attempts, ledger, activity, run + day - TICK)
+    assert {r.campaign_id: r.complete for r in early.collect()} == {"c": False, "empty": True}

@@ -9,15 +9,16 @@ import tempfile
 import pytest
 
 from outreach.jobs import streams as jobs
-from outreach.operators.audience import intent_events
+from outreach.operators.audience import daily_counts, frequent_searchers, intent_events
+from outreach.rules import AudienceRules
 from outreach.schemas import RENTER_ACTIVITY, SEND_ATTEMPTS
 from outreach.sources import activity_store
-from outreach.streaming import feeds
+from outreach.streaming import feeds, outages
 from tests.conftest import assert_matches_sql, spark_rows
 
 
 @pytest.mark.parametrize("name", ["activity_ingest", "activity_stream_search_counts",
-                                  "attempt_stream_totals"])
+                                  "attempt_stream_totals", "outage_alert_stream"])
 def test_job_matches_sql(spark, sf_dir, odd_dir, name):
     job, sql = getattr(jobs, name), getattr(jobs, f"{name.upper()}_SQL")
     assert_matches_sql(job(spark, sf_dir), sql, sf_dir)
@@ -89,3 +90,58 @@ def test_loads_add_up_and_repeat_safely(spark):
     recent = intent_events(stored, as_of=dt.datetime(2026, 4, 1, 12, tzinfo=dt.timezone.utc))
     assert recent.count() == 1
     assert "PartitionFilters: [isnotnull(event_date" in recent._jdf.queryExecution().toString()
+
+
+def test_an_outage_raises_one_alert_during_it(spark):
+    feed = tempfile.mkdtemp(prefix="outreach-attempts-")
+    out = tempfile.mkdtemp(prefix="outreach-outages-")
+
+    def row(batch, minute, code, wait=None, attempt=0):
+        return ("c1", batch, attempt, [f"r{batch}", "shared", None], code, None, dt.datetime(2026, 2, 1, 6, minute), wait)
+
+    def run():
+        found = spark_rows(outages.run_outage_alerts(spark, f"{feed}/*", out))
+        return found, spark_rows(outages.read_alerts(spark, out))
+
+    # Made-up attempts, out of order; the retries of batch 3 are not over.
+    _drop(spark, [row(2, 12, 503), row(0, 10, 200), row(1, 11, 400), row(3, 13, 503, 1.0)], SEND_ATTEMPTS, feed, "f1")
+    assert run() == ([("c1", 3, dt.datetime(2026, 2, 1, 6, 13), 3, 4, None)], [])
+    _drop(spark, [row(3, 14, None, attempt=1)], SEND_ATTEMPTS, feed, "f2")
+    alert = ("c1", 3, dt.datetime(2026, 2, 1, 6, 14))
+    assert run() == ([(*alert, 3, 4, None)], [alert])
+    # The outage goes on, a row is repeated, and sending recovers.
+    _drop(spark, [row(4, 20, 503), row(2, 12, 503), row(5, 30, 202)], SEND_ATTEMPTS, feed, "f3")
+    for _ in range(2):
+        assert run() == ([(*alert, 4, 5, dt.datetime(2026, 2, 1, 6, 30))], [alert])
+
+
+def test_daily_counts_add_up_over_loads(spark):
+    store = tempfile.mkdtemp(prefix="outreach-counts-")
+    rules = AudienceRules(min_events=1)
+
+    def load(name, *times):
+        rows = [("a", "search", t, None, "web", None, None) for t in times]
+        activity_store.ingest_activity(spark.createDataFrame(rows, RENTER_ACTIVITY), store, name)
+        activity_store.count_load(spark, store, name)
+
+    first = dt.datetime(2025, 11, 3, 5)
+    load("1", first, first - dt.timedelta(microseconds=1), dt.datetime(2026, 1, 5), None)
+    load("2", dt.datetime(2026, 1, 5), dt.datetime(2026, 3, 1))  # one is late, one lies ahead
+    load("2", dt.datetime(2026, 1, 5), dt.datetime(2026, 3, 1))
+    counts = activity_store.read_counts(spark, store)
+    assert spark_rows(frequent_searchers(counts, as_of=AS_OF, rules=rules)) == [("a", 4)]
+    events = activity_store.read_store(spark, store)
+    assert spark_rows(frequent_searchers(events, as_of=AS_OF, rules=rules)) == [("a", 4)]
+    with pytest.raises(ValueError):
+        frequent_searchers(counts, as_of=AS_OF + dt.timedelta(hours=1))
+
+
+def test_counting_a_load_reads_no_other(spark, monkeypatch):
+    store = tempfile.mkdtemp(prefix="outreach-counts-")
+    row = [("a", "search", dt.datetime(2026, 1, 5), None, "web", None, None)]
+    for name in ("1", "2"):
+        activity_store.ingest_activity(spark.createDataFrame(row, RENTER_ACTIVITY), store, name)
+    read = []
+    monkeypatch.setattr(activity_store, "daily_counts", lambda events: read.extend(events.inputFiles()) or daily_counts(events))
+    activity_store.count_load(spark, store, "2")
+    assert read and all("/load=2/" in f for f in read)
