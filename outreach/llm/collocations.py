@@ -28,7 +28,7 @@ LONGEST = 3
 #: Bits that mark candidates (32 MB). More candidates share bits, and then more phrases are counted in vain.
 MARKS = 1 << 28
 #: Phrases that a task gathers before it sends them on.
-HELD_PHRASES = 6_000_000
+HELD_PHRASES = 3_000_000
 #: Parts in which the best phrases of one language are first sought.
 RANKING_PARTS = 64
 
@@ -120,15 +120,15 @@ def frequent_phrases(texts: DataFrame, support: int) -> tuple[DataFrame, DataFra
         marks = shared.value
         buckets, size = np.uint64(len(marks)), np.uint64(marks.shape[1] * 8)
         for batch in batches:
-            for start, end in text_slices(batch.column("text"), 16 << 20):
+            for start, end in text_slices(batch.column("text"), 4 << 20):
                 run = batch.slice(start, end - start)
                 raw = text_bytes(run.column("text"))[0].tobytes().translate(_LOWER)
-                names = run.column("lang")
+                coded = run.column("lang").dictionary_encode()
+                names, codes = coded.dictionary, coded.indices.to_numpy()
                 for length, (hashes, starts, ends, text) in enumerate(phrases(run), 1):
                     if length == 1:
-                        languages, words = np.unique(names.to_numpy(zero_copy_only=False)[text].astype(str), return_counts=True)
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(languages.tolist(), pa.string()), pa.nulls(len(words), pa.string()),
+                        words = np.bincount(codes[text], minlength=len(names))
+                        yield pa.RecordBatch.from_arrays([names, pa.nulls(len(words), pa.string()),
                             pa.array(np.zeros(len(words), np.int32)), pa.array(words)], ["lang", "phrase", "words", "count"])
                     # The first pass kept 32 bits of each hash beside its bucket.
                     place = (hashes // buckets).astype(np.uint32) % size
@@ -138,7 +138,7 @@ def frequent_phrases(texts: DataFrame, support: int) -> tuple[DataFrame, DataFra
                     first = kept[first]
                     found = [b" ".join(raw[a:b].split()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                     yield pa.RecordBatch.from_arrays([
-                        names.take(pa.array(text[first])), pa.array(found, pa.binary()).cast(pa.string()),
+                        names.take(pa.array(codes[text[first]])), pa.array(found, pa.binary()).cast(pa.string()),
                         pa.array(np.full(len(first), length, np.int32)), pa.array(counts)], ["lang", "phrase", "words", "count"])
 
     counted = (texts.mapInArrow(count, "lang string, phrase string, words int, count long")
