@@ -23,8 +23,8 @@ PIVOT_SAMPLE = 2_048
 GROUP_ROWS = 4_096
 #: Queries that one task holds, on average.
 QUERY_ROWS = 16_384
-#: Vectors of a group that a query compares at once.
-STEP_ROWS = 512
+#: Vectors of a group, on either side, and queries that are compared at once.
+STEP_ROWS, QUERY_BLOCK = 512, 256
 
 
 def choose_pivots(vectors: np.ndarray, count: int = PIVOTS) -> np.ndarray:
@@ -41,10 +41,24 @@ def choose_pivots(vectors: np.ndarray, count: int = PIVOTS) -> np.ndarray:
 
 def unpack(values: pa.ChunkedArray, raised: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of whole numbers, and the same with the added coordinate."""
-    whole = np.array(values.combine_chunks().to_pylist(), np.float64).reshape(len(values), -1)
+    whole = values.combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(values), -1)
     return whole, np.column_stack([whole, raised.to_numpy()])
 
 
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of each row and their ids, equal scores by smaller id."""
+    least = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
+    row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+    score, name = scores[row, column], ids[row, column]
+    order = np.lexsort((name, -score, row))
+    row, score, name = row[order], score[order], name[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    kept = place < k
+    top, names = np.full((len(scores), k), -np.inf), np.zeros((len(scores), k), np.int64)
+    top[row[kept], place[kept]], names[row[kept], place[kept]] = score[kept], name[kept]
+    return top, names
+
+
 def nearest_in_group(rows: np.ndarray, ids: np.ndarray, radius: np.ndarray, queries: np.ndarray,
                      query_ids: np.ndarray, distance: np.ndarray, bound: np.ndarray, reach: float,
                      k: int) -> list[list[tuple[int, int]]]:
@@ -52,26 +66,31 @@ def nearest_in_group(rows: np.ndarray, ids: np.ndarray, radius: np.ndarray, quer
 
     ``radius`` (ascending) and ``distance`` are distances to the pivot. Equal length of
     all raised vectors (``reach``) turns a score s into the distance sqrt(2 (reach² - s)).
+    Queries at similar distances expand together, so that a matrix product compares them all
+    with the next vectors; they stop when none of them can find more.
     """
-    out = []
-    for query, own, middle, least in zip(queries, query_ids, distance, bound):
-        best: list[tuple[int, int]] = []
-        low = high = int(np.searchsorted(radius, middle))
-        while low > 0 or high < len(radius):
-            limit = np.sqrt(max(0.0, 2 * (reach * reach - least))) + 1e-6 * (1 + reach)
-            first = int(np.searchsorted(radius, middle - limit))
-            last = int(np.searchsorted(radius, middle + limit, "right"))
+    out: list[list[tuple[int, int]]] = [[] for _ in queries]
+    order = np.argsort(distance, kind="stable")
+    for at in range(0, len(order), QUERY_BLOCK):
+        some = order[at:at + QUERY_BLOCK]
+        middle, least, own = distance[some], bound[some], query_ids[some, None]
+        top, names = np.full((len(some), k), -np.inf), np.zeros((len(some), k), np.int64)
+        low = high = int(np.searchsorted(radius, middle[len(some) // 2]))
+        while True:
+            limit = np.sqrt(np.maximum(0.0, 2 * (reach * reach - least))) + 1e-6 * (1 + reach)
+            first = int(np.searchsorted(radius, (middle - limit).min()))
+            last = int(np.searchsorted(radius, (middle + limit).max(), "right"))
             if low <= first and high >= last:
                 break
-            a, b = max(first, low - STEP_ROWS), min(last, high + STEP_ROWS)
-            places = np.concatenate([np.arange(min(a, low), low), np.arange(high, max(b, high))])
-            low, high = min(a, low), max(b, high)
-            score = rows[places] @ query
-            good = (score >= least) & (ids[places] != own)
-            best = sorted(best + list(zip((-score[good]).astype(np.int64).tolist(), ids[places[good]].tolist())))[:k]
-            if len(best) == k:
-                least = max(least, -best[-1][0])
-        out.append(best)
+            a, b = min(low, max(first, low - STEP_ROWS)), max(high, min(last, high + STEP_ROWS))
+            places = np.concatenate([np.arange(a, low), np.arange(high, b)])
+            low, high = a, b
+            score = queries[some] @ rows[places].T
+            score[(score < least[:, None]) | (ids[places] == own)] = -np.inf
+            top, names = best_of(np.hstack([top, score]), np.hstack([names, np.broadcast_to(ids[places], score.shape)]), k)
+            least = np.maximum(least, top[:, -1])
+        for query, best, found in zip(some.tolist(), top.tolist(), names.tolist()):
+            out[query] = [(-int(s), i) for s, i in zip(best, found) if s > -np.inf]
     return out
 
 
@@ -81,7 +100,8 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
     ``vector`` holds arrays of whole numbers; rows where it or the key is null take no
     part, and short vectors are read as ending in zeros. Returns ``query_id``, ``rank``
     (from 1), ``key`` and ``score``; equal scores go to the smaller key. Repeated query
-    rows are asked once; repeated other rows are separate matches.
+    rows are asked once; repeated other rows are separate matches. Scores are exact while
+    the squares of each vector add up to less than 2**53.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -131,7 +151,7 @@ def top_matches(df: DataFrame, key: str, vector: Column, is_query: Column, k: in
             index_rows = index_rows.sort_by([("radius", "ascending"), ("id", "ascending")])
             zero = pa.chunked_array([pa.array(np.zeros(len(index_rows)))])
             matrix = unpack(index_rows.column("v"), zero)[0]
-            asked = np.array(query_rows.column("wanted").to_pylist(), np.float64).reshape(len(query_rows), -1)
+            asked = unpack(query_rows.column("wanted"), query_rows.column("distance"))[0]
             names = query_rows.column("asked").to_numpy()
             matches = nearest_in_group(
                 matrix, index_rows.column("id").to_numpy(), index_rows.column("radius").to_numpy(), asked, names,
