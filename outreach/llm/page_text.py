@@ -274,7 +274,7 @@ def fixed_slots(pages: DataFrame) -> DataFrame:
                      "host string, class long, slot long, said long, page long", make)
     same = (F.min("said") == F.max("said")) & (F.count("said") == F.count("*"))
     kept = (seen.groupBy("host", "class", "slot").agg(same.alias("same"), F.approx_count_distinct("page").alias("pages"))
-            .where("same"))
+            .where("same").checkpoint())
     valid = kept.where("slot is null").select("host", "class")
     return (kept.where(F.col("slot").isNotNull() & (F.col("pages") >= FIXED_PAGES)).join(valid, ["host", "class"], "left_semi")
             .groupBy("host").agg(F.collect_list("slot").alias("fixed")))
