@@ -62,7 +62,3 @@ def days_since(run_date: dt.date | Column, col: str | Column) -> Column:
     """Whole calendar days from the UTC date of ``col`` to ``run_date``, as BIGINT."""
     end = F.lit(run_date) if isinstance(run_date, dt.date) else run_date
     return F.datediff(end, utc_date(col)).cast("bigint")
-
-
-def yyyymmdd(col: str | Column) -> Column:
-    return F.date_format(F.col(col) if isinstance(col, str) else col, "yyyyMMdd")

@@ -26,6 +26,7 @@ from outreach.operators.audience import (
     consent_rule, contactable_rule, dnd_rule, exclude_suppressed, frequent_searchers,
     inactive_rule)
 from outreach.rules import REACTIVATION, AudienceRules
+from outreach.sources.snapshots import read_generation, write_generation
 
 CONVERSION_SCORE = "predicted_conversion_probability"
 DEFAULT_THRESHOLD = 0.3
@@ -175,16 +176,15 @@ def write_checked_scores(scores: DataFrame, target: str,
     """Write the scores once, split into ``clean`` and ``quarantine`` and partitioned
     by scoring day; return the two parts, read back (either may be empty).
 
-    One pass over the input writes both tables. Valid rows keep their columns
-    and values; the day partition lets later reads of one day skip the others.
+    One pass over the input writes both parts as a new generation of the table at
+    ``target``. Valid rows keep their columns and values; the day partition lets later
+    reads of one day skip the others.
     """
     quality = F.when(invalid_score(score_col), F.lit("quarantine")).otherwise(F.lit("clean"))
-    (scores.withColumn("quality", quality)
-     .withColumn("score_day", utc_date("scored_at"))
-     .write.mode("overwrite").partitionBy("quality", "score_day").parquet(target))
-    written = scores.sparkSession.read.schema(
-        T.StructType([*scores.schema.fields, T.StructField("quality", T.StringType()),
-                      T.StructField("score_day", T.DateType())])).parquet(target)
+    write_generation(scores.withColumn("quality", quality).withColumn("score_day", utc_date("scored_at")),
+                     target, ("quality", "score_day"))
+    written = read_generation(scores.sparkSession, target, T.StructType([
+        *scores.schema.fields, T.StructField("quality", T.StringType()), T.StructField("score_day", T.DateType())]))
     clean, bad = (written.where(F.col("quality") == part).drop("quality") for part in ("clean", "quarantine"))
     return clean, bad
 

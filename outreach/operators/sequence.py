@@ -45,9 +45,3 @@ def block_scan(df: DataFrame, group_cols: Sequence[str], block: Column,
     else:
         total = F.greatest(F.col("_local"), F.col("_carry"))
     return joined.withColumn(out, total).drop("_blk", "_v", "_local", "_carry")
-
-
-def positions(df: DataFrame, group_cols: Sequence[str], block: Column,
-              order_cols: Sequence[str | Column], out: str = "position") -> DataFrame:
-    """Add ``out``: the 1-based position of each row within its group in ``order_cols`` order."""
-    return block_scan(df, group_cols, block, order_cols, F.lit(1).cast("bigint"), out, "sum")

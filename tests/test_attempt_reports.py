@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outreach.jobs import attempt_reports as jobs
 from outreach.operators import attempts as att
-from outreach.operators.sequence import positions
+from outreach.operators.sequence import block_scan
 from outreach.schemas import SEND_ATTEMPTS
 from tests.conftest import assert_matches_sql, spark_rows
 
@@ -52,7 +52,7 @@ def test_streaks_across_blocks(spark):
 
 def test_positions_match_row_number(spark):
     df = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("g"))
-    got = positions(df, ["g"], F.floor(F.col("k") / 97), ["k"])
+    got = block_scan(df, ["g"], F.floor(F.col("k") / 97), ["k"], F.lit(1), "position")
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")))
     assert got.select("g", "k", "position").exceptAll(want.select("g", "k", "position")).count() == 0
     assert got.count() == 5000
