@@ -112,22 +112,27 @@ def train(runs: list[tuple[np.ndarray, ...]], steps: int = 300, rate: float = 0.
     """Fit word weights by gradient descent (Adam) on the likelihood of the document labels.
 
     Each run of texts has its features, the sentence of each, the text of each sentence, and
-    the labels. Runs are reduced to known words one by one, which keeps memory small.
+    the labels. Runs are reduced to known words one by one and dropped from the list, which
+    keeps memory small.
     """
     words = frequent_words(runs)
     model = SentenceModel(words, np.zeros(len(words) + 1), -6.0)
     none = np.zeros(0, np.int64)
     places, sentences, owners, marks = [none], [none], [none], [none]
     sentence_count = text_count = 0
-    for keys, sentence, owner, labels in runs:
+    while runs:
+        keys, sentence, owner, labels = runs.pop()
         known, inside = model.distinct_places(keys, sentence)
         places.append(known)
         sentences.append(inside + sentence_count)
         owners.append(owner + np.int64(text_count))
         marks.append(labels)
         sentence_count, text_count = sentence_count + len(owner), text_count + len(labels)
-    places, sentence, owner, labels = map(np.concatenate, (places, sentences, owners, marks))
-    del sentences
+    keys = sentence = owner = None
+    # One after another, so that only one of them exists twice at a time.
+    places = np.concatenate(places)
+    sentence, sentences = np.concatenate(sentences), None
+    owner, labels = np.concatenate(owners), np.concatenate(marks)
     first_moment, second_moment = np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     for step in range(1, steps + 1):
         odds = model.bias + np.bincount(sentence, weights=model.weights[places], minlength=len(owner))
@@ -164,8 +169,12 @@ def learn(documents: DataFrame, labels: DataFrame, key: str, text: str, label: s
 
     found = map_texts(rows, "_text", "keys binary, sentence binary, owner binary, label binary", make).toArrow()
     kinds = {"keys": np.uint64, "sentence": np.int32, "owner": np.int32, "label": np.int32}
-    return train([tuple(np.frombuffer(found.column(name)[i].as_buffer(), kind) for name, kind in kinds.items())
-                  for i in range(len(found))])
+    runs = [tuple(np.frombuffer(found.column(name)[i].as_buffer(), kind) for name, kind in kinds.items())
+            for i in range(len(found))]
+    del found
+    model = train(runs)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_texts(df: DataFrame, text: str, model: SentenceModel) -> DataFrame:
