@@ -18,7 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from outreach.llm import (byte_bpe, fingerprints, identifiers, jaccard_join, jobs, language_model, packing,
-                          sharding, toxicity)
+                          sharding, term_exchange, toxicity)
+from outreach.llm.words import hash_words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -364,3 +365,30 @@ def test_language_model_learns_from_every_text_on_all_tasks(spark, monkeypatch):
     before = model.score(stream, np.array([0]), np.array([len(stream)]))[0]
     language_model.learn(model, runs, total)
     assert model.score(stream, np.array([0]), np.array([len(stream)]))[0] > before
+
+
+@pytest.mark.parametrize("parcel_bytes", [1, 1 << 20])
+def test_exchange_counts_words_of_all_texts(spark, monkeypatch, parcel_bytes):
+    monkeypatch.setattr(term_exchange, "PARCEL_BYTES", parcel_bytes)
+    texts = [" ".join(f"w{i % k}" for k in range(1, i % 7 + 1)) for i in range(60)]
+
+    def ask(batch):
+        found = hash_words(batch.column("text"))
+        owner = found.text_of()
+        return term_exchange.pack_batch(batch), found.hashes, np.stack([owner, owner], 1).astype(np.int32)
+
+    def answer(which, owners):
+        times = np.split(np.bincount(which)[which], np.cumsum([len(o) for o in owners])[:-1])
+        return [np.concatenate([o[:, 0], t]) for o, t in zip(owners, times)]
+
+    def finish(kept, answers, _):
+        total = np.zeros(kept.num_rows, np.int64)
+        for _, pairs in answers:
+            owner, times = pairs.reshape(2, -1)
+            np.add.at(total, owner, times)
+        return pa.RecordBatch.from_arrays([*kept.columns, pa.array(total)], names=["text", "total"])
+
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    got = term_exchange.exchange(rows, "text", ask, answer, finish, "text string, total long", most_bytes=30)
+    counts = Counter(w for t in texts for w in t.split())
+    assert Counter(map(tuple, got.collect())) == Counter((t, sum(counts[w] for w in t.split())) for t in texts)
