@@ -14,7 +14,8 @@ from pyspark.sql.utils import AnalysisException
 from outreach.functions.status import is_success
 from outreach.operators.attempts import BATCH, BREAKER_THRESHOLD, outages
 from outreach.schemas import SEND_ATTEMPTS
-from outreach.streaming.feeds import current_values, read_feed, start_changelog
+from outreach.streaming.changelog import Changelog
+from outreach.streaming.feeds import read_feed, start_changelog
 
 STATES = "campaign_id string, batch_id bigint, sent boolean, at timestamp, over boolean, renter_ids array<string>"
 ALERTS = "campaign_id string, batch_id bigint, alert_at timestamp"
@@ -28,10 +29,6 @@ def batch_states(attempts: DataFrame) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("renter_ids"))).alias("renter_ids"))
 
 
-def read_states(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current_values(spark, f"{out_dir}/changelog", list(BATCH), ["sent", "at", "over", "renter_ids"], STATES)
-
-
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """All alerts raised so far, in the order of no guarantee; empty but typed if there are none."""
     try:
@@ -48,12 +45,13 @@ def run_outage_alerts(spark: SparkSession, attempts_path: str, out_dir: str, *,
     returned outages take the log as complete: a batch that was never sent has failed.
     """
     def raise_alerts(epoch: int) -> None:
-        changed = (spark.read.parquet(f"{out_dir}/changelog").where(F.col("epoch") == epoch).select("campaign_id").distinct())
-        settled = read_states(spark, out_dir).where("sent or over").join(changed, "campaign_id", "left_semi")
+        changed = log.changes(spark).where(F.col("epoch") == epoch).select("campaign_id").distinct()
+        settled = log.current(spark).where("sent or over").join(changed, "campaign_id", "left_semi")
         # One row per outage: what is still without an alert is few, and is written as one file.
         (outages(settled, threshold).select(*BATCH, "alert_at").join(read_alerts(spark, out_dir), list(BATCH), "left_anti")
          .coalesce(1).write.mode("append").parquet(f"{out_dir}/alerts"))
 
+    log = Changelog(f"{out_dir}/changelog", BATCH, STATES)
     stream = read_feed(spark, attempts_path, SEND_ATTEMPTS, max_files_per_trigger)
-    start_changelog(batch_states(stream), f"{out_dir}/changelog", f"{out_dir}/checkpoint", then=raise_alerts).awaitTermination()
-    return outages(read_states(spark, out_dir), threshold)
+    start_changelog(batch_states(stream), log, f"{out_dir}/checkpoint", then=raise_alerts).awaitTermination()
+    return outages(log.current(spark), threshold)

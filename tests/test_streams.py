@@ -13,7 +13,7 @@ from outreach.operators.audience import daily_counts, frequent_searchers, intent
 from outreach.rules import AudienceRules
 from outreach.schemas import RENTER_ACTIVITY, SEND_ATTEMPTS
 from outreach.sources import activity_store
-from outreach.streaming import feeds, outages
+from outreach.streaming import changelog, feeds, outages
 from tests.conftest import assert_matches_sql, spark_rows
 
 
@@ -62,6 +62,29 @@ def test_search_counts_resume_without_loss_or_double_count(spark):
     assert spark_rows(again) == spark_rows(counts)
 
 
+def test_a_compacted_changelog_keeps_the_latest_values(spark, monkeypatch):
+    monkeypatch.setattr(changelog, "COMPACT_AFTER", 2)
+    log = changelog.Changelog(tempfile.mkdtemp(prefix="outreach-changes-"), ("k",), "k string, v bigint, w string")
+    assert spark_rows(log.current(spark)) == []
+    values, compacted = {}, []
+
+    def append(epoch, rows):
+        log.append(spark.createDataFrame(rows, log.schema), epoch)
+        compacted.append(log.compact(spark, epoch))
+        values.update({row[0]: row for row in rows})
+        assert sorted(spark_rows(log.current(spark)), key=repr) == sorted(values.values(), key=repr)
+
+    append(0, [("a", 1, "x"), (None, 1, None), ("b", 1, "x")])
+    append(1, [("a", 2, None)])
+    append(1, [("a", 2, None)])  # replayed after its compaction
+    append(2, [("b", 3, "y")])
+    append(3, [("c", 1, "z")])
+    append(4, [("a", 5, "x")])
+    assert compacted == [False, True, False, False, True, False]
+    # Only what came after the last compaction is still read as changes.
+    assert spark_rows(log.changes(spark)) == [("a", 5, "x", 4)]
+
+
 def test_attempt_repeats_count_once_across_restart(spark):
     feed = tempfile.mkdtemp(prefix="outreach-attempts-")
     out = tempfile.mkdtemp(prefix="outreach-totals-")
@@ -92,7 +115,9 @@ def test_loads_add_up_and_repeat_safely(spark):
     assert "PartitionFilters: [isnotnull(event_date" in recent._jdf.queryExecution().toString()
 
 
-def test_an_outage_raises_one_alert_during_it(spark):
+@pytest.mark.parametrize("compact_after", [changelog.COMPACT_AFTER, 1])
+def test_an_outage_raises_one_alert_during_it(spark, monkeypatch, compact_after):
+    monkeypatch.setattr(changelog, "COMPACT_AFTER", compact_after)
     feed = tempfile.mkdtemp(prefix="outreach-attempts-")
     out = tempfile.mkdtemp(prefix="outreach-outages-")
 
