@@ -9,7 +9,9 @@
    payloads are written before any request is made;
 3. batches are delivered in waves of ``wave_size`` consecutive batches. Each
    wave is one write of outcomes through the provider sink, followed by one
-   committed ledger append of its successful recipients. A restart first adds
+   committed ledger append of its successful recipients. With one request in
+   flight, a single task writes both for many waves in turn (``sources.turns``),
+   as a job for each would take longer than its requests. A restart first adds
    the outcomes that earlier runs wrote to the ledger, then plans only the
    remainder, so a crash repeats at most the wave in flight;
 4. a failed batch never stops the send, unless the caller turns on the circuit
@@ -25,6 +27,7 @@ Only counts and a handful of batch-id bounds reach the driver.
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import time
 from collections.abc import Callable
 
@@ -37,6 +40,7 @@ from outreach.operators.ledger import pending_recipients, split_already_sent
 from outreach.schemas import BATCH_OUTCOME
 from outreach.sources import ledger_store
 from outreach.sources import provider
+from outreach.sources import turns
 
 
 #: Batches between two ledger appends.
@@ -111,15 +115,18 @@ def trailing_failures(outcomes: DataFrame) -> tuple[int, bool, bool]:
     """For one wave's outcomes: failed batches after its last sent batch, whether any
     partition opened its breaker, and whether any batch was sent.
 
-    Two plain aggregates over the wave alone; the driver carries the streak from
+    One aggregate over the wave alone; the driver carries the streak from
     wave to wave, so the check never rereads earlier waves.
     """
-    status = F.col("status")
-    seen = outcomes.agg(F.max(F.when(status == provider.SENT, F.col("batch_id"))).alias("last"),
-                        F.count_if(status == provider.NOT_ATTEMPTED).alias("held")).first()
-    after = -1 if seen.last is None else seen.last
-    failed = outcomes.where((status == provider.FAILED) & (F.col("batch_id") > after)).count()
-    return failed, seen.held > 0, seen.last is not None
+    status, batch = F.col("status"), F.col("batch_id")
+    # A wave has one small row per batch here: in a single task, no shuffle is needed.
+    seen = outcomes.select("status", "batch_id").coalesce(1).agg(
+        F.max(F.when(status == provider.SENT, batch)).alias("last"),
+        F.collect_list(F.when(status == provider.FAILED, batch)).alias("failed"),
+        F.count_if(status == provider.NOT_ATTEMPTED).alias("held"))
+    after = F.filter("failed", lambda b: b > F.coalesce("last", F.lit(-1)))
+    row = seen.select("last", "held", F.size(after).alias("failed")).first()
+    return row.failed, row.held > 0, row.last is not None
 
 
 def recover_sends(spark: SparkSession, ledger_dir: str, campaign_id: str) -> None:
@@ -136,6 +143,30 @@ def recover_sends(spark: SparkSession, ledger_dir: str, campaign_id: str) -> Non
         ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(outcomes), campaign_id=campaign_id)
 
 
+def _waves(payloads: DataFrame, first: int, last: int, wave_size: int) -> DataFrame:
+    return payloads.where(F.col("batch_id").between(first * wave_size, (last + 1) * wave_size - 1))
+
+
+def _outcomes_uri(wave_outcomes: DataFrame) -> str:
+    """The full URI of the folder that holds the outcomes of all waves."""
+    return wave_outcomes.inputFiles()[0].rsplit("/", 2)[0]
+
+
+def _send_turn(spark: SparkSession, payloads: DataFrame, ledger_dir: str, campaign_id: str, client_factory: Callable,
+               run_dir: str, first: int, last: int, wave_size: int, streak: int, common: dict) -> tuple[int, int, bool]:
+    """Send waves ``first`` to ``last`` in one job; return the last one sent, the failures in a row, and whether to stop."""
+    version = ledger_store.current_version(spark, ledger_dir)
+    earlier = spark.read.schema(BATCH_OUTCOME).parquet(f"{run_dir}/outcomes/wave=000000")
+    result = turns.deliver_turn(
+        _waves(payloads, first, last, wave_size), client_factory, outcomes_dir=_outcomes_uri(earlier),
+        ledger_folder=ledger_store.append_folder(spark, ledger_dir, campaign_id),
+        run_key=hashlib.md5(run_dir.encode()).hexdigest(), wave_size=wave_size, first_wave=first, streak=streak, **common)
+    if ledger_store.current_version(spark, ledger_dir) != version:
+        # A compaction was committed meanwhile and may have missed some of these waves.
+        recover_sends(spark, ledger_dir, campaign_id)
+    return result
+
+
 def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaign_id: str,
                   client_factory: Callable, run_dir: str,
                   settings: SendSettings = SendSettings(),
@@ -154,25 +185,31 @@ def send_campaign(spark: SparkSession, audience: DataFrame, ledger_dir: str, cam
     batches = bounds.n
     wave_size = settings.wave_size
     ledger_store.note_run(spark, ledger_dir, campaign_id, run_dir)
-    waves, stopped, streak = [], False, 0
-    for wave in range(-(-batches // wave_size)):
-        lo, hi = wave * wave_size, (wave + 1) * wave_size - 1
+    wave, waves, stopped, streak = 0, -(-batches // wave_size), False, 0
+    common = dict(run_id=run_dir, max_retries=settings.max_retries, breaker_threshold=settings.breaker_threshold,
+                  sleep=settings.sleep, seed=settings.seed)
+    in_turn = settings.concurrency == 1 and settings.dedupe_input and not settings.common_pause
+    while wave < waves and not stopped:
+        if wave and in_turn:
+            last = min(waves, wave + max(1, turns.TURN // wave_size)) - 1
+            wave, streak, stopped = _send_turn(spark, payloads, ledger_dir, campaign_id, client_factory, run_dir, wave,
+                                               last, wave_size, streak, common)
+            wave += 1
+            continue
         target = f"{run_dir}/outcomes/wave={wave:06d}"
-        out = provider.deliver(payloads.where(F.col("batch_id").between(lo, hi)), client_factory,
-                               target, run_id=run_dir, wave=wave,
-                               concurrency=settings.concurrency, max_retries=settings.max_retries,
-                               breaker_threshold=settings.breaker_threshold, sleep=settings.sleep,
-                               seed=settings.seed, common_pause=settings.common_pause)
+        out = provider.deliver(_waves(payloads, wave, wave, wave_size), client_factory, target, wave=wave,
+                               concurrency=settings.concurrency, common_pause=settings.common_pause, **common)
         # Each renter is in one batch, and none was in the ledger when the send was planned.
         ledger_store.append_sent(spark, ledger_dir, provider.sent_rows(out), campaign_id=campaign_id,
                                  checked=not settings.dedupe_input)
-        waves.append(wave)
         if settings.breaker_threshold:
             failed, held, any_sent = trailing_failures(out)
             streak = failed if any_sent else streak + failed
-            if held or streak >= settings.breaker_threshold:
-                stopped = True
-                break
+            stopped = held or streak >= settings.breaker_threshold
+        if wave == 0 and in_turn:
+            # This wave has shown that provider and ledger work, and has begun the ledger if it was new.
+            in_turn = turns.reachable(_outcomes_uri(out), ledger_store.append_folder(spark, ledger_dir, campaign_id))
+        wave += 1
     outcomes = (spark.read.schema(BATCH_OUTCOME).parquet(f"{run_dir}/outcomes") if waves
                 else spark.createDataFrame([], BATCH_OUTCOME))
     elapsed = round(clock() - start, 3)

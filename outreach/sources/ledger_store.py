@@ -31,7 +31,10 @@ from outreach.operators.ledger import KEY, compact, new_sent_keys
 from outreach.schemas import SENT_LEDGER
 
 COMMITS_SCHEMA = "version int, committed_at timestamp"
+NULL_KEY = "sent rows must carry a campaign_id and a renter_id"
 RUNS_SCHEMA = "campaign_id string, run_dir string"
+#: By ledger folder: the files of its commits table when last read, and the newest generation in them.
+_read_commits: dict[str, tuple[frozenset[str], int | None]] = {}
 STORED = T.StructType([*SENT_LEDGER.fields, T.StructField("records", T.LongType())])
 
 
@@ -40,14 +43,19 @@ def _commits_dir(ledger_dir: str) -> str:
 
 
 def _committed_versions(spark: SparkSession, ledger_dir: str) -> list[int]:
-    """Committed generation numbers, read from the small commits table."""
+    """The newest committed generation number, read again only when the commits table has other files.
+
+    Its files never change once written, so listing them, which starts no job, tells of any new commit.
+    """
     try:
-        rows = (spark.read.schema(COMMITS_SCHEMA).parquet(_commits_dir(ledger_dir))
-                .agg(F.max("version")).collect())
+        commits = spark.read.schema(COMMITS_SCHEMA).parquet(_commits_dir(ledger_dir))
     except AnalysisException:
         return []
-    top = rows[0][0]
-    return [] if top is None else [top]
+    files = frozenset(commits.inputFiles())
+    known = _read_commits.get(ledger_dir)
+    if known is None or known[0] != files:
+        known = _read_commits[ledger_dir] = (files, commits.agg(F.max("version")).first()[0])
+    return [] if known[1] is None else [known[1]]
 
 
 def _record_commit(spark: SparkSession, ledger_dir: str, version: int) -> None:
@@ -65,13 +73,23 @@ def current_version(spark: SparkSession, ledger_dir: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def _campaign_folder(campaign_id: str) -> str:
+    return f"campaign={hashlib.md5(campaign_id.encode()).hexdigest()}"
+
+
+def append_folder(spark: SparkSession, ledger_dir: str, campaign_id: str) -> str:
+    """The full URI of the folder to which rows of the campaign are appended now, in a ledger that has begun."""
+    commit = spark.read.schema(COMMITS_SCHEMA).parquet(_commits_dir(ledger_dir)).inputFiles()[0]
+    return f"{_version_dir(commit.rsplit('/', 2)[0], current_version(spark, ledger_dir))}/{_campaign_folder(campaign_id)}"
+
+
 def _read_version(spark: SparkSession, ledger_dir: str, version: int, schema: T.StructType,
                   campaign_id: str | None = None) -> DataFrame:
     folder = _version_dir(ledger_dir, version)
     if campaign_id is None:
         return spark.read.schema(schema).parquet(folder).select(*schema.names)
     try:
-        found = spark.read.schema(schema).parquet(f"{folder}/campaign={hashlib.md5(campaign_id.encode()).hexdigest()}")
+        found = spark.read.schema(schema).parquet(f"{folder}/{_campaign_folder(campaign_id)}")
     except AnalysisException:  # nothing was sent under this campaign yet
         return spark.createDataFrame([], schema)
     return found.where(F.col("campaign_id") == F.lit(campaign_id))
@@ -118,18 +136,21 @@ def append_sent(spark: SparkSession, ledger_dir: str, sent: DataFrame,
     Existing rows are never rewritten. NULL ids are refused, since a NULL key
     would match nobody and hide a send. When every row belongs to one known
     ``campaign_id`` (a send), only that campaign's files are opened. With ``checked=False``
-    the caller knows that the ledger lacks the keys, and none is opened: a wave of a send
-    then costs the same after any number of waves.
+    the caller knows that the ledger lacks the keys and that no key is repeated: the rows are
+    written in one job that opens no ledger file, so a wave of a send costs the same after any
+    number of waves.
     """
-    ledger = read_ledger(spark, ledger_dir, campaign_id) if checked else spark.createDataFrame([], SENT_LEDGER)
     if campaign_id is not None:
         sent = sent.where(F.col("campaign_id") == F.lit(campaign_id))
     rows = sent.select(*KEY, F.col(sent_at_col).cast("timestamp").alias("sent_at"))
-    if rows.where(F.col("campaign_id").isNull() | F.col("renter_id").isNull()).limit(1).count():
-        raise ValueError("sent rows must carry a campaign_id and a renter_id")
-    fresh = new_sent_keys(ledger, rows)
-    earliest = rows.groupBy(*KEY).agg(F.min("sent_at").alias("sent_at"))
-    out = fresh.join(earliest, list(KEY), "inner").select(*[f.name for f in SENT_LEDGER.fields])
+    if checked:
+        if rows.where(F.col("campaign_id").isNull() | F.col("renter_id").isNull()).limit(1).count():
+            raise ValueError(NULL_KEY)
+        fresh = new_sent_keys(read_ledger(spark, ledger_dir, campaign_id), rows)
+        earliest = rows.groupBy(*KEY).agg(F.min("sent_at").alias("sent_at"))
+        out = fresh.join(earliest, list(KEY), "inner").select(*[f.name for f in SENT_LEDGER.fields])
+    else:
+        out = rows.select(*[F.coalesce(k, F.raise_error(F.lit(NULL_KEY))).alias(k) for k in KEY], "sent_at")
     version = current_version(spark, ledger_dir)
     _write_rows(out, _version_dir(ledger_dir, 0 if version is None else version), "append")
     if version is None:

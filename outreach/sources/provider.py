@@ -144,41 +144,51 @@ def _recipients(cell) -> list[dict]:
     return [{k: _plain(v) for k, v in dict(r).items()} for r in cell]
 
 
+def batch_sender(client, *, run_id: str, max_retries: int, breaker_threshold: int | None,
+                 sleep: Callable[[float], None], seed: int | None = None, repeated: bool = False,
+                 together: InStep | None = None) -> Callable[..., tuple]:
+    """A function that sends one batch of a wave and returns its outcome row.
+
+    Called for the batches of a partition in order, it holds those that follow
+    ``breaker_threshold`` failures in a row within their wave. A ``repeated`` task sends nothing.
+    """
+    streaks: dict[int, int] = {}
+
+    def send(wave: int, campaign_id: str, batch_id: int, recipients) -> tuple:
+        people = _recipients(recipients)
+        ids = [p["renter_id"] for p in people]
+        row = (campaign_id, run_id, wave, int(batch_id), ids, len(ids))
+        if repeated:
+            return *row, FAILED, TASK_LOST, []
+        streak = streaks.get(wave, 0)
+        if breaker_threshold and streak >= breaker_threshold:
+            return *row, NOT_ATTEMPTED, "circuit_open", []
+        key = f"{campaign_id}:{batch_id}:{seed}".encode()
+        rng = random.Random(zlib.crc32(key)) if seed is not None else random.Random()
+        ok, error, attempts = send_with_retries(client, campaign_id, people,
+                                                max_retries=max_retries, rng=rng, sleep=sleep,
+                                                wait=together.wait if together else None)
+        if together:
+            together.step()
+        streaks[wave] = 0 if ok else streak + 1
+        return *row, SENT if ok else FAILED, error, [
+            dict(zip(("attempt", "status_code", "exception", "delay_seconds", "attempted_at", "receipt"), a))
+            for a in attempts]
+    return send
+
+
 def deliver_partition(client_factory: Callable, *, run_id: str, wave: int, max_retries: int,
                       breaker_threshold: int | None, sleep: Callable[[float], None],
                       seed: int | None = None, common_pause: bool = False):
     """The ``mapInPandas`` function: send each batch of the partition in order."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = TaskContext.get()
-        repeated = task is not None and task.attemptNumber() > 0
-        client = client_factory()
-        streak = 0
         together = InStep(sleep) if common_pause else None
+        send = batch_sender(client_factory(), run_id=run_id, max_retries=max_retries,
+                            breaker_threshold=breaker_threshold, sleep=sleep, seed=seed,
+                            repeated=task is not None and task.attemptNumber() > 0, together=together)
         for pdf in frames:
-            out = []
-            for campaign_id, batch_id, recipients in zip(pdf["campaign_id"], pdf["batch_id"],
-                                                         pdf["recipients"]):
-                people = _recipients(recipients)
-                ids = [p["renter_id"] for p in people]
-                if repeated:
-                    out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids), FAILED, TASK_LOST, []))
-                    continue
-                if breaker_threshold and streak >= breaker_threshold:
-                    out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids),
-                                NOT_ATTEMPTED, "circuit_open", []))
-                    continue
-                key = f"{campaign_id}:{batch_id}:{seed}".encode()
-                rng = random.Random(zlib.crc32(key)) if seed is not None else random.Random()
-                ok, error, attempts = send_with_retries(client, campaign_id, people,
-                                                        max_retries=max_retries, rng=rng, sleep=sleep,
-                                                        wait=together.wait if together else None)
-                if together:
-                    together.step()
-                streak = 0 if ok else streak + 1
-                out.append((campaign_id, run_id, wave, int(batch_id), ids, len(ids),
-                            SENT if ok else FAILED, error,
-                            [dict(zip(("attempt", "status_code", "exception", "delay_seconds",
-                                       "attempted_at", "receipt"), a)) for a in attempts]))
+            out = [send(wave, *batch) for batch in zip(pdf["campaign_id"], pdf["batch_id"], pdf["recipients"])]
             yield pd.DataFrame(out, columns=[f.name for f in BATCH_OUTCOME.fields])
         while together and together.step(more=False):
             pass

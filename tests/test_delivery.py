@@ -9,7 +9,10 @@ import os
 import sys
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from outreach.jobs import delivery as jobs
 from outreach.operators import delivery as dl
 from outreach.plans.send import SendSettings, reconcile_send, send_campaign
 from outreach.schemas import AUDIENCE
-from outreach.sources import ledger_store, provider
+from outreach.sources import ledger_store, provider, turns
 from tests.conftest import assert_matches_sql, spark_rows
 
 
@@ -234,3 +237,38 @@ def test_all_requests_pause_after_too_many(spark):
     assert result.summary.first().total_sent == 40
     pauses = Counter(name.split("-")[1] for name in os.listdir(root) if "-" in name)
     assert sorted(pauses.values()) == [1, 4]
+
+
+def test_more_waves_start_no_more_jobs(spark):
+    root = tempfile.mkdtemp(prefix="outreach-jobs-")
+    settings = SendSettings(batch_size=2, wave_size=1, sleep=_no_wait, breaker_threshold=3)
+    jobs = []
+    for n in (6, 40):
+        spark.sparkContext.setJobGroup(f"{root}/{n}", "a send")
+        result = send_campaign(spark, _people(spark, n), f"{root}/{n}/ledger", "c_1", _factory({}), f"{root}/{n}/run", settings)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{root}/{n}")))
+        assert result.waves.count() == n // 2 and result.summary.first().total_sent == n
+        assert ledger_store.read_ledger(spark, f"{root}/{n}/ledger").distinct().count() == n
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] <= jobs[0] + 3
+
+
+def test_repeated_task_loses_only_the_wave_in_flight(monkeypatch):
+    root = tempfile.mkdtemp(prefix="outreach-turn-")
+    frame = pd.DataFrame([("c_1", i, [{"renter_id": f"r{i}"}]) for i in range(8)], columns=["campaign_id", "batch_id", "recipients"])
+
+    def task(attempt, most=None):
+        monkeypatch.setattr(turns, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(attemptNumber=lambda: attempt)))
+        return turns.turn(lambda: Counting(f"{root}/requests", most), outcomes_dir=f"{root}/outcomes", ledger_folder=f"{root}/ledger",
+                          run_id="run", run_key="k", wave_size=2, first_wave=0, streak=0, breaker_threshold=None,
+                          max_retries=0, sleep=_no_wait)(iter([frame]))
+
+    first = task(0, most=5)
+    assert [next(first).wave[0] for _ in range(2)] == [0, 1]
+    assert [tuple(f.iloc[0]) for f in task(1)] == [(0, 0, False), (1, 0, False), (2, 2, False)]
+    with pytest.raises(RuntimeError, match="taken over"):  # the first attempt was still alive
+        next(first)
+    assert _texted(f"{root}/requests") == ["r0", "r1", "r2", "r3"]
+    lost = pq.ParquetFile(f"{root}/outcomes/wave=000002/part-k-000002.parquet").read().to_pylist()
+    assert {o["error"] for o in lost} == {provider.TASK_LOST}
+    assert len(os.listdir(f"{root}/ledger")) == 2
