@@ -106,7 +106,9 @@ def plan_send(spark: SparkSession, audience: DataFrame, ledger_dir: str, campaig
         assigned = assign_batches(rows, batch_size, order_cols=tuple(audience.columns))
     assigned.write.mode("errorifexists").parquet(f"{run_dir}/assignment")
     assigned = spark.read.parquet(f"{run_dir}/assignment")
-    batch_payloads(assigned, campaign_id).write.mode("errorifexists").parquet(f"{run_dir}/payloads")
+    # Batches lie in order, so that reading some of them opens only the parts that hold them.
+    (batch_payloads(assigned.repartitionByRange("batch_id"), campaign_id).sortWithinPartitions("batch_id")
+     .write.mode("errorifexists").parquet(f"{run_dir}/payloads"))
     return {"split": split, "assignment": assigned,
             "payloads": spark.read.parquet(f"{run_dir}/payloads")}
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from outreach.jobs import delivery as jobs
 from outreach.operators import delivery as dl
-from outreach.plans.send import SendSettings, reconcile_send, send_campaign
+from outreach.plans.send import SendSettings, plan_send, reconcile_send, send_campaign
 from outreach.schemas import AUDIENCE
 from outreach.sources import ledger_store, provider, turns
 from tests.conftest import assert_matches_sql, spark_rows
@@ -272,3 +272,16 @@ def test_repeated_task_loses_only_the_wave_in_flight(monkeypatch):
     lost = pq.ParquetFile(f"{root}/outcomes/wave=000002/part-k-000002.parquet").read().to_pylist()
     assert {o["error"] for o in lost} == {provider.TASK_LOST}
     assert len(os.listdir(f"{root}/ledger")) == 2
+
+
+def test_each_payload_file_holds_a_range_of_batches(spark):
+    root = tempfile.mkdtemp(prefix="outreach-ranges-")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        payloads = plan_send(spark, _people(spark, 200), f"{root}/ledger", "c_1", f"{root}/run", batch_size=5)["payloads"]
+        spans = payloads.groupBy(F.input_file_name()).agg(F.min("batch_id").alias("low"), F.max("batch_id").alias("high")) \
+            .orderBy("low").collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert len(spans) > 1 and all(a.high < b.low for a, b in zip(spans, spans[1:]))
